@@ -86,20 +86,33 @@ def _last_n(arr: Column, n: int) -> Column:
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[ScanSpec],
                 bucket_of: Column | None = None,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                dedup: list[str] | None = None,
+                keep_bucket: bool = False) -> DataFrame:
     """Add one column per spec holding the running result in ``order``
     within ``keys``.
 
     ``order`` must be unique within a key.  ``bucket_of`` is a numeric
     expression that never decreases along ``order``; by default the first
     order column (timestamps as epoch microseconds).
+
+    ``dedup`` names the columns that identify one delivery; copies are then
+    dropped inside the same exchange that groups ``(keys, bucket)``.  With
+    ``keep_bucket`` the bucket column stays on the output, and a following
+    scan over the same keys reuses it and its partitioning instead of
+    shuffling again.
     """
-    if bucket_of is None:
-        first = df.schema[order[0]].dataType.typeName()
-        bucket_of = (F.unix_micros(F.col(order[0])) if first == "timestamp"
-                     else F.col(order[0]).cast("long"))
-    data = with_bucket(df, bucket_of, rows_per_bucket)
+    if BUCKET in df.columns:
+        data = df
+    else:
+        if bucket_of is None:
+            first = df.schema[order[0]].dataType.typeName()
+            bucket_of = (F.unix_micros(F.col(order[0])) if first == "timestamp"
+                         else F.col(order[0]).cast("long"))
+        data = with_bucket(df, bucket_of, rows_per_bucket)
     part = keys + [BUCKET]
+    if dedup:
+        data = data.repartition(*part).dropDuplicates(part + dedup)
     local_w = Window.partitionBy(*part).orderBy(*order)
     order_struct = F.struct(*[F.col(c) for c in order])
 
@@ -168,5 +181,5 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
             res = _last_n(F.when(cc.isNull(), lc).otherwise(F.concat(cc, lc)), s.n)
         out.append(res.alias(s.name))
     drop = ([f"_l_{s.name}" for s in specs] + [f"_c_{s.name}" for s in specs]
-            + [f"_k{i}" for i in range(len(keys))] + ["_kb", BUCKET])
+            + [f"_k{i}" for i in range(len(keys))] + ["_kb"] + ([] if keep_bucket else [BUCKET]))
     return joined.select("*", *out).drop(*drop)
