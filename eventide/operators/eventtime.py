@@ -31,20 +31,23 @@ def window_start(ts_ms: Column, size_ms: int) -> Column:
 
 def newest_time_before(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
                        out: str = "prev_max_ms",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       dedup: list[str] | None = None) -> DataFrame:
     """Add the greatest ``ts`` among rows with a smaller ``order`` (null for
-    the first row), over all keys."""
+    the first row), over all keys.  ``dedup`` drops copies of a delivery in
+    the scan's own exchange."""
     return prefix_scan(df, [], [order], [ScanSpec(out, "max", ts, inclusive=False)],
-                       rows_per_bucket=rows_per_bucket)
+                       rows_per_bucket=rows_per_bucket, dedup=dedup)
 
 
 def assign_event_time(df: DataFrame, ts: str = "ts_ms", delay_ms: int = 10_000,
                       order: str = "seq",
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      dedup: list[str] | None = None) -> DataFrame:
     """Add ``event_time`` (a timestamp) and ``watermark_ms``, the watermark
     after this row: ``max(0, newest time up to this row) - delay``."""
     scanned = prefix_scan(df, [], [order], [ScanSpec("_max_incl", "max", ts)],
-                          rows_per_bucket=rows_per_bucket)
+                          rows_per_bucket=rows_per_bucket, dedup=dedup)
     return (scanned
             .withColumn("event_time", F.timestamp_millis(F.col(ts)))
             .withColumn("watermark_ms", F.greatest(F.col("_max_incl"), F.lit(0)) - F.lit(delay_ms))
@@ -53,12 +56,13 @@ def assign_event_time(df: DataFrame, ts: str = "ts_ms", delay_ms: int = 10_000,
 
 def lateness_audit(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
                    delay_ms: int = 10_000, size_ms: int = 5_000,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   dedup: list[str] | None = None) -> DataFrame:
     """Add ``watermark_ms`` (from earlier rows), ``lateness_ms`` and
     ``status``: 'dropped' when the row's window had closed, 'behind' when
     the row is at or behind the watermark but its window is open, else
     'on_time'."""
-    scanned = newest_time_before(df, ts, order, "_prev_max", rows_per_bucket)
+    scanned = newest_time_before(df, ts, order, "_prev_max", rows_per_bucket, dedup)
     seen = F.greatest(F.coalesce(F.col("_prev_max"), F.lit(0)), F.lit(0))
     wm = seen - F.lit(delay_ms)
     end = window_start(F.col(ts), size_ms) + F.lit(size_ms)
@@ -75,9 +79,10 @@ def lateness_audit(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
 
 def late_event_drop(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
                     delay_ms: int = 10_000, size_ms: int = 5_000,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    dedup: list[str] | None = None) -> DataFrame:
     """Keep the rows whose window was still open when they arrived."""
-    audited = lateness_audit(df, ts, order, delay_ms, size_ms, rows_per_bucket)
+    audited = lateness_audit(df, ts, order, delay_ms, size_ms, rows_per_bucket, dedup)
     return audited.filter(F.col("status") != DROPPED).drop("watermark_ms", "lateness_ms", "status")
 
 
@@ -110,10 +115,11 @@ def window_report(windows: DataFrame, key: str = "key") -> DataFrame:
 
 
 def drop_slack(df: DataFrame, ts: str = "ts_ms", order: str = "seq", size_ms: int = 5_000,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               dedup: list[str] | None = None) -> DataFrame:
     """Add ``slack_ms``: the row is dropped under delay ``d`` exactly when
     ``d <= slack_ms``.  One scan serves every delay."""
-    scanned = newest_time_before(df, ts, order, "_prev_max", rows_per_bucket)
+    scanned = newest_time_before(df, ts, order, "_prev_max", rows_per_bucket, dedup)
     seen = F.greatest(F.coalesce(F.col("_prev_max"), F.lit(0)), F.lit(0))
     last_ms = window_start(F.col(ts), size_ms) + F.lit(size_ms - 1)
     return scanned.withColumn("slack_ms", seen - last_ms).drop("_prev_max")
@@ -121,9 +127,10 @@ def drop_slack(df: DataFrame, ts: str = "ts_ms", order: str = "seq", size_ms: in
 
 def delay_sweep(df: DataFrame, delays_ms: list[int], ts: str = "ts_ms", order: str = "seq",
                 size_ms: int = 5_000,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                dedup: list[str] | None = None) -> DataFrame:
     """Rows kept and dropped under each delay, in one aggregation pass."""
-    slack = drop_slack(df, ts, order, size_ms, rows_per_bucket)
+    slack = drop_slack(df, ts, order, size_ms, rows_per_bucket, dedup)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count(F.when(F.col("slack_ms") >= F.lit(d), F.lit(1))).alias(f"_d{i}")
              for i, d in enumerate(delays_ms)]
@@ -137,7 +144,8 @@ def delay_sweep(df: DataFrame, delays_ms: list[int], ts: str = "ts_ms", order: s
 
 def smallest_delay(df: DataFrame, max_drop_fraction: float = 0.01, step_ms: int = 1000,
                    ts: str = "ts_ms", order: str = "seq", size_ms: int = 5_000,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   dedup: list[str] | None = None) -> DataFrame:
     """The smallest delay, a multiple of ``step_ms`` from 0, that drops at
     most ``max_drop_fraction`` of the rows.  Output: one row with
     ``delay_ms``, ``rows`` and ``dropped``.
@@ -147,7 +155,7 @@ def smallest_delay(df: DataFrame, max_drop_fraction: float = 0.01, step_ms: int
     step after each group, so a cumulative count over that (small) histogram
     gives every candidate exactly.
     """
-    slack = drop_slack(df, ts, order, size_ms, rows_per_bucket)
+    slack = drop_slack(df, ts, order, size_ms, rows_per_bucket, dedup)
     step = F.lit(step_ms)
     hist = (slack.withColumn("_k", F.floor(F.col("slack_ms") / step).cast("long"))
             .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))

@@ -80,6 +80,21 @@ def _frame(window: Window, inclusive: bool, n: int = 0):
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _zero(data_type) -> Column:
+    """A stand-in value for a null key of the given type; the is-null flag
+    keeps it apart from a real value equal to it."""
+    name = data_type.typeName()
+    if name == "string":
+        return F.lit("")
+    if name == "boolean":
+        return F.lit(False)
+    if name == "date":
+        return F.date_from_unix_date(F.lit(0))
+    if name == "timestamp":
+        return F.timestamp_seconds(F.lit(0))
+    return F.lit(0).cast(data_type)
+
+
 def _last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), n)
 
@@ -98,9 +113,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
 
     ``dedup`` names the columns that identify one delivery; copies are then
     dropped inside the same exchange that groups ``(keys, bucket)``.  With
-    ``keep_bucket`` the bucket column stays on the output, and a following
-    scan over the same keys reuses it and its partitioning instead of
-    shuffling again.
+    ``keep_bucket`` the bucket and key-encoding columns stay on the output,
+    and a following scan over the same keys reuses them and their
+    partitioning instead of shuffling the rows again.
     """
     if BUCKET in df.columns:
         data = df
@@ -110,13 +125,29 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
             bucket_of = (F.unix_micros(F.col(order[0])) if first == "timestamp"
                          else F.col(order[0]).cast("long"))
         data = with_bucket(df, bucket_of, rows_per_bucket)
-    part = keys + [BUCKET]
+    # Keys are grouped and joined through (value, is-null) pairs, so that a
+    # null key is a group of its own while every join stays a plain
+    # equi-join on the columns the rows are already partitioned by.
+    key_cols = []
+    for i, k in enumerate(keys):
+        value, isnull = f"_kv{i}", f"_kn{i}"
+        if value not in data.columns:
+            data = (data.withColumn(value, F.coalesce(F.col(k), _zero(data.schema[k].dataType)))
+                    .withColumn(isnull, F.col(k).isNull()))
+        key_cols += [value, isnull]
+    part = key_cols + [BUCKET]
+    # Copies of a delivery cannot change a maximum or a forward fill, so the
+    # summary of such scans reads the rows as they come and combines them
+    # map-side; other scans summarise the deduplicated rows, which then share
+    # the exchange of the row branch.
+    summary_source = data
     if dedup:
         data = data.repartition(*part).dropDuplicates(part + dedup)
+        if any(s.op not in ("max", "last") for s in specs):
+            summary_source = data
     local_w = Window.partitionBy(*part).orderBy(*order)
     order_struct = F.struct(*[F.col(c) for c in order])
-
-    local_cols, summary_aggs = [], []
+    summary_aggs, local_cols = [], []
     for s in specs:
         v = F.col(s.value)
         lw = _frame(local_w, s.inclusive, s.n if s.op == "tail" else 0)
@@ -142,8 +173,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
 
     local = data.select("*", *local_cols)
 
-    summary = data.groupBy(*part).agg(*summary_aggs)
-    carry_w = Window.partitionBy(*keys).orderBy(BUCKET)
+    summary = summary_source.groupBy(*part).agg(*summary_aggs)
+    carry_w = Window.partitionBy(*key_cols).orderBy(BUCKET)
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     carried_cols = []
     for s in specs:
@@ -159,12 +190,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
         else:  # tail: n non-empty earlier buckets always hold the last n values
             carried = _last_n(F.flatten(F.collect_list(c).over(carry_w.rowsBetween(-s.n, -1))), s.n)
         carried_cols.append(carried.alias(f"_c_{s.name}"))
-    renamed = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    carried = summary.select(*renamed, F.col(BUCKET).alias("_kb"), *carried_cols)
-
-    cond = [local[k].eqNullSafe(carried[f"_k{i}"]) for i, k in enumerate(keys)]
-    cond.append(local[BUCKET] == carried["_kb"])
-    joined = local.join(carried, on=cond, how="left")
+    carried = summary.select(*part, *carried_cols)
+    joined = local.join(carried, on=part, how="left")
 
     out = []
     for s in specs:
@@ -181,5 +208,5 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
             res = _last_n(F.when(cc.isNull(), lc).otherwise(F.concat(cc, lc)), s.n)
         out.append(res.alias(s.name))
     drop = ([f"_l_{s.name}" for s in specs] + [f"_c_{s.name}" for s in specs]
-            + [f"_k{i}" for i in range(len(keys))] + ["_kb"] + ([] if keep_bucket else [BUCKET]))
+            + ([] if keep_bucket else key_cols + [BUCKET]))
     return joined.select("*", *out).drop(*drop)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import (order_amounts, order_reject_reason, parse_orders,
                                         parse_rules, rule_reject_reason, timed_reject_reason)
 from eventide.operators.dedup import distinct_deliveries
-from eventide.operators.rewards import NO_RULE, REWARDED, reward_fold
+from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold
 from eventide.operators.rules import asof_rule, latest_rules, rule_versions as versions_of
 from eventide.operators.scan import ScanSpec, prefix_scan
 from eventide.plans.common import write_and_read
@@ -237,3 +237,59 @@ def approx_distinct_users_per_category(spark: SparkSession, tables_dir: str) ->
     orders = valid_orders(spark, tables_dir)
     return orders.groupBy("category").agg(
         F.approx_count_distinct("id", 0.01).cast("double").alias("users"))
+
+
+SEARCH_MAX = 1_000_000
+SEARCH_STEP = 500
+SEARCH_SHARE = 0.01
+BROADCAST_ROWS = 100_000
+
+
+def threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the largest whole-number fixed threshold in
+    [1, 1000000] at which at least 1% of the category's valid orders earn a
+    reward (rule feed ignored).
+
+    A coarse pass folds every order against thresholds 1, 501, 1001, ...
+    and 1000000 at once; a fine pass then folds against every integer
+    between the largest qualifying coarse threshold and the next coarse one.
+    Both passes are exact folds; the search assumes that once a coarse
+    threshold fails, no larger one qualifies again.
+    """
+    orders = distinct_deliveries(valid_orders(spark, tables_dir)).select(
+        "seq", "category", "id", "amount")
+    sizes = orders.groupBy("category").agg(F.count(F.lit(1)).alias("valid_orders"))
+    coarse_n = (SEARCH_MAX - 1) // SEARCH_STEP + 1
+    coarse = reward_counts_on_grid(
+        orders.withColumn("grid_lo", F.lit(1)).withColumn("grid_step", F.lit(SEARCH_STEP))
+        .withColumn("grid_size", F.lit(coarse_n)))
+    top = reward_counts_on_grid(
+        orders.withColumn("grid_lo", F.lit(SEARCH_MAX)).withColumn("grid_step", F.lit(1))
+        .withColumn("grid_size", F.lit(1)))
+    counted = write_and_read(spark, coarse.unionByName(top).join(sizes, "category"),
+                             "threshold_search", "coarse_counts")
+    passing = counted.filter(F.col("rewards") >= F.col("valid_orders") * F.lit(SEARCH_SHARE))
+    best = passing.groupBy("category").agg(F.max("threshold").alias("coarse"))
+    fine_grid = best.select(
+        "category", (F.col("coarse") + 1).alias("grid_lo"), F.lit(1).alias("grid_step"),
+        F.least(F.lit(SEARCH_STEP - 1), F.lit(SEARCH_MAX) - F.col("coarse")).cast("int").alias("grid_size")
+    ).filter(F.col("grid_size") > 0)
+    # One row per category: broadcast it when that is proven small, else join.
+    small = fine_grid.count() <= BROADCAST_ROWS
+    grid_side = F.broadcast(fine_grid) if small else fine_grid
+    fine = write_and_read(spark, reward_counts_on_grid(orders.join(grid_side, "category")),
+                          "threshold_search", "fine_counts")
+    fine_pass = (fine.join(sizes, "category")
+                 .filter(F.col("rewards") >= F.col("valid_orders") * F.lit(SEARCH_SHARE))
+                 .groupBy("category").agg(F.max("threshold").alias("fine")))
+    chosen = (best.join(fine_pass, "category", "left")
+              .select("category", F.coalesce("fine", "coarse").alias("threshold")))
+    at_chosen = counted.select("category", "threshold", "rewards").unionByName(
+        fine.select("category", "threshold", "rewards"))
+    result = (sizes.join(chosen, "category", "left")
+              .join(at_chosen, ["category", "threshold"], "left")
+              .select("category", F.col("threshold").cast("long"),
+                      F.when(F.col("threshold").isNull(), F.lit(None))
+                      .otherwise(F.coalesce("rewards", F.lit(0))).cast("long").alias("rewards"),
+                      "valid_orders"))
+    return result

@@ -22,10 +22,14 @@ def parsed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_timed_events(read_table(spark, tables_dir, "timed_lines"))
 
 
-def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed events without sentinels, one per delivery."""
+def clean_events(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
+    """Parsed events without sentinels, one per delivery (or with copies,
+    for operators that drop them inside their own exchange)."""
     events = drop_sentinels(parsed_events(spark, tables_dir)).select("seq", "key", "ts_ms")
-    return distinct_deliveries(events)
+    return distinct_deliveries(events) if dedup else events
+
+
+ONCE = ["seq"]
 
 
 def parse_timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +45,14 @@ def drop_sentinel_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean event with its event time and the watermark after it."""
-    out = et.assign_event_time(clean_events(spark, tables_dir), delay_ms=DELAY_MS)
+    out = et.assign_event_time(clean_events(spark, tables_dir, dedup=False), delay_ms=DELAY_MS,
+                               dedup=ONCE)
     return out.select("seq", "key", "ts_ms", "event_time", "watermark_ms")
 
 
 def audited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return et.lateness_audit(clean_events(spark, tables_dir), delay_ms=DELAY_MS, size_ms=WINDOW_MS)
+    return et.lateness_audit(clean_events(spark, tables_dir, dedup=False), delay_ms=DELAY_MS,
+                             size_ms=WINDOW_MS, dedup=ONCE)
 
 
 def lateness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,12 +115,14 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def delay_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept and dropped events for a range of watermark delays."""
-    return et.delay_sweep(clean_events(spark, tables_dir), SWEEP_DELAYS_MS, size_ms=WINDOW_MS)
+    return et.delay_sweep(clean_events(spark, tables_dir, dedup=False), SWEEP_DELAYS_MS,
+                          size_ms=WINDOW_MS, dedup=ONCE)
 
 
 def delay_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smallest whole-second delay that drops at most 1% of events."""
-    return et.smallest_delay(clean_events(spark, tables_dir), 0.01, 1000, size_ms=WINDOW_MS)
+    return et.smallest_delay(clean_events(spark, tables_dir, dedup=False), 0.01, 1000,
+                             size_ms=WINDOW_MS, dedup=ONCE)
 
 
 def hourly_device_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
