@@ -13,3 +13,17 @@ expressions.  Order-sensitive operators take an explicit order column
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value, so that Python
+    workers (``mapInPandas`` folds, stateful stream processors) run them
+    even where the package is not installed on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

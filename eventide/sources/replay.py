@@ -25,17 +25,24 @@ CHUNK = "_chunk"
 
 
 def stage(feeds: dict[str, DataFrame], folder: str, order: str = "seq",
-          id_cols: dict[str, list[str]] | None = None, rows_per_chunk: int = 4000,
-          dedup: bool = True) -> list[int]:
+          id_cols: dict[str, list[str]] | None = None, batches: int = 8,
+          max_rows_per_chunk: int = 1_000_000, dedup: bool = True) -> list[int]:
     """Deduplicate each feed (unless ``dedup`` is off, for streams that drop
     copies themselves), cut all of them at common ``order`` chunk boundaries
     and write them under ``folder/_staging/<name>``.  Returns the chunk ids
-    in order."""
+    in order.
+
+    The feeds are cut into about ``batches`` chunks, each of at most about
+    ``max_rows_per_chunk`` rows, so the replay has at least ``batches``
+    micro-batches and no chunk file outgrows one task.
+    """
     frames = list(feeds.values())
     spark = frames[0].sparkSession
     orders = frames[0].select(F.col(order).cast("long").alias("_o"))
     for df in frames[1:]:
         orders = orders.unionByName(df.select(F.col(order).cast("long").alias("_o")))
+    total = orders.count()
+    rows_per_chunk = max(1, min(max_rows_per_chunk, -(-total // batches)))
     width = orders.select(bucket_width(orders, F.col("_o"), rows_per_chunk).alias("w")).first()["w"]
     chunks = set()
     for name, df in feeds.items():
