@@ -19,10 +19,13 @@ DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 ORDER_FIELDS = ["id", "name", "category", "count", "price"]
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """Split at every occurrence of a one-character separator, keeping empty
-    fields (two separators in a row give an empty field)."""
-    return F.split(line, "\\" + separator if separator in ".:|" else separator, -1)
+def split_fields(line: Column, separator: str, fields: int) -> Column:
+    """The first ``fields`` fields of a line split at a one-character
+    separator, keeping empty fields (two separators in a row give an empty
+    one).  The split stops after ``fields`` pieces; the rest of a long line
+    stays in one extra element and is never split."""
+    pattern = "\\" + separator if separator in ".:|" else separator
+    return F.split(line, pattern, fields + 1)
 
 
 def field(parts: Column, index: int) -> Column:
@@ -51,7 +54,7 @@ def parse_orders(df: DataFrame, line: str = "line") -> DataFrame:
 
     Extra fields are ignored.  Text fields are kept exactly as written.
     """
-    parts = split_fields(F.col(line), " ")
+    parts = split_fields(F.col(line), " ", 5)
     return (df
             .withColumn("_parts", parts)
             .withColumn("id", field(F.col("_parts"), 0))
@@ -68,7 +71,7 @@ def parse_orders(df: DataFrame, line: str = "line") -> DataFrame:
 def order_reject_reason(line: Column) -> Column:
     """Why an order line does not parse, or null if it does.  The first
     failing check wins."""
-    parts = split_fields(line, " ")
+    parts = split_fields(line, " ", 5)
     return (F.when(F.size(parts) < 5, F.lit("too_few_fields"))
             .when(strict_int(field(parts, 3)).isNull(), F.lit("bad_count"))
             .when(strict_decimal(field(parts, 4)).isNull(), F.lit("bad_price")))
@@ -76,7 +79,7 @@ def order_reject_reason(line: Column) -> Column:
 
 def parse_rules(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``category, threshold, valid`` from ``category threshold`` lines."""
-    parts = split_fields(F.col(line), " ")
+    parts = split_fields(F.col(line), " ", 2)
     return (df
             .withColumn("_parts", parts)
             .withColumn("category", field(F.col("_parts"), 0))
@@ -86,7 +89,7 @@ def parse_rules(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def rule_reject_reason(line: Column) -> Column:
-    parts = split_fields(line, " ")
+    parts = split_fields(line, " ", 2)
     return (F.when(F.size(parts) < 2, F.lit("too_few_fields"))
             .when(strict_decimal(field(parts, 1)).isNull(), F.lit("bad_threshold")))
 
@@ -97,7 +100,7 @@ def parse_timed_events(df: DataFrame, line: str = "line") -> DataFrame:
     A line that does not parse becomes key ``'0'`` and time 0, the values
     that :func:`drop_sentinel_events` removes.
     """
-    parts = split_fields(F.col(line), ":")
+    parts = split_fields(F.col(line), ":", 2)
     ts = strict_long(field(parts, 1))
     valid = (F.size(parts) >= 2) & ts.isNotNull()
     return (df
@@ -107,7 +110,7 @@ def parse_timed_events(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def timed_reject_reason(line: Column) -> Column:
-    parts = split_fields(line, ":")
+    parts = split_fields(line, ":", 2)
     ts = strict_long(field(parts, 1))
     return (F.when(F.size(parts) < 2, F.lit("too_few_fields"))
             .when(ts.isNull(), F.lit("bad_time"))

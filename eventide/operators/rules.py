@@ -40,14 +40,17 @@ def rule_versions(rules: DataFrame, keys: list[str], order: str = "seq",
 
 def asof_rule(data: DataFrame, rules: DataFrame, keys: list[str], rule_cols: list[str],
               order: str = "seq", dedup: bool = True,
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+              stats_from: DataFrame | None = None) -> DataFrame:
     """Attach to each data row the rule of the same ``keys`` with the
     greatest ``order`` strictly below the row's (all ``rule_cols`` null when
     there is none).  ``rule_cols`` are rule columns to carry; ``rule_seq``
     is added.  Rules arriving later never apply to earlier rows.
 
     With ``dedup`` the copies of a delivery in either input are dropped in
-    the exchange that the scan needs anyway.
+    the exchange that the scan needs anyway.  ``stats_from`` (one column of
+    raw order values) sizes the seq buckets without a second pass over the
+    inputs.
     """
     rule_struct = F.struct(F.col(order).alias("rule_seq"), *[F.col(c) for c in rule_cols])
     tagged_rules = rules.select(*keys, order, F.lit(1).alias("_kind"), rule_struct.alias("_rule"))
@@ -59,7 +62,7 @@ def asof_rule(data: DataFrame, rules: DataFrame, keys: list[str], rule_cols: lis
     scanned = prefix_scan(merged, keys, [order, "_kind"],
                           [ScanSpec("_in_force", "last", "_rule")],
                           bucket_of=F.col(order), rows_per_bucket=rows_per_bucket,
-                          dedup=[order, "_kind"] if dedup else None)
+                          dedup=[order, "_kind"] if dedup else None, stats_from=stats_from)
     out = scanned.filter(F.col("_kind") == 0)
     out = out.select(*[c for c in data.columns],
                      *[F.col("_in_force")[c].alias(c) for c in rule_cols],
@@ -69,7 +72,8 @@ def asof_rule(data: DataFrame, rules: DataFrame, keys: list[str], rule_cols: lis
 
 def route_by_substring(lines: DataFrame, patterns: DataFrame, line: str = "line",
                        rule: str = "rule", order: str = "seq",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       stats_from: DataFrame | None = None) -> DataFrame:
     """Route each line by the one substring rule in force when it arrived.
 
     There is a single rule slot: the pattern row with the greatest ``order``
@@ -81,7 +85,8 @@ def route_by_substring(lines: DataFrame, patterns: DataFrame, line: str = "line"
     delivery are dropped.
     """
     in_force = asof_rule(lines.select(order, line), patterns.select(order, rule),
-                         [], [rule], order=order, rows_per_bucket=rows_per_bucket)
+                         [], [rule], order=order, rows_per_bucket=rows_per_bucket,
+                         stats_from=stats_from)
     matched = F.col(rule).isNotNull() & F.col(line).contains(F.col(rule))
     return (in_force
             .withColumn("route", F.when(matched, F.lit("matched")).otherwise(F.lit("rejected")))

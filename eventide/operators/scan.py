@@ -73,6 +73,17 @@ def with_bucket(df: DataFrame, order_value: Column, rows_per_bucket: int,
     return df.withColumn(name, F.call_function("div", order_value, width))
 
 
+def add_bucket(df: DataFrame, order_value: Column, stats_from: DataFrame,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add the bucket column ahead of a scan, taking the width from
+    ``stats_from``, a one-column DataFrame of order values (typically the
+    raw ``seq`` column of the feed, which costs one narrow column read
+    instead of a second pass over a parsed input).  A scan over ``df`` uses
+    this bucket."""
+    width = bucket_width(stats_from, F.col(stats_from.columns[0]), rows_per_bucket)
+    return df.withColumn(BUCKET, F.call_function("div", order_value, width))
+
+
 def _frame(window: Window, inclusive: bool, n: int = 0):
     if n:
         return window.rowsBetween(-(n - 1), 0) if inclusive else window.rowsBetween(-n, -1)
@@ -103,7 +114,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
                 bucket_of: Column | None = None,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                 dedup: list[str] | None = None,
-                keep_bucket: bool = False) -> DataFrame:
+                keep_bucket: bool = False,
+                stats_from: DataFrame | None = None) -> DataFrame:
     """Add one column per spec holding the running result in ``order``
     within ``keys``.
 
@@ -116,6 +128,11 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
     ``keep_bucket`` the bucket and key-encoding columns stay on the output,
     and a following scan over the same keys reuses them and their
     partitioning instead of shuffling the rows again.
+
+    ``stats_from`` is a one-column DataFrame of order values (for example the
+    raw ``seq`` column of the feed) from which the bucket width is taken, so
+    that the width subquery reads one narrow column instead of recomputing
+    the input; it only affects balance.
     """
     if BUCKET in df.columns:
         data = df
@@ -124,7 +141,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
             first = df.schema[order[0]].dataType.typeName()
             bucket_of = (F.unix_micros(F.col(order[0])) if first == "timestamp"
                          else F.col(order[0]).cast("long"))
-        data = with_bucket(df, bucket_of, rows_per_bucket)
+        if stats_from is not None:
+            data = add_bucket(df, bucket_of, stats_from, rows_per_bucket)
+        else:
+            data = with_bucket(df, bucket_of, rows_per_bucket)
     # Keys are grouped and joined through (value, is-null) pairs, so that a
     # null key is a group of its own while every join stays a plain
     # equi-join on the columns the rows are already partitioned by.

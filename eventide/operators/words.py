@@ -50,13 +50,23 @@ def word_counts(token_rows: DataFrame, by: list[str] | None = None) -> DataFrame
     return token_rows.groupBy(*(by or []), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def top_k(counts: DataFrame, k: int, count: str, item: str) -> DataFrame:
+    """The ``k`` rows with the highest ``count``, ties by ``item`` in
+    code-point order, numbered 1..k in ``rank``.
+
+    ``orderBy().limit()`` keeps the top ``k`` of each partition before the
+    single merge, so only ``k`` rows per partition leave their task; the
+    rank is numbered over those ``k`` rows only.
+    """
+    from pyspark.sql import Window
+    top = counts.orderBy(F.col(count).desc(), F.col(item)).limit(k)
+    w = Window.orderBy(F.col(count).desc(), F.col(item))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), item, count)
+
+
 def top_words(counts: DataFrame, k: int) -> DataFrame:
     """The ``k`` most frequent words, ties by word in code-point order."""
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("count").desc(), F.col("word"))
-    return (counts.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "word", "count"))
+    return top_k(counts, k, "count", "word")
 
 
 def with_day(messages: DataFrame, ts: str = "timestamp") -> DataFrame:

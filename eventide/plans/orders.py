@@ -71,7 +71,17 @@ def orders_with_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders, one per delivery, with the threshold and seq of the
     rule in force for their category when they arrived."""
     return asof_rule(valid_orders(spark, tables_dir), valid_rules(spark, tables_dir),
-                     ["category"], ["threshold"])
+                     ["category"], ["threshold"], stats_from=raw_seqs(spark, tables_dir))
+
+
+def raw_seqs(spark: SparkSession, tables_dir: str, feeds=("order_feed", "rule_feed")) -> DataFrame:
+    """The raw ``seq`` column of feeds sharing one seq domain; sizes scan
+    buckets from one narrow column."""
+    out = None
+    for name in feeds:
+        seqs = read_table(spark, tables_dir, name).select("seq")
+        out = seqs if out is None else out.unionByName(seqs)
+    return out
 
 
 def rule_asof_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +236,7 @@ def category_running_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every valid order, its category's total spend so far."""
     orders = valid_orders(spark, tables_dir).select("seq", "category", "amount")
     out = prefix_scan(orders, ["category"], ["seq"], [ScanSpec("total", "sum", "amount")],
-                      dedup=["seq"])
+                      dedup=["seq"], stats_from=raw_seqs(spark, tables_dir, ("order_feed",)))
     return out.select("seq", "category", "amount", "total")
 
 

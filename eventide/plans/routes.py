@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.rules import route_by_substring
 from eventide.operators.running import prior_count
+from eventide.operators.words import top_k
 from eventide.sources.sinks import write_labelled
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
@@ -16,7 +17,8 @@ from eventide.sources.tables import read_table
 def routed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "text_lines")
     patterns = read_table(spark, tables_dir, "pattern_feed")
-    return route_by_substring(lines, patterns)
+    seqs = lines.select("seq").unionByName(patterns.select("seq"))
+    return route_by_substring(lines, patterns, stats_from=seqs)
 
 
 def substring_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +78,4 @@ def line_frequency_top(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
     """The ``k`` most repeated lines."""
     lines = distinct_deliveries(read_table(spark, tables_dir, "text_lines"))
     counts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.orderBy(F.col("occurrences").desc(), F.col("line"))
-    return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "line", "occurrences"))
+    return top_k(counts, k, "occurrences", "line")

@@ -10,6 +10,7 @@ from eventide.functions.parsing import drop_sentinel_events as drop_sentinels
 from eventide.functions.parsing import parse_timed_events
 from eventide.operators import eventtime as et
 from eventide.operators.dedup import distinct_deliveries
+from eventide.operators.scan import add_bucket
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 
@@ -26,7 +27,12 @@ def clean_events(spark: SparkSession, tables_dir: str, dedup: bool = True) -> Da
     """Parsed events without sentinels, one per delivery (or with copies,
     for operators that drop them inside their own exchange)."""
     events = drop_sentinels(parsed_events(spark, tables_dir)).select("seq", "key", "ts_ms")
-    return distinct_deliveries(events) if dedup else events
+    if dedup:
+        return distinct_deliveries(events)
+    # Copies are dropped later, inside the scan's exchange; the scan's seq
+    # buckets are sized from the raw seq column.
+    seqs = read_table(spark, tables_dir, "timed_lines").select("seq")
+    return add_bucket(events, F.col("seq"), seqs)
 
 
 ONCE = ["seq"]

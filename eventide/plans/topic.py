@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import words as W
 from eventide.operators.audit import decode_failures, offset_gaps
 from eventide.operators.dedup import distinct_deliveries
+from eventide.operators.scan import add_bucket
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 from eventide.sources.topic import merge_word_totals_day
@@ -41,10 +42,16 @@ def tokenize_lowercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lower_tokens(spark, tables_dir).select(*TOKEN_COLUMNS)
 
 
+MESSAGES_PER_BUCKET = 1 << 14
+
+
 def _running(spark: SparkSession, tables_dir: str, lowercase: bool) -> DataFrame:
     raw = read_table(spark, tables_dir, "message_log")
     toks = W.tokens(raw, lowercase=lowercase).select(
         "topic", "partition", "offset", "timestamp", "pos", "word", "count")
+    # Time buckets sized by message count, from the timestamp column alone.
+    stamps = raw.select(F.unix_micros("timestamp").alias("us"))
+    toks = add_bucket(toks, F.unix_micros("timestamp"), stamps, MESSAGES_PER_BUCKET)
     counted = W.running_word_count(toks, dedup=["topic", "partition", "offset", "pos"])
     return counted.select(*TOKEN_COLUMNS)
 
