@@ -10,8 +10,8 @@ from eventide.functions.parsing import (order_amounts, order_reject_reason, pars
                                         parse_rules, rule_reject_reason, timed_reject_reason)
 from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold
-from eventide.operators.rules import asof_rule, latest_rules, rule_versions as versions_of
-from eventide.operators.scan import ScanSpec, prefix_scan
+from eventide.operators.rules import asof_rule, latest_rules, merge_rules, rule_versions as versions_of
+from eventide.operators.scan import ScanSpec, bucket_width, prefix_scan
 from eventide.plans.common import write_and_read
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
@@ -303,3 +303,32 @@ def threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .otherwise(F.coalesce("rewards", F.lit(0))).cast("long").alias("rewards"),
                       "valid_orders"))
     return result
+
+
+MERGE_BATCHES = 4
+
+
+def rule_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the rules-in-force table by upserting the rule feed in batches.
+
+    The feed is cut into seq ranges that are merged out of order, with one
+    range merged twice; each merge writes a new version of the table.  The
+    final table gives per category the newest valid rule and the number of
+    distinct valid rule versions seen.
+    """
+    rules = valid_rules(spark, tables_dir)
+    seqs = rules.select("seq")
+    n = max(1, -(-seqs.count() // MERGE_BATCHES))
+    width = seqs.select(bucket_width(seqs, F.col("seq"), n).alias("w")).first()["w"]
+    batched = rules.withColumn("_batch", F.call_function("div", F.col("seq"), F.lit(width)))
+    ids = sorted(r[0] for r in batched.select("_batch").distinct().collect())
+    plan = ids[len(ids) // 2:] + ids[:len(ids) // 2] + ids[:1]
+    work = new_work_dir(spark, "rule_table_merge")
+    table = None
+    for version, batch_id in enumerate(plan):
+        batch = batched.filter(F.col("_batch") == F.lit(batch_id)).drop("_batch")
+        merged = merge_rules(table, batch, ["category"], "threshold")
+        merged.write.parquet(f"{work}/rules/v{version:06d}")
+        table = spark.read.parquet(f"{work}/rules/v{version:06d}")
+    return table.select("category", "threshold", "seq",
+                        F.size("versions_seen").cast("long").alias("versions"))

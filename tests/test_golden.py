@@ -102,3 +102,21 @@ def test_timed_events_lateness_and_windows(spark):
     report = windows.filter((F.col("key") == "a") & (F.unix_millis("window_start") == 0)).first().report
     assert report == ("key:(a)  data:1970-01-01 00:00:01:000-1970-01-01 00:00:04:999-1970-01-01 00:00:02:000"
                       "  startTime:1970-01-01 00:00:00:000   endTime:1970-01-01 00:00:05:000")
+
+
+def test_merge_rules_is_order_free_and_idempotent(spark):
+    from eventide.operators.rules import merge_rules
+    schema = "seq long, category string, threshold double"
+    a = spark.createDataFrame([(1, "book", 10.0), (5, "toys", 3.0)], schema)
+    b = spark.createDataFrame([(3, "book", 20.0), (4, "book", 15.0)], schema)
+
+    def final(batches):
+        table = None
+        for batch in batches:
+            table = merge_rules(table, batch, ["category"], "threshold")
+        return sorted((r.category, r.threshold, r.seq, tuple(r.versions_seen)) for r in table.collect())
+
+    want = [("book", 15.0, 4, (1, 3, 4)), ("toys", 3.0, 5, (5,))]
+    assert final([a, b]) == want
+    assert final([b, a]) == want
+    assert final([b, a, b, a]) == want
