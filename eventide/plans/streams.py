@@ -289,3 +289,25 @@ def stream_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = _watermarked(spark, tables_dir, "stream_event_windows", windows=True)
     return spark.read.parquet(f"{work}/out/windows").select(
         "key", "window_start", "window_end", "times", "report")
+
+
+def stream_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every measurement with its key's total so far, as a stream; the total
+    is kept as state."""
+    work = _replayed(spark, tables_dir, "stream_running_sum", ["measurements"])
+    replay.run_available(_to_files(S.running_sum(_stream(spark, work, "measurements")), work))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased running count for every token as it arrives, over the
+    topic replayed in timestamp order; copies of a message are dropped by
+    a streaming deduplication and each word's count is kept as state."""
+    work = new_work_dir(spark, "stream_word_count_job")
+    log = read_table(spark, tables_dir, "message_log").withColumn(
+        "_ts_us", F.unix_micros("timestamp"))
+    chunks = replay.stage({"message_log": log}, work, order="_ts_us", dedup=False)
+    replay.publish(spark, work, ["message_log"], chunks, order="_ts_us")
+    msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
+    replay.run_available(_to_files(S.running_word_count(msgs, lowercase=True), work))
+    return spark.read.parquet(f"{work}/out")

@@ -25,7 +25,7 @@ CHUNK = "_chunk"
 
 
 def stage(feeds: dict[str, DataFrame], folder: str, order: str = "seq",
-          id_cols: dict[str, list[str]] | None = None, batches: int = 8,
+          id_cols: dict[str, list[str]] | None = None, batches: int = 4,
           max_rows_per_chunk: int = 1_000_000, dedup: bool = True) -> list[int]:
     """Deduplicate each feed (unless ``dedup`` is off, for streams that drop
     copies themselves), cut all of them at common ``order`` chunk boundaries

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import order_amounts, parse_orders, parse_rules
+from eventide.operators.words import tokens
 from eventide.streaming.processors import (ExpiringSumProcessor, PairAverageProcessor,
                                            PriorCountProcessor, RewardProcessor,
-                                           SubstringRouteProcessor, ValueHistoryProcessor)
+                                           RunningSumProcessor, SubstringRouteProcessor,
+                                           TokenCountProcessor, ValueHistoryProcessor)
 
 PAIR_AVERAGE_SCHEMA = "key long, window_no long, first_seq long, last_seq long, average long"
 HISTORY_SCHEMA = "seq long, key long, value long, history array<long>"
@@ -23,6 +25,8 @@ PRIOR_SCHEMA = "seq long, line string, prior long"
 EXPIRING_SCHEMA = "seq long, key long, value long, total long, restarted boolean"
 REWARD_SCHEMA = "seq long, category string, id string, name string, total double, threshold double"
 ROUTE_SCHEMA = "seq long, line string, rule string, route string, output string"
+RUNNING_SUM_SCHEMA = "seq long, key long, value long, total long"
+TOKEN_COUNT_SCHEMA = "partition int, offset long, pos int, word string, count long"
 
 DEFAULT_SHARDS = 16
 
@@ -81,3 +85,19 @@ def substring_route(lines: DataFrame, patterns: DataFrame,
                             F.col("rule").alias("text"))
     return data.unionByName(rules).groupBy("shard").transformWithStateInPandas(
         SubstringRouteProcessor(), ROUTE_SCHEMA, "Append", "None")
+
+
+def running_sum(measurements: DataFrame) -> DataFrame:
+    rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
+    return rows.groupBy("key").transformWithStateInPandas(
+        RunningSumProcessor(), RUNNING_SUM_SCHEMA, "Append", "None")
+
+
+def running_word_count(messages: DataFrame, lowercase: bool = True) -> DataFrame:
+    """Running count per token of a message stream.  Messages must arrive
+    in timestamp order across micro-batches (as a replay by time gives);
+    within a batch they are ordered by (timestamp, partition, offset)."""
+    toks = tokens(messages, lowercase=lowercase).select(
+        F.unix_micros("timestamp").alias("ts_us"), "partition", "offset", "pos", "word")
+    return toks.groupBy("word").transformWithStateInPandas(
+        TokenCountProcessor(), TOKEN_COUNT_SCHEMA, "Append", "None")

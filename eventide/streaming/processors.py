@@ -145,6 +145,9 @@ class RewardProcessor(StatefulProcessor):
             return
         category = key[0]
         rule = self.rule.get() if self.rule.exists() else None
+        # One bulk read of the shard's totals instead of a state call per
+        # user; only the users this batch touches are written back.
+        stored = {k[0]: v[0] for k, v in self.totals.iterator()} if self.totals.exists() else {}
         totals: dict[str, float] = {}
         out = []
         for kind, seq, oid, name, amount, threshold in zip(
@@ -154,8 +157,7 @@ class RewardProcessor(StatefulProcessor):
                 rule = (seq, threshold)
                 continue
             if oid not in totals:
-                totals[oid] = (self.totals.getValue((oid,))[0]
-                               if self.totals.containsKey((oid,)) else 0.0)
+                totals[oid] = stored.get(oid, 0.0)
             total = totals[oid] + amount
             if rule is not None and total >= rule[1]:
                 out.append((seq, category, oid, name, total, rule[1]))
@@ -196,3 +198,41 @@ class SubstringRouteProcessor(StatefulProcessor):
             self.rule.update((rule_seq, rule))
         if out:
             yield pd.DataFrame(out, columns=["seq", "line", "rule", "route", "output"])
+
+
+class RunningSumProcessor(StatefulProcessor):
+    """Emit the key's total so far for every row; state: the total."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        data = _ordered(rows, ["seq"])
+        if data.empty:
+            return
+        total = self.total.get()[0] if self.total.exists() else 0
+        out = []
+        for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
+            total += value
+            out.append((seq, key[0], value, total))
+        self.total.update((total,))
+        yield pd.DataFrame(out, columns=["seq", "key", "value", "total"])
+
+
+class TokenCountProcessor(StatefulProcessor):
+    """Running count of one word: every token of it, in message order
+    (timestamp, partition, offset) and position, gets the number of equal
+    tokens so far.  State: the count."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        data = _ordered(rows, ["ts_us", "partition", "offset", "pos"])
+        if data.empty:
+            return
+        n = self.count.get()[0] if self.count.exists() else 0
+        counts = list(range(n + 1, n + 1 + len(data)))
+        self.count.update((n + len(data),))
+        yield pd.DataFrame({"partition": data["partition"].tolist(), "offset": data["offset"].tolist(),
+                            "pos": data["pos"].tolist(), "word": key[0], "count": counts})

@@ -22,6 +22,8 @@ PAIRS = {
     "stream_rules_in_force": orders.rules_in_force,
     "stream_late_event_drop": timed.late_event_drop,
     "kafka_value_decode": topic.kafka_value_decode,
+    "stream_running_sum": measures.running_sum,
+    "stream_word_count_job": topic.word_count_job,
 }
 
 
