@@ -25,6 +25,21 @@ RECOMMENDED_CONF = {
 }
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def ensure_rocksdb_state(spark: SparkSession) -> None:
+    """``transformWithStateInPandas`` keeps several column families per
+    operator, which only the RocksDB state store supports.  Switch a session
+    that still uses the default provider; a session already on another
+    provider is left as it is.  The provider of an existing checkpoint is
+    recorded in it, so this affects new queries only."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings above on an existing session."""
     for key, value in RECOMMENDED_CONF.items():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import order_amounts, parse_orders, parse_rules
 from eventide.operators.words import tokens
+from eventide.session import ensure_rocksdb_state
 from eventide.streaming.processors import (ExpiringSumProcessor, PairAverageProcessor,
                                            PriorCountProcessor, RewardProcessor,
                                            RunningSumProcessor, SubstringRouteProcessor,
@@ -31,20 +32,25 @@ TOKEN_COUNT_SCHEMA = "partition int, offset long, pos int, word string, count lo
 DEFAULT_SHARDS = 16
 
 
+def _stateful(df: DataFrame) -> DataFrame:
+    ensure_rocksdb_state(df.sparkSession)
+    return df
+
+
 def pair_average(measurements: DataFrame) -> DataFrame:
     rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _stateful(rows).groupBy("key").transformWithStateInPandas(
         PairAverageProcessor(), PAIR_AVERAGE_SCHEMA, "Append", "None")
 
 
 def value_history(measurements: DataFrame, max_items: int | None = None) -> DataFrame:
     rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _stateful(rows).groupBy("key").transformWithStateInPandas(
         ValueHistoryProcessor(max_items), HISTORY_SCHEMA, "Append", "None")
 
 
 def prior_count(lines: DataFrame) -> DataFrame:
-    return lines.select("seq", "line").groupBy("line").transformWithStateInPandas(
+    return _stateful(lines).select("seq", "line").groupBy("line").transformWithStateInPandas(
         PriorCountProcessor(), PRIOR_SCHEMA, "Append", "None")
 
 
@@ -53,7 +59,7 @@ def expiring_sum(measurements: DataFrame, ttl_ms: int = 5000) -> DataFrame:
     ``availableNow`` trigger, or processing-time queries keep running empty
     batches."""
     rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _stateful(rows).groupBy("key").transformWithStateInPandas(
         ExpiringSumProcessor(ttl_ms), EXPIRING_SCHEMA, "Append", "ProcessingTime")
 
 
@@ -72,7 +78,7 @@ def threshold_rewards(order_lines: DataFrame, rule_lines: DataFrame,
         "category", _shard_copies(shards).alias("shard"), F.lit(1).alias("kind"), "seq",
         F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("double").alias("amount"), "threshold")
-    return orders.unionByName(rules).groupBy("category", "shard").transformWithStateInPandas(
+    return _stateful(orders.unionByName(rules)).groupBy("category", "shard").transformWithStateInPandas(
         RewardProcessor(), REWARD_SCHEMA, "Append", "None")
 
 
@@ -83,13 +89,13 @@ def substring_route(lines: DataFrame, patterns: DataFrame,
                         F.lit(0).alias("kind"), "seq", F.col("line").alias("text"))
     rules = patterns.select(_shard_copies(shards).alias("shard"), F.lit(1).alias("kind"), "seq",
                             F.col("rule").alias("text"))
-    return data.unionByName(rules).groupBy("shard").transformWithStateInPandas(
+    return _stateful(data.unionByName(rules)).groupBy("shard").transformWithStateInPandas(
         SubstringRouteProcessor(), ROUTE_SCHEMA, "Append", "None")
 
 
 def running_sum(measurements: DataFrame) -> DataFrame:
     rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return rows.groupBy("key").transformWithStateInPandas(
+    return _stateful(rows).groupBy("key").transformWithStateInPandas(
         RunningSumProcessor(), RUNNING_SUM_SCHEMA, "Append", "None")
 
 
@@ -99,5 +105,5 @@ def running_word_count(messages: DataFrame, lowercase: bool = True) -> DataFrame
     within a batch they are ordered by (timestamp, partition, offset)."""
     toks = tokens(messages, lowercase=lowercase).select(
         F.unix_micros("timestamp").alias("ts_us"), "partition", "offset", "pos", "word")
-    return toks.groupBy("word").transformWithStateInPandas(
+    return _stateful(toks).groupBy("word").transformWithStateInPandas(
         TokenCountProcessor(), TOKEN_COUNT_SCHEMA, "Append", "None")

@@ -12,10 +12,7 @@ def spark():
                .appName("eventide-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .getOrCreate())
     # Tests use their own scratch folder only when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
