@@ -167,7 +167,11 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
             summary_source = data
     local_w = Window.partitionBy(*part).orderBy(*order)
     order_struct = F.struct(*[F.col(c) for c in order])
-    summary_aggs, local_cols = [], []
+    # Buckets follow the order, so the carry runs over buckets in the order
+    # of their greatest order value.  Reading the order columns here also
+    # keeps the summary on the same columns as the row branch, so the two
+    # share one exchange of the rows.
+    summary_aggs, local_cols = [F.max(order_struct).alias("_s_order")], []
     for s in specs:
         v = F.col(s.value)
         lw = _frame(local_w, s.inclusive, s.n if s.op == "tail" else 0)
@@ -194,7 +198,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
     local = data.select("*", *local_cols)
 
     summary = summary_source.groupBy(*part).agg(*summary_aggs)
-    carry_w = Window.partitionBy(*key_cols).orderBy(BUCKET)
+    carry_w = Window.partitionBy(*key_cols).orderBy("_s_order")
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     carried_cols = []
     for s in specs:
