@@ -54,6 +54,16 @@ def assign_event_time(df: DataFrame, ts: str = "ts_ms", delay_ms: int = 10_000,
             .drop("_max_incl"))
 
 
+def assign_ingestion_time(df: DataFrame, clock: str | None = None,
+                          out: str = "ingest_time") -> DataFrame:
+    """Stamp each row with the processing time at which the job took it in,
+    whatever the row contains.  On a stream every row of one micro-batch
+    gets that batch's time; a batch job is one ingestion.  ``clock`` names
+    a column to use instead (a fixed clock, for replays and tests)."""
+    stamp = F.col(clock) if clock else F.current_timestamp()
+    return df.withColumn(out, stamp)
+
+
 def lateness_audit(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
                    delay_ms: int = 10_000, size_ms: int = 5_000,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
