@@ -148,13 +148,19 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
     # Keys are grouped and joined through (value, is-null) pairs, so that a
     # null key is a group of its own while every join stays a plain
     # equi-join on the columns the rows are already partitioned by.
-    key_cols = []
+    key_cols, key_types = [], {}
     for i, k in enumerate(keys):
         value, isnull = f"_kv{i}", f"_kn{i}"
+        key_types[k] = data.schema[k].dataType
         if value not in data.columns:
-            data = (data.withColumn(value, F.coalesce(F.col(k), _zero(data.schema[k].dataType)))
+            data = (data.withColumn(value, F.coalesce(F.col(k), _zero(key_types[k])))
                     .withColumn(isnull, F.col(k).isNull()))
         key_cols += [value, isnull]
+    # The rows carry only the encoded keys; the key columns are rebuilt at
+    # the end.  Both branches then read the same columns.
+    used = {sp.value for sp in specs} | set(order) | set(dedup or [])
+    dropped = [k for k in keys if k not in used]
+    data = data.drop(*dropped)
     part = key_cols + [BUCKET]
     # Copies of a delivery cannot change a maximum or a forward fill, so the
     # summary of such scans reads the rows as they come and combines them
@@ -231,6 +237,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], specs: list[Sc
         else:
             res = _last_n(F.when(cc.isNull(), lc).otherwise(F.concat(cc, lc)), s.n)
         out.append(res.alias(s.name))
-    drop = ([f"_l_{s.name}" for s in specs] + [f"_c_{s.name}" for s in specs]
-            + ([] if keep_bucket else key_cols + [BUCKET]))
-    return joined.select("*", *out).drop(*drop)
+    rebuilt = [F.when(F.col(f"_kn{i}"), F.lit(None).cast(key_types[k])).otherwise(F.col(f"_kv{i}")).alias(k)
+               for i, k in enumerate(keys) if k in dropped]
+    extra = (key_cols + [BUCKET]) if keep_bucket else []
+    result = joined.select("*", *rebuilt, *out)
+    return result.select(*df.columns, *[c for c in extra if c not in df.columns],
+                         *[s.name for s in specs])
