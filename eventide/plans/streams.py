@@ -19,7 +19,7 @@ from eventide.sources import replay
 from eventide.sources.tables import LINE_FEED, MEASUREMENTS, MESSAGE_LOG, PATTERN_FEED, read_table
 from eventide.sources.topic import read_topic
 from eventide.streaming import operators as S
-from eventide.streaming.watermark import WatermarkedWindows
+from eventide.streaming.watermark import WatermarkedWindows, open_windows
 
 
 def _stage_all(spark: SparkSession, tables_dir: str, work: str, names: list[str],
@@ -311,3 +311,21 @@ def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
     replay.run_available(_to_files(S.running_word_count(msgs, lowercase=True), work))
     return spark.read.parquet(f"{work}/out")
+
+
+def event_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event-time window job as a stream: parse key:millis lines (invalid
+    lines are reported per micro-batch and the stream carries on), drop
+    sentinels and late rows against the watermark carried across batches,
+    and append each window's report to the output folder when the watermark
+    closes it.  At the end of input the windows still open are flushed, so
+    the result holds every window with a kept row."""
+    work = _replayed(spark, tables_dir, "event_window_job", ["timed_lines"])
+    handler = WatermarkedWindows(f"{work}/out", f"{work}/state", report_invalid=True)
+    query = (_stream(spark, work, "timed_lines").writeStream.foreachBatch(handler)
+             .option("checkpointLocation", f"{work}/checkpoint"))
+    replay.run_available(query)
+    cols = ["key", "window_start", "window_end", "times", "report"]
+    closed = spark.read.parquet(f"{work}/out/windows").select(*cols)
+    still_open = open_windows(spark, f"{work}/state")
+    return closed if still_open is None else closed.unionByName(still_open.select(*cols))
