@@ -299,20 +299,56 @@ def stream_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased running count for every token as it arrives, over the
-    topic replayed in timestamp order; copies of a message are dropped by
-    a streaming deduplication and each word's count is kept as state."""
-    work = new_work_dir(spark, "stream_word_count_job")
+def _word_count_stream(spark: SparkSession, tables_dir: str, job: str,
+                       lowercase: bool) -> DataFrame:
+    work = new_work_dir(spark, job)
     log = read_table(spark, tables_dir, "message_log").withColumn(
         "_ts_us", F.unix_micros("timestamp"))
     chunks = replay.stage({"message_log": log}, work, order="_ts_us", dedup=False)
     replay.publish(spark, work, ["message_log"], chunks, order="_ts_us")
     msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-    replay.run_available(_to_files(S.running_word_count(msgs, lowercase=True), work))
+    replay.run_available(_to_files(S.running_word_count(msgs, lowercase=lowercase), work))
     return spark.read.parquet(f"{work}/out")
 
 
+def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased running count for every token as it arrives, over the
+    topic replayed in timestamp order; copies of a message are dropped by
+    a streaming deduplication and each word's count is kept as state."""
+    return _word_count_stream(spark, tables_dir, "stream_word_count_job", lowercase=True)
+
+
+def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word count job: read the topic as a stream with the broker
+    schema, decode values as UTF-8, and emit a lower-cased running count for
+    every token as it arrives; counts live in the checkpointed state."""
+    return _word_count_stream(spark, tables_dir, "word_count_job", lowercase=True)
+
+
+def raw_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case-sensitive word count job, as :func:`word_count_job` but with
+    raw tokens (a leading empty token is kept)."""
+    return _word_count_stream(spark, tables_dir, "raw_word_count_job", lowercase=False)
+
+
+def pair_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pair average job: measurements read as an ordered stream, each
+    window appended when its second row arrives."""
+    return stream_pair_average(spark, tables_dir)
+
+
+def value_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value history job: measurements read as an ordered stream, each
+    passed through with its key's values so far."""
+    return stream_value_history(spark, tables_dir)
+
+
+def line_repeat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line repeat job: log lines read as an ordered stream, each with
+    how often the same line was seen before."""
+    return stream_prior_count(spark, tables_dir)
+
+
 def event_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event-time window job as a stream: parse key:millis lines (invalid
     lines are reported per micro-batch and the stream carries on), drop
