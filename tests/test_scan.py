@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import ScanSpec, prefix_scan
+from eventide.operators.scan import ScanSpec, prefix_scan, with_bucket
 
 
 def _rows():
@@ -59,3 +59,15 @@ def test_keyless_scan(spark):
         v = (s * 37) % 101
         best = v if best is None else max(best, v)
     assert {r.seq: r.m for r in got.collect()} == want
+
+
+def test_hot_key_is_spread_over_buckets(spark):
+    # One key holds a third of all rows; seqs are sparse, as in real feeds.
+    rows = [(s * 9973, 7 if s % 3 == 0 else s % 500, 1) for s in range(1, 30_001)]
+    df = spark.createDataFrame(rows, "seq long, key long, value long")
+    bucketed = with_bucket(df, F.col("seq"), 1000)
+    sizes = bucketed.groupBy("key", "_bucket").count()
+    hot = sizes.filter("key = 7")
+    assert hot.count() >= 9
+    assert hot.agg(F.max("count")).first()[0] <= 1000
+    assert sizes.agg(F.max("count")).first()[0] <= 1000
