@@ -62,31 +62,30 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     """Gradient steps that lead to rates, none below 0, at which the expected tokens
     of each domain meet its share ``weights`` of ``total`` tokens.
 
-    Projected gradient descent on the squared misses, weighted by the inverse second
-    moments of the posteriors, for which a step of length 1 is right.  Each step is one
-    combining aggregate over all documents and brings as many sums to the driver as
-    there are domains.  ``total`` defaults to what the scarcest domain allows without
-    repeating documents."""
+    Projected gradient descent on the squared misses, scaled by the inverse second
+    moments of the posteriors of documents whose rate is above 0, for which a step of
+    length 1 is right.  Each step is one combining aggregate over all documents and
+    brings a few sums for each pair of domains to the driver.  ``total`` defaults to
+    what the scarcest domain allows without repeating documents."""
     k = len(domains)
     share = np.array([weights.get(d, 0.0) for d in domains])
     share = share / share.sum()
     p = [F.col("posterior")[i] for i in range(k)]
-    sums = np.array([x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k)
-                                                   for j in range(k)]).first()]).reshape(k, k)
-    have = sums.sum(axis=1)
-    if not have.sum():
-        return []
-    if total is None:
-        total = min(h / s for h, s in zip(have, share, strict=True) if s)
-    inverse = np.linalg.pinv(sums + np.eye(k) * 1e-9 * have.sum())
     steps: list[list[float]] = []
     while len(steps) < max_steps:
-        rate = _rate(steps)
-        now = np.array(members.agg(*[F.sum(rate * F.col("tokens") * x) for x in p]).first())
-        miss = now - share * total
+        part = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0.0)
+        sums = np.array([x or 0.0 for x in members.withColumn("rate", _rate(steps)).agg(
+            *[F.sum(F.col("rate") * F.col("tokens") * x) for x in p],
+            *[F.sum(part * x * y) for x in p for y in p]).first()])
+        have, moments = sums[:k], sums[k:].reshape(k, k)
+        if not have.sum():
+            break
+        if total is None:  # every rate is 1 before the first step
+            total = min(h / s for h, s in zip(have, share, strict=True) if s)
+        miss = have - share * total
         if np.abs(miss).max() <= tolerance * total:
             break
-        steps.append((inverse @ miss).tolist())
+        steps.append((np.linalg.pinv(moments + np.eye(k) * 1e-9 * moments.sum()) @ miss).tolist())
     return steps
 
 
