@@ -35,7 +35,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LA
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     stages = [RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKENS, gaps=False, toLowercase=True),
               HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True),
-              LogisticRegression(family="multinomial", regParam=0.001, maxIter=40)]
+              LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=1.0, maxIter=40)]
     return Pipeline(stages=stages).fit(rows.withColumn("label", number.cast("double"))), domains
 
 
