@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.common import release, saved, utf8
+from eventide.llm.common import input_bytes, release, saved, utf8
 
 #: Bytes of a repeated window, and of the piece of it that is its first digit.
 DEPTH, PIECE = 50, 24
-#: Passes over the leading digit; each holds one part of the suffixes on disk.
-PASSES = 4
+#: Text bytes that are handled at once, and whose suffixes meet in one group.
+BLOCK_BYTES, GROUP_BYTES = 1 << 20, 32 << 20
 AT_ONCE = 1 << 17
+ASK = "bucket long, block long, key binary, first binary, last binary, low binary, high binary"
+ANSWER = "block long, key binary, first binary, several binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -28,127 +31,220 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, windows, piece): runs of neighbouring ``DEPTH``-byte windows that
-    share their least-hashed ``PIECE``-byte piece, and that piece's hash.
-
-    Equal windows have equal pieces, in whatever document they stand, and a text has
-    about one run for 14 bytes."""
-    all_bytes = np.frombuffer(text, np.uint8)
-    found = []
-    for at in range(0, len(text) - DEPTH + 1, AT_ONCE):
-        word = all_bytes[at:at + AT_ONCE + DEPTH - 1].astype(np.uint64)
-        for n in (1, 2, 4):  # eight bytes from each place on
-            word = word[:-n] | word[n:] << np.uint64(8 * n)
-        piece = _mix(word[:-16].copy())
-        piece = _mix(piece * np.uint64(3) + word[8:-8])
-        least = _mix(piece * np.uint64(5) + word[16:])
-        span, width = DEPTH - PIECE + 1, 1
-        while 2 * width <= span:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        if span > width:
-            least = np.minimum(least[:width - span], least[span - width:])
-        start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        found.append((start + at, np.diff(start, append=len(least)), least[start]))
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    start, count, piece = (np.concatenate(x) for x in zip(*found, strict=True))
-    return start, count, piece.view(np.int64)
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        own = [np.unique(runs(t)[2]) for t in utf8(b.column(1))]
-        yield pa.RecordBatch.from_arrays(
-            [b.column(0).take(pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))),
-             pa.array(np.concatenate([np.zeros(0, np.int64), *own]))], ["doc_id", "piece"])
-
-
-def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        rows: list[tuple] = []
-        for doc, text, shared in zip(b.column(0).to_pylist(), utf8(b.column(1)),
-                                     b.column(2).to_numpy(zero_copy_only=False), strict=True):
-            start, count, piece = runs(text)
-            for i in np.flatnonzero(np.isin(piece, shared)).tolist():
-                s, n = int(start[i]), int(count[i])
-                rows.append((doc, int(piece[i]), s, n, text[s:s + n + DEPTH - 1]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                         ["doc_id", "piece", "start", "windows", "body"])
-
-
-def _in_passes(rows: DataFrame, name: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``step`` on the rows of one leading digit of ``piece`` after another."""
-    parts = []
-    for digit in range(PASSES):
-        parts.append(saved(step(rows.where(F.pmod(F.shiftright("piece", 32), F.lit(PASSES)) == digit)), name))
-        release()
-    return reduce(DataFrame.unionByName, parts)
+class Suffixes:
+    """The windows of one text, in runs of neighbours that share their least-hashed
+    piece (``start``, ``count``, ``piece``).  Equal windows have equal pieces, in
+    whatever document they stand, and a text has about one run for 14 bytes."""
+
+    def __init__(self, text: bytes):
+        raw = np.frombuffer(text, np.uint8)
+        self.words = np.zeros(max(0, len(text) - 7), np.uint64)
+        found = []
+        for at in range(0, len(text) - DEPTH + 1, AT_ONCE):
+            word = raw[at:at + AT_ONCE + DEPTH - 1].astype(np.uint64)
+            for n in (1, 2, 4):  # the eight bytes from each place on
+                word = word[:-n] | word[n:] << np.uint64(8 * n)
+            self.words[at:at + len(word)] = word
+            piece = _mix(word[:-16].copy())
+            piece = _mix(piece * np.uint64(3) + word[8:-8])
+            least = _mix(piece * np.uint64(5) + word[16:])
+            span, width = DEPTH - PIECE + 1, 1
+            while 2 * width <= span:
+                least = np.minimum(least[:-width], least[width:])
+                width *= 2
+            if span > width:
+                least = np.minimum(least[:width - span], least[span - width:])
+            start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+            found.append((start + at, np.diff(start, append=len(least)), least[start]))
+        nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        self.start, self.count, self.piece = (np.concatenate(x) for x in zip(nothing, *found, strict=True))
+
+    def windows(self, start: np.ndarray) -> np.ndarray:
+        """Hashes of the windows at ``start``."""
+        out = np.full(len(start), DEPTH, np.uint64)
+        for at in (*range(0, DEPTH - 7, 8), DEPTH - 8):
+            out = _mix(out * np.uint64(7) + self.words[start + at])
+        return out
+
+    def whole_runs(self) -> np.ndarray:
+        """Hashes of all bytes of each run: its first and last window cover them."""
+        return _mix(self.windows(self.start) * np.uint64(3) + self.windows(self.start + self.count - 1))
+
+
+def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts ``key``, and where each of its values starts in it."""
+    order = np.argsort(key)
+    ordered = key[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(key)])
+
+
+def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run: np.ndarray) -> list[tuple]:
+    """Rows of ``ASK`` for the suffixes of one block: for each ``key``, the least and
+    greatest document and run that have it.  However often a block has a key, it asks
+    once."""
+    if not len(key):
+        return []
+    order, at = _groups(key)
+    docs, run, key = docs[order], run[order], key[order][at]
+    columns = [key, np.minimum.reduceat(docs, at), np.maximum.reduceat(docs, at),
+               np.minimum.reduceat(run, at), np.maximum.reduceat(run, at)]
+    bucket = (key >> np.uint64(20)) % np.uint64(buckets)
+    order, at = _groups(bucket)
+    ends = [*at[1:].tolist(), len(order)]
+    return [(int(bucket[order[a]]), block, *(c[order[a:b]].tobytes() for c in columns)) for a, b in zip(at, ends, strict=True)]
+
+
+def _answers(part: pd.DataFrame) -> pd.DataFrame:
+    """Rows of ``ANSWER``: for the keys of each block that stand in two documents or
+    more, the least document, and whether their runs differ."""
+    key, low, high = (np.frombuffer(b"".join(part[c]), np.uint64) for c in ("key", "low", "high"))
+    first, last = (np.frombuffer(b"".join(part[c]), np.int64) for c in ("first", "last"))
+    order, at = _groups(key)
+    size = np.diff(at, append=len(key))
+    spread = lambda f, x: np.repeat(f.reduceat(x[order], at), size)
+    least, several = np.empty_like(first), np.empty(len(key), bool)
+    shared = np.empty(len(key), bool)
+    least[order] = spread(np.minimum, first)
+    shared[order] = spread(np.minimum, first) < spread(np.maximum, last)
+    several[order] = spread(np.minimum, low) != spread(np.maximum, high)
+    ends = np.cumsum([len(k) // 8 for k in part["key"]])
+    rows = []
+    for block, a, b in zip(part["block"], [0, *ends[:-1]], ends, strict=True):
+        own = shared[a:b]
+        if own.any():
+            rows.append((block, key[a:b][own].tobytes(), least[a:b][own].tobytes(), several[a:b][own].tobytes()))
+    return pd.DataFrame(rows, columns=["block", "key", "first", "several"])
+
+
+class Found:
+    """The answers for one block."""
+
+    def __init__(self, rows: list[dict] | None):
+        rows = rows or []
+        self.key = np.frombuffer(b"".join(r["key"] for r in rows), np.uint64)
+        order = np.argsort(self.key)
+        self.key = np.append(self.key[order], np.uint64(0))
+        self.first = np.append(np.frombuffer(b"".join(r["first"] for r in rows), np.int64)[order], 0)
+        self.several = np.append(np.frombuffer(b"".join(r["several"] for r in rows), bool)[order], False)
+
+    def look_up(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(known, least document, whether runs differ) of each key."""
+        at = np.searchsorted(self.key[:-1], key)
+        return (self.key[at] == key) & (at < len(self.key) - 1), self.first[at], self.several[at]
+
+
+def _edge_windows(text: Suffixes, pieces: Found) -> np.ndarray:
+    """Starts of the windows whose piece is shared by documents with other runs."""
+    known, _, several = pieces.look_up(text.piece)
+    chosen = np.flatnonzero(known & several)
+    count = text.count[chosen]
+    return np.repeat(text.start[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _repeated(text: bytes, doc: int | None, pieces: Found, windows: Found) -> list[tuple[int, int]]:
+    """The maximal ranges of ``text`` that stand in a document with a smaller id."""
+    if doc is None or len(text) < DEPTH:
+        return []
+    own = Suffixes(text)
+    known, first, several = pieces.look_up(own.piece)
+    whole = known & ~several & (first < doc)
+    edge = _edge_windows(own, pieces)
+    known, first, _ = windows.look_up(own.windows(edge))
+    edge = edge[known & (first < doc)]
+    start = np.concatenate([own.start[whole], edge])
+    end = np.concatenate([own.start[whole] + own.count[whole] - 1, edge]) + DEPTH
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])[:len(start)])
+    return list(zip(start[new].tolist(), end[np.append(new[1:], len(end))[:len(new)] - 1].tolist(), strict=True))
+
+
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """(block, docs): about ``BLOCK_BYTES`` of text in each row, longer documents alone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            size = np.cumsum([len(t) for t in utf8(b.column(0).field("text"))]) if b.num_rows else np.zeros(0, np.int64)
+            cut = np.flatnonzero(np.diff(size // BLOCK_BYTES, prepend=-1))
+            offsets = pa.array([*cut.tolist(), b.num_rows] if b.num_rows else [0], pa.int32())
+            blocks = pa.ListArray.from_arrays(offsets, b.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().int >> 65 for _ in range(len(blocks))], pa.int64()), blocks], ["block", "docs"])
+
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(docs.schema))])
+    return docs.select(F.struct("*").alias("doc")).mapInArrow(run, schema)
+
 
+def _texts(docs: pa.Array) -> Iterator[tuple[list, list[bytes]]]:
+    """(ids, texts) of each block."""
+    ids, texts = docs.values.field("doc_id").cast(pa.int64()), docs.values.field("text")
+    for a, b in zip(docs.offsets[:-1].to_pylist(), docs.offsets[1:].to_pylist(), strict=True):
+        yield ids[a:b].to_pylist(), utf8(texts[a:b])
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, start, end): byte ranges covered by ``DEPTH``-byte strings that also
-    start in a document with a smaller id.  Ranges may overlap.
+
+def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[int, int]]]], pa.RecordBatch],
+                   schema: str | T.StructType) -> DataFrame:
+    """``finish`` applied to the rows of ``docs``, in blocks, each with the maximal byte
+    ranges covered by ``DEPTH``-byte strings that also start in a document with a smaller id.
 
     A radix sort of all suffixes, most significant digit first and no deeper than a
-    window.  Each digit only sorts what the digit before left in a group of two
-    documents or more, and groups are formed by combining aggregates, so a passage
-    that a third of all documents share is never gathered:
-
-    1. The digit is the window's least-hashed piece.  Most text ends here.
-    2. The digit is a run of windows with one piece, as a whole.  Inside a repeated
-       passage whole runs agree, and the later documents' runs are done.
-    3. At the edges of passages, the digit is the single window."""
-    own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
-        F.col(id_col).isNotNull() & (F.octet_length(text_col) >= DEPTH))
-    pieces = saved(own.mapInArrow(_pieces, "doc_id long, piece long"), "pieces")
-
-    def in_two_documents(part: DataFrame) -> DataFrame:
-        shared = part.groupBy("piece").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-        return part.join(shared.select("piece"), "piece")
-
-    shared = _in_passes(pieces, "shared-pieces", in_two_documents)
-    wanted = shared.groupBy("doc_id").agg(F.collect_set("piece").alias("shared"))
-    found = saved(own.join(wanted, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        _shared_runs, "doc_id long, piece long, start long, windows int, body binary")
-        .withColumn("run", F.xxhash64("body")), "shared-runs")
-    release(pieces)
-
-    def by_run(part: DataFrame) -> DataFrame:
-        first = part.groupBy("piece", "run").agg(F.min("doc_id").alias("first_id"))
-        several = first.groupBy("piece").agg((F.count("*") > 1).alias("several"))
-        return (part.join(first.join(several, "piece"), ["piece", "run"])
-                .where("doc_id > first_id or several")
-                .select("doc_id", "piece", "start", "windows", (F.col("doc_id") > F.col("first_id")).alias("repeated"),
-                        F.when(F.col("doc_id") == F.col("first_id"), F.col("body")).alias("body")))
-
-    by_runs = _in_passes(found, "runs", by_run)
-    release(found)
-
-    def by_window(part: DataFrame) -> DataFrame:
-        each = (part.select("doc_id", "piece", "start", "body", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("i"))
-                .select("doc_id", "piece", (F.col("start") + F.col("i")).alias("start"),
-                        F.xxhash64(F.substring(F.col("body"), F.col("i") + 1, F.lit(DEPTH))).alias("window")))
-        first = each.groupBy("piece", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        return (each.join(first.where("first_id < last_id"), ["piece", "window"])
-                .where("doc_id > first_id").select("doc_id", "start"))
-
-    windows = _in_passes(by_runs.where("not repeated"), "windows", by_window)
-    return (by_runs.where("repeated").select("doc_id", "start", (F.col("start") + F.col("windows") + DEPTH - 1).alias("end"))
-            .unionByName(windows.select("doc_id", "start", (F.col("start") + DEPTH).alias("end"))))
-
-
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal ranges covered by ``spans``, in order."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
+    window.  A digit is sorted only where the digit before left a group of two
+    documents or more:
+
+    1. The first digit is a window's least-hashed piece; most text ends here.  Inside a
+       repeated passage, all documents that have the piece have the same run of windows
+       around it, which settles the run.
+    2. Elsewhere, which is at the ends of passages, the second digit is all of the window.
+
+    Blocks of documents send each key once, packed, to the group that sorts it, and get
+    back the least document that has it.  So a passage that a third of all documents
+    share is a few bytes for each block and is never gathered document by document."""
+    buckets = max(1, input_bytes(docs) // GROUP_BYTES)
+    blocks = saved(_in_blocks(docs), "blocks")
+    names = [c.split()[0] for c in ASK.split(", ")]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64() if i < 2 else pa.binary())
+                                           for i in range(len(names))], names)
+
+    def first_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for block, (ids, texts) in zip(b.column(0).to_pylist(), _texts(b.column(1)), strict=True):
+                own = [(i, Suffixes(t)) for i, t in zip(ids, texts, strict=True) if i is not None and len(t) >= DEPTH]
+                if own:
+                    yield packed(_questions(
+                        block, buckets, np.repeat([i for i, _ in own], [len(s.piece) for _, s in own]),
+                        np.concatenate([s.piece for _, s in own]), np.concatenate([s.whole_runs() for _, s in own])))
+
+    def second_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for block, (ids, texts), rows in zip(b.column(0).to_pylist(), _texts(b.column(1)), b.column(2).to_pylist(), strict=True):
+                pieces, keys, owners = Found(rows), [], []
+                for i, t in zip(ids, texts, strict=True):
+                    if i is not None and len(t) >= DEPTH:
+                        text = Suffixes(t)
+                        keys.append(text.windows(_edge_windows(text, pieces)))
+                        owners.append(np.full(len(keys[-1]), i))
+                if keys:
+                    key = np.concatenate(keys)
+                    yield packed(_questions(block, buckets, np.concatenate(owners), key, np.zeros(len(key), np.uint64)))
+
+    def answered(questions: DataFrame, name: str) -> DataFrame:
+        out = saved(questions.groupBy("bucket").applyInPandas(_answers, ANSWER), f"{name}-by-bucket")
+        release()
+        return out.groupBy("block").agg(F.collect_list(F.struct("key", "first", "several")).alias(name))
+
+    pieces = answered(blocks.mapInArrow(first_digit, ASK), "pieces")
+    known = blocks.join(pieces, "block").select("block", "docs", "pieces")
+    windows = answered(known.mapInArrow(second_digit, ASK), "windows")
+
+    def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for k, ((ids, texts), p, w) in enumerate(zip(_texts(b.column(0)), b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True)):
+                p, w = Found(p), Found(w)
+                yield finish(b.column(0)[k].values, [_repeated(t, i, p, w) for i, t in zip(ids, texts, strict=True)])
+
+    return (blocks.join(pieces, "block", "left").join(windows, "block", "left")
+            .select("docs", "pieces", "windows").mapInArrow(last, schema))
 
 
 def _remaining(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -162,54 +258,39 @@ def _whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[i
     for start, end in spans:
         while start < end and text[start] & 0xC0 == 0x80:
             start += 1
-        while end > start and end < len(text) and text[end] & 0xC0 == 0x80:
+        while start < end < len(text) and text[end] & 0xC0 == 0x80:
             end -= 1
         if start < end:
             out.append((start, end))
     return out
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """(doc, spans): each row of ``docs`` as a struct, with its repeated ranges."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    return whole.join(spans, "doc_id", "left").select("doc", "spans")
-
-
 def removal_report(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) per row of ``docs``: what
     removing the repeated bytes leaves.  A null text counts as empty.  Rows with one
     doc_id are one document and keep their text against each other; rows without an
-    id neither lose text nor make others lose any."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rows = []
-            for text, found in zip(utf8(b.column(0).field("text")), b.column(1).to_pylist(), strict=True):
-                spans = _merged(found)
-                rows.append((len(text), sum(e - s for s, e in spans), len(spans),
-                             hashlib.sha256(_remaining(text, spans)).hexdigest()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0).field("doc_id"), *[pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)]],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    id neither lose text nor make others lose any.  An empty table gives no rows."""
+    def report(rows: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
+        texts = utf8(rows.field("text"))
+        return pa.RecordBatch.from_arrays(
+            [rows.field("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+             pa.array([sum(e - s for s, e in x) for x in spans], pa.int64()), pa.array([len(x) for x in spans], pa.int64()),
+             pa.array([hashlib.sha256(_remaining(t, x)).hexdigest() for t, x in zip(texts, spans, strict=True)])],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return _with_spans(own).mapInArrow(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return remove_repeats(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), report,
+                          "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated bytes cut out of ``text``, characters left whole, and
     ``n_chars``, if there is one, counted anew.  All rows and columns stay."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            texts = [_remaining(t, _whole_characters(t, _merged(found))).decode() for t, found in
-                     zip(utf8(b.column(0).field("text")), b.column(1).to_pylist(), strict=True)]
-            fields = {f.name: b.column(0).field(f.name) for f in b.column(0).type}
-            fields["text"] = pa.array([t if old.is_valid else None for t, old in zip(texts, fields["text"], strict=True)],
-                                      pa.string())
-            if "n_chars" in fields:
-                fields["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(fields["n_chars"].type)
-            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(list(fields.values()), list(fields))], ["doc"])
-
-    return _with_spans(docs).mapInArrow(run, T.StructType([T.StructField("doc", docs.schema)])).select("doc.*")
+    def cut(rows: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
+        fields = {f.name: rows.field(f.name) for f in rows.type}
+        texts = [_remaining(t, _whole_characters(t, x)).decode() for t, x in zip(utf8(fields["text"]), spans, strict=True)]
+        if "n_chars" in fields:
+            fields["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(fields["n_chars"].type)
+        fields["text"] = pa.array([t if old.is_valid else None for t, old in zip(texts, fields["text"], strict=True)], pa.string())
+        return pa.RecordBatch.from_arrays(list(fields.values()), list(fields))
+
+    return remove_repeats(docs, cut, docs.schema)
