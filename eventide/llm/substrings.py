@@ -20,7 +20,7 @@ DEPTH, PIECE = 50, 24
 #: Text bytes that are handled at once, and whose suffixes meet in one group.
 BLOCK_BYTES, GROUP_BYTES = 1 << 20, 32 << 20
 AT_ONCE = 1 << 17
-ASK = "bucket long, block long, key binary, first binary, last binary, low binary, high binary"
+ASK = "bucket long, block long, key binary, first binary, run binary, marks binary"
 ANSWER = "block long, key binary, first binary, several binary"
 
 
@@ -78,36 +78,55 @@ def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(key)])
 
 
-def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run: np.ndarray) -> list[tuple]:
-    """Rows of ``ASK`` for the suffixes of one block: for each ``key``, the least and
-    greatest document and run that have it.  However often a block has a key, it asks
-    once."""
+def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run: np.ndarray | None) -> list[tuple]:
+    """Rows of ``ASK`` for the suffixes of one block: for each ``key``, the least
+    document that has it, its least run (if runs matter), and two marks: that several
+    documents have it, and that several runs do.  However often a block has a key, it
+    asks once."""
     if not len(key):
         return []
     order, at = _groups(key)
-    docs, run, key = docs[order], run[order], key[order][at]
-    columns = [key, np.minimum.reduceat(docs, at), np.maximum.reduceat(docs, at),
-               np.minimum.reduceat(run, at), np.maximum.reduceat(run, at)]
+    key, docs = key[order][at], docs[order]
+    first = np.minimum.reduceat(docs, at)
+    marks = (np.maximum.reduceat(docs, at) > first).astype(np.uint8)
+    if run is not None:
+        run = run[order]
+        least = np.minimum.reduceat(run, at)
+        marks |= (np.maximum.reduceat(run, at) > least).astype(np.uint8) << 1
+    if docs.min() >= 0 and docs.max() < 1 << 32:
+        first = first.astype(np.uint32)
     bucket = (key >> np.uint64(20)) % np.uint64(buckets)
     order, at = _groups(bucket)
-    ends = [*at[1:].tolist(), len(order)]
-    return [(int(bucket[order[a]]), block, *(c[order[a:b]].tobytes() for c in columns)) for a, b in zip(at, ends, strict=True)]
+    return [(int(bucket[own[0]]), block, key[own].tobytes(), first[own].tobytes(),
+             b"" if run is None else least[own].tobytes(), marks[own].tobytes()) for own in np.split(order, at[1:])]
+
+
+def _documents(rows: list[bytes], sizes: list[int]) -> np.ndarray:
+    """The document ids of ``rows``, which hold 4 or 8 bytes for each."""
+    return np.concatenate([np.frombuffer(r, np.uint32 if len(r) == 4 * n else np.int64).astype(np.int64)
+                           for r, n in zip(rows, sizes, strict=True)])
 
 
 def _answers(part: pd.DataFrame) -> pd.DataFrame:
     """Rows of ``ANSWER``: for the keys of each block that stand in two documents or
     more, the least document, and whether their runs differ."""
-    key, low, high = (np.frombuffer(b"".join(part[c]), np.uint64) for c in ("key", "low", "high"))
-    first, last = (np.frombuffer(b"".join(part[c]), np.int64) for c in ("first", "last"))
+    sizes = [len(k) // 8 for k in part["key"]]
+    key, run = (np.frombuffer(b"".join(part[c]), np.uint64) for c in ("key", "run"))
+    first, marks = _documents(part["first"], sizes), np.frombuffer(b"".join(part["marks"]), np.uint8)
     order, at = _groups(key)
     size = np.diff(at, append=len(key))
-    spread = lambda f, x: np.repeat(f.reduceat(x[order], at), size)
-    least, several = np.empty_like(first), np.empty(len(key), bool)
-    shared = np.empty(len(key), bool)
-    least[order] = spread(np.minimum, first)
-    shared[order] = spread(np.minimum, first) < spread(np.maximum, last)
-    several[order] = spread(np.minimum, low) != spread(np.maximum, high)
-    ends = np.cumsum([len(k) // 8 for k in part["key"]])
+
+    def spread(f: np.ufunc, x: np.ndarray) -> np.ndarray:
+        out = np.empty_like(x)
+        out[order] = np.repeat(f.reduceat(x[order], at), size)
+        return out
+
+    least, marks = spread(np.minimum, first), spread(np.bitwise_or, marks)
+    shared = (marks & 1 > 0) | (least < spread(np.maximum, first))
+    several = marks & 2 > 0
+    if len(run):
+        several |= spread(np.minimum, run) < spread(np.maximum, run)
+    ends = np.cumsum(sizes)
     rows = []
     for block, a, b in zip(part["block"], [0, *ends[:-1]], ends, strict=True):
         own = shared[a:b]
@@ -226,7 +245,7 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[
                         owners.append(np.full(len(keys[-1]), i))
                 if keys:
                     key = np.concatenate(keys)
-                    yield packed(_questions(block, buckets, np.concatenate(owners), key, np.zeros(len(key), np.uint64)))
+                    yield packed(_questions(block, buckets, np.concatenate(owners), key, None))
 
     def answered(questions: DataFrame, name: str) -> DataFrame:
         out = saved(questions.groupBy("bucket").applyInPandas(_answers, ANSWER), f"{name}-by-bucket")
