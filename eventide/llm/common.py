@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 
 import pyarrow as pa
@@ -22,9 +23,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/eventide/llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    out = spark.read.schema(df.schema).parquet(path)
-    out.saved_at = path
-    return out
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,13 +40,12 @@ def input_bytes(docs: DataFrame, text: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def release(*tables: DataFrame) -> None:
-    """Delete tables written by ``saved`` in this run, and let the cluster delete
-    the shuffle files of finished steps, which it does when the driver collects its
-    garbage.  Between the steps of a long job this bounds the disk in use."""
-    for df in tables:
-        jvm = df.sparkSession._jvm
-        path = jvm.org.apache.hadoop.fs.Path(df.saved_at)
-        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-    gc.collect()
-    SparkSession.active()._jvm.System.gc()
+def free_shuffles(spark: SparkSession) -> None:
+    """Let the cluster delete the shuffle files of finished steps.  It does so when the
+    driver's garbage collection finds that nothing refers to them; the second collection
+    finds what the first let go of.  Called between the steps of a long job, this bounds
+    the disk in use."""
+    for _ in range(2):
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.3)

@@ -11,9 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from eventide.llm.common import input_bytes, release, saved, utf8
+from eventide.llm.common import free_shuffles, input_bytes, saved, utf8
 
 #: Bytes of a repeated window, and of the piece of it that is its first digit.
 DEPTH, PIECE = 50, 24
@@ -179,29 +179,33 @@ def _repeated(text: bytes, doc: int | None, pieces: Found, windows: Found) -> li
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:
-    """(block, docs): about ``BLOCK_BYTES`` of text in each row, longer documents alone."""
+    """(block, docs): rows of ``docs`` with about ``BLOCK_BYTES`` of text, longer
+    documents alone, as one compressed Arrow stream."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            size = np.cumsum([len(t) for t in utf8(b.column(0).field("text"))]) if b.num_rows else np.zeros(0, np.int64)
-            cut = np.flatnonzero(np.diff(size // BLOCK_BYTES, prepend=-1))
-            offsets = pa.array([*cut.tolist(), b.num_rows] if b.num_rows else [0], pa.int32())
-            blocks = pa.ListArray.from_arrays(offsets, b.column(0))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 65 for _ in range(len(blocks))], pa.int64()), blocks], ["block", "docs"])
+            size = np.cumsum([len(t) for t in utf8(b.column("text"))], dtype=np.int64)
+            cut = np.flatnonzero(np.diff(size // BLOCK_BYTES, prepend=-1)).tolist()
+            blocks = []
+            for start, end in zip(cut, [*cut[1:], b.num_rows], strict=True):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, b.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(b.slice(start, end - start))
+                blocks.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65 for _ in blocks], pa.int64()),
+                                              pa.array(blocks, pa.binary())], ["block", "docs"])
 
-    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("docs", T.ArrayType(docs.schema))])
-    return docs.select(F.struct("*").alias("doc")).mapInArrow(run, schema)
+    return docs.mapInArrow(run, "block long, docs binary")
 
 
-def _texts(docs: pa.Array) -> Iterator[tuple[list, list[bytes]]]:
-    """(ids, texts) of each block."""
-    ids, texts = docs.values.field("doc_id").cast(pa.int64()), docs.values.field("text")
-    for a, b in zip(docs.offsets[:-1].to_pylist(), docs.offsets[1:].to_pylist(), strict=True):
-        yield ids[a:b].to_pylist(), utf8(texts[a:b])
+def _read(blocks: pa.Array) -> Iterator[tuple[pa.RecordBatch, list, list[bytes]]]:
+    """(rows, ids, texts) of each block."""
+    for block in blocks:
+        rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+        yield rows, rows.column("doc_id").cast(pa.int64()).to_pylist(), utf8(rows.column("text"))
 
 
-def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[int, int]]]], pa.RecordBatch],
-                   schema: str | T.StructType) -> DataFrame:
+def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[list[tuple[int, int]]]], pa.RecordBatch],
+                   schema: str | StructType) -> DataFrame:
     """``finish`` applied to the rows of ``docs``, in blocks, each with the maximal byte
     ranges covered by ``DEPTH``-byte strings that also start in a document with a smaller id.
 
@@ -227,7 +231,7 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[
 
     def first_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for block, (ids, texts) in zip(b.column(0).to_pylist(), _texts(b.column(1)), strict=True):
+            for block, (_, ids, texts) in zip(b.column(0).to_pylist(), _read(b.column(1)), strict=True):
                 own = [(i, Suffixes(t)) for i, t in zip(ids, texts, strict=True) if i is not None and len(t) >= DEPTH]
                 if own:
                     yield packed(_questions(
@@ -236,8 +240,9 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[
 
     def second_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for block, (ids, texts), rows in zip(b.column(0).to_pylist(), _texts(b.column(1)), b.column(2).to_pylist(), strict=True):
-                pieces, keys, owners = Found(rows), [], []
+            for block, (_, ids, texts), known in zip(b.column(0).to_pylist(), _read(b.column(1)), b.column(2).to_pylist(),
+                                                     strict=True):
+                pieces, keys, owners = Found(known), [], []
                 for i, t in zip(ids, texts, strict=True):
                     if i is not None and len(t) >= DEPTH:
                         text = Suffixes(t)
@@ -249,7 +254,7 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[
 
     def answered(questions: DataFrame, name: str) -> DataFrame:
         out = saved(questions.groupBy("bucket").applyInPandas(_answers, ANSWER), f"{name}-by-bucket")
-        release()
+        free_shuffles(docs.sparkSession)
         return out.groupBy("block").agg(F.collect_list(F.struct("key", "first", "several")).alias(name))
 
     pieces = answered(blocks.mapInArrow(first_digit, ASK), "pieces")
@@ -258,9 +263,9 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.Array, list[list[tuple[
 
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for k, ((ids, texts), p, w) in enumerate(zip(_texts(b.column(0)), b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True)):
+            for (rows, ids, texts), p, w in zip(_read(b.column(0)), b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True):
                 p, w = Found(p), Found(w)
-                yield finish(b.column(0)[k].values, [_repeated(t, i, p, w) for i, t in zip(ids, texts, strict=True)])
+                yield finish(rows, [_repeated(t, i, p, w) for i, t in zip(ids, texts, strict=True)])
 
     return (blocks.join(pieces, "block", "left").join(windows, "block", "left")
             .select("docs", "pieces", "windows").mapInArrow(last, schema))
@@ -289,10 +294,10 @@ def removal_report(docs: DataFrame) -> DataFrame:
     removing the repeated bytes leaves.  A null text counts as empty.  Rows with one
     doc_id are one document and keep their text against each other; rows without an
     id neither lose text nor make others lose any.  An empty table gives no rows."""
-    def report(rows: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
-        texts = utf8(rows.field("text"))
+    def report(rows: pa.RecordBatch, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
+        texts = utf8(rows.column("text"))
         return pa.RecordBatch.from_arrays(
-            [rows.field("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
+            [rows.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
              pa.array([sum(e - s for s, e in x) for x in spans], pa.int64()), pa.array([len(x) for x in spans], pa.int64()),
              pa.array([hashlib.sha256(_remaining(t, x)).hexdigest() for t, x in zip(texts, spans, strict=True)])],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
@@ -304,8 +309,8 @@ def removal_report(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated bytes cut out of ``text``, characters left whole, and
     ``n_chars``, if there is one, counted anew.  All rows and columns stay."""
-    def cut(rows: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
-        fields = {f.name: rows.field(f.name) for f in rows.type}
+    def cut(rows: pa.RecordBatch, spans: list[list[tuple[int, int]]]) -> pa.RecordBatch:
+        fields = dict(zip(rows.schema.names, rows.columns, strict=True))
         texts = [_remaining(t, _whole_characters(t, x)).decode() for t, x in zip(utf8(fields["text"]), spans, strict=True)]
         if "n_chars" in fields:
             fields["n_chars"] = pa.array([len(t) for t in texts], pa.int64()).cast(fields["n_chars"].type)
