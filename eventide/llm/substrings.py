@@ -93,26 +93,30 @@ def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run:
         run = run[order]
         least = np.minimum.reduceat(run, at)
         marks |= (np.maximum.reduceat(run, at) > least).astype(np.uint8) << 1
-    if docs.min() >= 0 and docs.max() < 1 << 32:
-        first = first.astype(np.uint32)
     bucket = (key >> np.uint64(20)) % np.uint64(buckets)
-    order, at = _groups(bucket)
-    return [(int(bucket[own[0]]), block, key[own].tobytes(), first[own].tobytes(),
-             b"" if run is None else least[own].tobytes(), marks[own].tobytes()) for own in np.split(order, at[1:])]
+    order = np.lexsort((first, bucket))  # equal ids in a row compress to almost nothing
+    at = np.flatnonzero(np.diff(bucket[order])) + 1
+    return [(int(bucket[own[0]]), block, key[own].tobytes(), _pack(first[own]),
+             b"" if run is None else least[own].tobytes(), marks[own].tobytes()) for own in np.split(order, at)]
 
 
-def _documents(rows: list[bytes], sizes: list[int]) -> np.ndarray:
-    """The document ids of ``rows``, which hold 4 or 8 bytes for each."""
-    return np.concatenate([np.frombuffer(r, np.uint32 if len(r) == 4 * n else np.int64).astype(np.int64)
-                           for r, n in zip(rows, sizes, strict=True)])
+def _pack(docs: np.ndarray) -> bytes:
+    """Document ids in 4 bytes each if all fit, else in 8."""
+    return (docs.astype(np.uint32) if docs.min() >= 0 and docs.max() < 1 << 32 else docs).tobytes()
+
+
+def _unpack(rows: list[bytes], sizes: list[int]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(
+        np.frombuffer(r, np.uint32 if len(r) == 4 * n else np.int64).astype(np.int64) for r, n in zip(rows, sizes, strict=True))])
 
 
 def _answers(part: pd.DataFrame) -> pd.DataFrame:
     """Rows of ``ANSWER``: for the keys of each block that stand in two documents or
-    more, the least document, and whether their runs differ."""
+    more, the least document, and whether their runs differ.  A block does not hear of
+    keys that only its own least document has there, unless runs differ."""
     sizes = [len(k) // 8 for k in part["key"]]
     key, run = (np.frombuffer(b"".join(part[c]), np.uint64) for c in ("key", "run"))
-    first, marks = _documents(part["first"], sizes), np.frombuffer(b"".join(part["marks"]), np.uint8)
+    first, own_marks = _unpack(part["first"], sizes), np.frombuffer(b"".join(part["marks"]), np.uint8)
     order, at = _groups(key)
     size = np.diff(at, append=len(key))
 
@@ -121,17 +125,18 @@ def _answers(part: pd.DataFrame) -> pd.DataFrame:
         out[order] = np.repeat(f.reduceat(x[order], at), size)
         return out
 
-    least, marks = spread(np.minimum, first), spread(np.bitwise_or, marks)
+    least, marks = spread(np.minimum, first), spread(np.bitwise_or, own_marks)
     shared = (marks & 1 > 0) | (least < spread(np.maximum, first))
     several = marks & 2 > 0
     if len(run):
         several |= spread(np.minimum, run) < spread(np.maximum, run)
+    shared &= several | (first > least) | (own_marks & 1 > 0)
     ends = np.cumsum(sizes)
     rows = []
     for block, a, b in zip(part["block"], [0, *ends[:-1]], ends, strict=True):
         own = shared[a:b]
         if own.any():
-            rows.append((block, key[a:b][own].tobytes(), least[a:b][own].tobytes(), several[a:b][own].tobytes()))
+            rows.append((block, key[a:b][own].tobytes(), _pack(least[a:b][own]), several[a:b][own].tobytes()))
     return pd.DataFrame(rows, columns=["block", "key", "first", "several"])
 
 
@@ -143,7 +148,7 @@ class Found:
         self.key = np.frombuffer(b"".join(r["key"] for r in rows), np.uint64)
         order = np.argsort(self.key)
         self.key = np.append(self.key[order], np.uint64(0))
-        self.first = np.append(np.frombuffer(b"".join(r["first"] for r in rows), np.int64)[order], 0)
+        self.first = np.append(_unpack([r["first"] for r in rows], [len(r["key"]) // 8 for r in rows])[order], 0)
         self.several = np.append(np.frombuffer(b"".join(r["several"] for r in rows), bool)[order], False)
 
     def look_up(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
