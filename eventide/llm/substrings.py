@@ -18,7 +18,7 @@ from eventide.llm.common import free_shuffles, input_bytes, saved, utf8
 #: Bytes of a repeated window, and of the piece of it that is its first digit.
 DEPTH, PIECE = 50, 24
 #: Text bytes that are handled at once, and whose suffixes meet in one group.
-BLOCK_BYTES, GROUP_BYTES = 1 << 20, 32 << 20
+BLOCK_BYTES, GROUP_BYTES = 1 << 20, 8 << 20
 AT_ONCE = 1 << 17
 ASK = "bucket long, block long, key binary, first binary, run binary, marks binary"
 ANSWER = "block long, key binary, first binary, several binary"
