@@ -100,18 +100,23 @@ def reward_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", "category", "id", "name", "amount", "total", "threshold", "status")
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every unparsable line of the order, rule and timed feeds, with the
-    first check it fails."""
+REJECT_REASONS = {"order_feed": order_reject_reason, "rule_feed": rule_reject_reason,
+                  "timed_lines": timed_reject_reason}
+
+
+def quarantine(spark: SparkSession, tables_dir: str,
+               sources: tuple[str, ...] = ("order_feed", "rule_feed", "timed_lines")) -> DataFrame:
+    """Every unparsable line of the given feeds, with the first check it fails."""
     parts = []
-    for source, reason in (("order_feed", order_reject_reason),
-                           ("rule_feed", rule_reject_reason),
-                           ("timed_lines", timed_reject_reason)):
+    for source in sources:
+        reason = REJECT_REASONS[source]
         lines = read_table(spark, tables_dir, source)
         parts.append(lines.select(F.lit(source).alias("source"), "seq", "line",
                                   reason(F.col("line")).alias("reason"))
                      .filter(F.col("reason").isNotNull()))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.dropDuplicates(["source", "seq"])
 
 
@@ -125,19 +130,16 @@ def threshold_reward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules in force, write the rewards table and the audit of unrewarded
     orders next to it, and return the rewards.
 
-    The fold runs once; its trace is written, and both outputs are filters
-    of the written trace.
+    Reads the order and rule feeds only.  The fold runs once, and its trace is
+    written once, in a folder for each status: rewards are one of them, the audit
+    of unrewarded orders the others.
     """
     work = new_work_dir(spark, "threshold_reward_job")
-    quarantine(spark, tables_dir).write.parquet(f"{work}/quarantine")
-    reward_trace_of(spark, tables_dir).write.parquet(f"{work}/trace")
-    trace = spark.read.parquet(f"{work}/trace")
-    rewards = trace.filter(F.col("status") == REWARDED).select(*REWARD_COLUMNS)
-    rewards.write.parquet(f"{work}/rewards")
-    audit = trace.filter(F.col("status") != REWARDED).select(
-        "seq", "category", "id", "name", "total", "threshold", "status")
-    audit.write.parquet(f"{work}/audit")
-    return spark.read.parquet(f"{work}/rewards")
+    quarantine(spark, tables_dir, ("order_feed", "rule_feed")).write.parquet(f"{work}/quarantine")
+    trace = reward_trace_of(spark, tables_dir)
+    trace.write.partitionBy("status").parquet(f"{work}/trace")
+    written = spark.read.schema(trace.schema).parquet(f"{work}/trace")
+    return written.filter(F.col("status") == REWARDED).select(*REWARD_COLUMNS)
 
 
 def reward_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

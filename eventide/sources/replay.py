@@ -74,13 +74,15 @@ def replay_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFr
             .parquet(f"{folder}/{name}/*/*.parquet"))
 
 
-def run_available(query_builder, timeout_s: float = 600.0) -> None:
+def run_available(query_builder, timeout_s: float | None = None) -> None:
     """Start a query with ``trigger(availableNow=True)`` and wait until it
-    has processed everything available, then stop."""
+    has processed everything available, however long that takes, then stop.
+    ``timeout_s`` sets a limit, for tests."""
     query = query_builder.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError("streaming query did not finish in time")
         if query.exception():
             raise query.exception()

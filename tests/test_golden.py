@@ -14,26 +14,26 @@ from eventide.operators.running import (count_window_average, prior_count, runni
 
 
 def test_count_window_average_truncates_and_skips_odd_row(spark):
-    rows = [(1, 1, 3), (2, 1, 5), (3, 1, 7), (4, 1, 4), (5, 1, 2), (6, 2, -3), (7, 2, -4)]
+    rows = [(1, 1, 9), (2, 1, 4), (3, 1, 8), (4, 1, 1), (5, 1, 6), (6, 2, -3), (7, 2, -4)]
     df = spark.createDataFrame(rows, "seq long, key long, value long")
     got = {(r.key, r.window_no): r.average for r in count_window_average(df, ["key"], "value").collect()}
-    assert got == {(1, 1): 4, (1, 2): 5, (2, 1): -3}
+    assert got == {(1, 1): 6, (1, 2): 4, (2, 1): -3}
 
 
 def test_running_history_keeps_duplicates(spark):
-    rows = [(1, 1, 3), (2, 1, 3), (3, 1, 5), (4, 1, 7), (5, 1, 4), (6, 1, 2), (7, 2, 10), (8, 2, 20), (9, 2, 10)]
+    rows = [(1, 1, 8), (2, 1, 8), (3, 1, 6), (4, 1, 1), (5, 1, 9), (6, 1, 5), (7, 2, 30), (8, 2, 40), (9, 2, 30)]
     df = spark.createDataFrame(rows, "seq long, key long, value long")
     got = {r.seq: r.history for r in running_history(df, ["key"], "value", rows_per_bucket=2).collect()}
-    assert got[6] == [3, 3, 5, 7, 4, 2] and got[9] == [10, 20, 10] and got[2] == [3, 3]
+    assert got[6] == [8, 8, 6, 1, 9, 5] and got[9] == [30, 40, 30] and got[2] == [8, 8]
     tail = {r.seq: r.history for r in running_history(df, ["key"], "value", max_items=2).collect()}
-    assert tail[6] == [4, 2] and tail[7] == [10]
+    assert tail[6] == [9, 5] and tail[7] == [30]
 
 
 def test_reward_fold_cases(spark):
     # (seq, kind, line); the names are invented for the test.
-    feed = [(1, "o", "1 zhangsan 水果 2 4.5"), (2, "r", "水果 8.0"), (3, "o", "1 zhangsan 水果 1 0.5"),
-            (4, "o", "1 zhangsan 水果 1 7.0"), (5, "o", "2 lisi 水果 2 4.0"), (6, "r", "水果 20.0"),
-            (7, "o", "1 zhangsan 水果 2 4.5"), (8, "o", "1 zhangsan book 1 99.0"), (9, "o", "1 zs 水果 1 4.0"),
+    feed = [(1, "o", "1 mira 果汁 2 4.5"), (2, "r", "果汁 8.0"), (3, "o", "1 mira 果汁 1 0.5"),
+            (4, "o", "1 mira 果汁 1 7.0"), (5, "o", "2 otto 果汁 2 4.0"), (6, "r", "果汁 20.0"),
+            (7, "o", "1 mira 果汁 2 4.5"), (8, "o", "1 mira book 1 99.0"), (9, "o", "1 mi 果汁 1 4.0"),
             (10, "o", "1 a book"), (11, "o", "1 a book 1.5 2.0"), (12, "r", "book high")]
     orders = spark.createDataFrame([(s, l) for s, k, l in feed if k == "o"], "seq long, line string")
     rules = spark.createDataFrame([(s, l) for s, k, l in feed if k == "r"], "seq long, line string")
@@ -41,10 +41,10 @@ def test_reward_fold_cases(spark):
     rule_rows = parse_rules(rules).filter("valid").select("seq", "category", "threshold")
     trace = reward_fold(asof_rule(valid, rule_rows, ["category"], ["threshold"], rows_per_bucket=2))
     got = {r.seq: (r.total, r.status, r.name) for r in trace.collect()}
-    assert got == {1: (9.0, "no_rule", "zhangsan"), 3: (9.5, "rewarded", "zhangsan"),
-                   4: (7.0, "below", "zhangsan"), 5: (8.0, "rewarded", "lisi"),
-                   7: (16.0, "below", "zhangsan"), 8: (99.0, "no_rule", "zhangsan"),
-                   9: (20.0, "rewarded", "zs")}
+    assert got == {1: (9.0, "no_rule", "mira"), 3: (9.5, "rewarded", "mira"),
+                   4: (7.0, "below", "mira"), 5: (8.0, "rewarded", "otto"),
+                   7: (16.0, "below", "mira"), 8: (99.0, "no_rule", "mira"),
+                   9: (20.0, "rewarded", "mi")}
 
 
 def test_substring_route_cases(spark):
@@ -59,7 +59,7 @@ def test_substring_route_cases(spark):
 
 
 def test_tokens(spark):
-    df = spark.createDataFrame([("Hello, hello world!",), (" world",), ("",), ("!!!",), ("café 水果 a_1",)], "t string")
+    df = spark.createDataFrame([("Hello, hello world!",), (" world",), ("",), ("!!!",), ("café 果汁 a_1",)], "t string")
     got = [(r.raw, r.low) for r in df.select(words_raw(F.col("t")).alias("raw"),
                                              words_lowercase(F.col("t")).alias("low")).collect()]
     assert got == [(["Hello", "hello", "world"], ["hello", "hello", "world"]), (["", "world"], ["world"]),
@@ -120,3 +120,10 @@ def test_merge_rules_is_order_free_and_idempotent(spark):
     assert final([a, b]) == want
     assert final([b, a]) == want
     assert final([b, a, b, a]) == want
+
+
+def test_reward_job_reads_its_two_feeds_only(spark, tmp_path):
+    from eventide.plans.orders import threshold_reward_job
+    spark.createDataFrame([(2, "7 ana tea 2 3.0"), (3, "bad")], "seq long, line string").write.parquet(f"{tmp_path}/order_feed.parquet")
+    spark.createDataFrame([(1, "tea 5")], "seq long, line string").write.parquet(f"{tmp_path}/rule_feed.parquet")
+    assert [(r.seq, r.total) for r in threshold_reward_job(spark, str(tmp_path)).collect()] == [(2, 6.0)]
