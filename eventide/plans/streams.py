@@ -1,16 +1,19 @@
 """Streaming jobs.
 
 Each job replays its feeds as ordered streams (see
-:mod:`eventide.sources.replay`), runs the streaming query until everything
-available is processed, and returns what the sink holds.  Restart jobs
-publish part of the input, run, publish the rest and run again from the same
-checkpoint; their result must equal one uninterrupted run.
+:mod:`eventide.sources.replay`) and returns what the sink holds.  The query is
+stopped after every chunk of input and goes on from its checkpoint with the
+next, so each job is also a restart: its result must equal that of a batch job
+over the whole input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from eventide.functions.parsing import parse_rules
 from eventide.operators.words import MESSAGE_ID, tokens
@@ -19,19 +22,11 @@ from eventide.sources import replay
 from eventide.sources.tables import LINE_FEED, MEASUREMENTS, MESSAGE_LOG, PATTERN_FEED, read_table
 from eventide.sources.topic import read_topic
 from eventide.streaming import operators as S
-from eventide.streaming.watermark import WatermarkedWindows, open_windows
+from eventide.streaming.watermark import WatermarkedWindows, latest_state, open_windows
 
 
-def _stage_all(spark: SparkSession, tables_dir: str, work: str, names: list[str],
-               filters: dict | None = None) -> list[int]:
-    feeds = {}
-    for n in names:
-        df = read_table(spark, tables_dir, n)
-        if filters and n in filters:
-            df = df.filter(filters[n])
-        feeds[n] = df
-    chunks = replay.stage(feeds, work)
-    return chunks
+def _stage_all(spark: SparkSession, tables_dir: str, work: str, names: list[str]) -> list[int]:
+    return replay.stage({n: read_table(spark, tables_dir, n) for n in names}, work)
 
 
 def _to_files(stream: DataFrame, work: str, name: str = "out"):
@@ -40,10 +35,12 @@ def _to_files(stream: DataFrame, work: str, name: str = "out"):
 
 
 def _replayed(spark: SparkSession, tables_dir: str, job: str, names: list[str],
-              filters: dict | None = None):
+              query: Callable[[str], DataStreamWriter]) -> str:
+    """Replay the feeds through ``query``, a function of the job's new work
+    folder, and return that folder."""
     work = new_work_dir(spark, job)
-    chunks = _stage_all(spark, tables_dir, work, names, filters)
-    replay.publish(spark, work, names, chunks)
+    chunks = _stage_all(spark, tables_dir, work, names)
+    replay.replay(spark, work, names, chunks, lambda: query(work))
     return work
 
 
@@ -57,42 +54,42 @@ def _stream(spark: SparkSession, work: str, name: str) -> DataFrame:
 
 def table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements fed as an ordered stream that ends, each delivery once."""
-    work = _replayed(spark, tables_dir, "table_replay", ["measurements"])
-    replay.run_available(_to_files(_stream(spark, work, "measurements"), work))
+    work = _replayed(spark, tables_dir, "table_replay", ["measurements"],
+                     lambda work: _to_files(_stream(spark, work, "measurements"), work))
     return spark.read.schema(MEASUREMENTS).parquet(f"{work}/out")
 
 
 def stream_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer mean of each complete pair per key, emitted when the pair
     completes; the pending value is kept as state."""
-    work = _replayed(spark, tables_dir, "stream_pair_average", ["measurements"])
-    replay.run_available(_to_files(S.pair_average(_stream(spark, work, "measurements")), work))
+    work = _replayed(spark, tables_dir, "stream_pair_average", ["measurements"],
+                     lambda work: _to_files(S.pair_average(_stream(spark, work, "measurements")), work))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each measurement with its key's values so far, kept as list state."""
-    work = _replayed(spark, tables_dir, "stream_value_history", ["measurements"])
-    replay.run_available(_to_files(S.value_history(_stream(spark, work, "measurements")), work))
+    work = _replayed(spark, tables_dir, "stream_value_history", ["measurements"],
+                     lambda work: _to_files(S.value_history(_stream(spark, work, "measurements")), work))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_prior_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each exact line was seen before, for every line."""
-    work = _replayed(spark, tables_dir, "stream_prior_count", ["text_lines"])
-    replay.run_available(_to_files(S.prior_count(_stream(spark, work, "text_lines")), work))
+    work = _replayed(spark, tables_dir, "stream_prior_count", ["text_lines"],
+                     lambda work: _to_files(S.prior_count(_stream(spark, work, "text_lines")), work))
     return spark.read.parquet(f"{work}/out")
 
 
 def stream_ttl_sum_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running sum per key whose state expires after 5 s of processing time
     without a write."""
-    work = _replayed(spark, tables_dir, "stream_ttl_sum_wall_clock", ["measurements"])
     key = "spark.sql.streaming.noDataMicroBatches.enabled"
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        replay.run_available(_to_files(S.expiring_sum(_stream(spark, work, "measurements")), work))
+        work = _replayed(spark, tables_dir, "stream_ttl_sum_wall_clock", ["measurements"],
+                         lambda work: _to_files(S.expiring_sum(_stream(spark, work, "measurements")), work))
     finally:
         spark.conf.set(key, before)
     return spark.read.parquet(f"{work}/out")
@@ -108,24 +105,59 @@ def stream_threshold_rewards(spark: SparkSession, tables_dir: str,
                              shards: int = S.DEFAULT_SHARDS) -> DataFrame:
     """Rewards appended as they are earned from interleaved order and rule
     streams."""
-    work = _replayed(spark, tables_dir, "stream_threshold_rewards", ["order_feed", "rule_feed"])
-    replay.run_available(_rewards_query(spark, work, shards))
+    work = _replayed(spark, tables_dir, "stream_threshold_rewards", ["order_feed", "rule_feed"],
+                     lambda work: _rewards_query(spark, work, shards))
     return spark.read.parquet(f"{work}/rewards")
 
 
+def stream_reward_audit(spark: SparkSession, tables_dir: str,
+                        shards: int = S.DEFAULT_SHARDS) -> DataFrame:
+    """Orders that earn nothing, reported as they arrive, with the running
+    total and the reason."""
+    work = _replayed(spark, tables_dir, "stream_reward_audit", ["order_feed", "rule_feed"], lambda work: _to_files(
+        S.reward_audit(_stream(spark, work, "order_feed"), _stream(spark, work, "rule_feed"), shards), work))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every timed line stamped with the wall-clock time at which it arrived."""
+    work = _replayed(spark, tables_dir, "stream_ingestion_time", ["timed_lines"],
+                     lambda work: _to_files(S.ingestion_time(_stream(spark, work, "timed_lines")), work))
+    return spark.read.parquet(f"{work}/out")
+
+
+def _merge_current_values(table: str):
+    """Each batch writes the next version of the table: per key the newest of
+    its own messages and of the version before.  Tombstones stay in the table,
+    so that a batch applied late or twice can't bring a deleted key back."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("key").isNotNull()).select("topic", "partition", "key", "offset", "value", "timestamp")
+        before = latest_state(batch.sparkSession, table, batch_id)
+        if before is not None:
+            rows = rows.unionByName(before)
+        newest = rows.groupBy("topic", "partition", "key").agg(
+            F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("m"))
+        newest.select("topic", "partition", "key", "m.*").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    return merge
+
+
+def topic_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed topic as a table of current values: the newest message of each
+    key in a partition wins, and a tombstone deletes the key."""
+    work = _replayed_topic(spark, tables_dir, "topic_compaction_job", lambda work: (
+        _topic(spark, work).writeStream.foreachBatch(_merge_current_values(f"{work}/values"))
+        .option("checkpointLocation", f"{work}/checkpoint")))
+    return (latest_state(spark, f"{work}/values").filter(F.col("value").isNotNull())
+            .select("topic", "partition", "key", "value", "offset", "timestamp"))
+
+
 def reward_job_restart(spark: SparkSession, tables_dir: str,
                        shards: int = S.DEFAULT_SHARDS) -> DataFrame:
-    """The streaming reward job stopped after part of the input and resumed
+    """The streaming reward job stopped after each part of the input and resumed
     from its checkpoint: totals, rules and read positions are restored and
     the file sink commits each batch once."""
-    work = new_work_dir(spark, "reward_job_restart")
-    names = ["order_feed", "rule_feed"]
-    chunks = _stage_all(spark, tables_dir, work, names)
-    half = max(1, len(chunks) // 2)
-    replay.publish(spark, work, names, chunks[:half])
-    replay.run_available(_rewards_query(spark, work, shards))
-    replay.publish(spark, work, names, chunks[half:])
-    replay.run_available(_rewards_query(spark, work, shards))
+    work = _replayed(spark, tables_dir, "reward_job_restart", ["order_feed", "rule_feed"],
+                     lambda work: _rewards_query(spark, work, shards))
     return spark.read.parquet(f"{work}/rewards")
 
 
@@ -133,12 +165,12 @@ def stream_substring_router(spark: SparkSession, tables_dir: str,
                             shards: int = S.DEFAULT_SHARDS) -> DataFrame:
     """Each line routed as it arrives; both routes are appended to one sink
     under their labels."""
-    work = _replayed(spark, tables_dir, "stream_substring_router", ["text_lines", "pattern_feed"])
-    stream = S.substring_route(_stream(spark, work, "text_lines"),
-                               _stream(spark, work, "pattern_feed"), shards)
-    sink = (stream.writeStream.format("parquet").outputMode("append").partitionBy("route")
-            .option("path", f"{work}/routes").option("checkpointLocation", f"{work}/checkpoint/routes"))
-    replay.run_available(sink)
+    def query(work: str) -> DataStreamWriter:
+        stream = S.substring_route(_stream(spark, work, "text_lines"),
+                                   _stream(spark, work, "pattern_feed"), shards)
+        return _to_files(stream, work, "routes").partitionBy("route")
+
+    work = _replayed(spark, tables_dir, "stream_substring_router", ["text_lines", "pattern_feed"], query)
     return spark.read.parquet(f"{work}/routes").select("seq", "line", "rule", "route", "output")
 
 
@@ -158,39 +190,42 @@ def _latest_per_key(spark: SparkSession, out: str, keys: list[str], cols: list[s
 def stream_rules_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold in force per category, updated per micro-batch; the
     streaming aggregate keeps the newest rule per category as state."""
-    work = _replayed(spark, tables_dir, "stream_rules_in_force", ["rule_feed"])
-    rules = parse_rules(_stream(spark, work, "rule_feed")).filter(F.col("valid"))
-    agg = rules.groupBy("category").agg(F.max_by("threshold", "seq").alias("threshold"),
-                                        F.max("seq").alias("seq"))
-    query = (agg.writeStream.outputMode("update").foreachBatch(_batch_folders(f"{work}/updates"))
-             .option("checkpointLocation", f"{work}/checkpoint"))
-    replay.run_available(query)
+    def query(work: str) -> DataStreamWriter:
+        rules = parse_rules(_stream(spark, work, "rule_feed")).filter(F.col("valid"))
+        agg = rules.groupBy("category").agg(F.max_by("threshold", "seq").alias("threshold"),
+                                            F.max("seq").alias("seq"))
+        return (agg.writeStream.outputMode("update").foreachBatch(_batch_folders(f"{work}/updates"))
+                .option("checkpointLocation", f"{work}/checkpoint"))
+
+    work = _replayed(spark, tables_dir, "stream_rules_in_force", ["rule_feed"], query)
     return _latest_per_key(spark, f"{work}/updates", ["category"], ["threshold", "seq"])
 
 
-def _topic_stream(spark: SparkSession, tables_dir: str, job: str):
-    """Stage the message log by offset range, copies kept, and read it back
-    as a topic stream.  Returns (work folder, chunk ids)."""
+def _replayed_topic(spark: SparkSession, tables_dir: str, job: str,
+                    query: Callable[[str], DataStreamWriter], by_time: bool = False) -> str:
+    """Replay the message log, copies kept, in order of offset or time through
+    ``query``, a function of the job's new work folder, and return that folder."""
     work = new_work_dir(spark, job)
-    log = read_table(spark, tables_dir, "message_log")
-    chunks = replay.stage({"message_log": log}, work, order="offset", dedup=False)
-    return work, chunks
+    log = read_table(spark, tables_dir, "message_log").withColumn("_ts_us", F.unix_micros("timestamp"))
+    chunks = replay.stage({"message_log": log}, work, order="_ts_us" if by_time else "offset", dedup=False)
+    replay.replay(spark, work, ["message_log"], chunks, lambda: query(work))
+    return work
 
 
 def _topic(spark: SparkSession, work: str) -> DataFrame:
-    return read_topic(spark, path=f"{work}/message_log/*/*.parquet", max_files_per_trigger=1)
+    return read_topic(spark, path=f"{work}/message_log/*/*.parquet")
 
 
 def stream_word_totals_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case-sensitive word totals over the topic, updated every micro-batch.
     Copies of a message are dropped by a streaming deduplication."""
-    work, chunks = _topic_stream(spark, tables_dir, "stream_word_totals_raw")
-    replay.publish(spark, work, ["message_log"], chunks, order="offset")
-    msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-    counts = tokens(msgs, lowercase=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    query = (counts.writeStream.outputMode("update").foreachBatch(_batch_folders(f"{work}/updates"))
-             .option("checkpointLocation", f"{work}/checkpoint"))
-    replay.run_available(query)
+    def query(work: str) -> DataStreamWriter:
+        msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
+        counts = tokens(msgs, lowercase=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        return (counts.writeStream.outputMode("update").foreachBatch(_batch_folders(f"{work}/updates"))
+                .option("checkpointLocation", f"{work}/checkpoint"))
+
+    work = _replayed_topic(spark, tables_dir, "stream_word_totals_raw", query)
     return _latest_per_key(spark, f"{work}/updates", ["word"], ["count"])
 
 
@@ -204,34 +239,35 @@ def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased word totals that survive a stop and restart: offsets and
     totals live in the checkpoint, and each batch replaces the one output
     folder with the full totals."""
-    work, chunks = _topic_stream(spark, tables_dir, "word_count_restart")
-    half = max(1, len(chunks) // 2)
-
-    def run():
+    def query(work: str) -> DataStreamWriter:
         msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
         counts = tokens(msgs, lowercase=True).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        replay.run_available(counts.writeStream.outputMode("complete")
-                             .foreachBatch(_replace_totals(f"{work}/totals"))
-                             .option("checkpointLocation", f"{work}/checkpoint"))
-
-    replay.publish(spark, work, ["message_log"], chunks[:half], order="offset")
-    run()
-    replay.publish(spark, work, ["message_log"], chunks[half:], order="offset")
-    run()
+        return (counts.writeStream.outputMode("complete").foreachBatch(_replace_totals(f"{work}/totals"))
+                .option("checkpointLocation", f"{work}/checkpoint"))
+
+    work = _replayed_topic(spark, tables_dir, "word_count_restart", query)
     return spark.read.parquet(f"{work}/totals")
 
 
+#: Offsets in one folder of the ingested message table.
+OFFSETS_PER_PART = 1_000_000
+
+
 def _merge_messages(table: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(MESSAGE_ID)
+        fresh = batch.dropDuplicates(MESSAGE_ID).withColumn(
+            "part", F.call_function("div", F.col("offset"), F.lit(OFFSETS_PER_PART)))
+        parts = fresh.agg(F.min("part"), F.max("part")).first()
         try:
-            existing = spark.read.schema(MESSAGE_LOG).parquet(table).select(*MESSAGE_ID)
+            # Only the offset ranges that the batch touches are read.
+            existing = (spark.read.schema(fresh.schema).parquet(table)
+                        .filter(F.col("part").between(*parts)).select(*MESSAGE_ID))
             fresh = fresh.join(existing, MESSAGE_ID, "left_anti")
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-        fresh.write.mode("append").parquet(table)
+        fresh.write.mode("append").partitionBy("part").parquet(table)
     return merge
 
 
@@ -239,18 +275,9 @@ def message_ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream the topic into a table keyed by (topic, partition, offset).
     Read positions are checkpointed; each batch is merged with an anti join
     on the key, so copies and batches replayed after a restart add nothing."""
-    work, chunks = _topic_stream(spark, tables_dir, "message_ingest_exactly_once")
-    half = max(1, len(chunks) // 2)
-
-    def run():
-        query = (_topic(spark, work).writeStream.foreachBatch(_merge_messages(f"{work}/table"))
-                 .option("checkpointLocation", f"{work}/checkpoint"))
-        replay.run_available(query)
-
-    replay.publish(spark, work, ["message_log"], chunks[:half], order="offset")
-    run()
-    replay.publish(spark, work, ["message_log"], chunks[half:], order="offset")
-    run()
+    work = _replayed_topic(spark, tables_dir, "message_ingest_exactly_once", lambda work: (
+        _topic(spark, work).writeStream.foreachBatch(_merge_messages(f"{work}/table"))
+        .option("checkpointLocation", f"{work}/checkpoint")))
     return spark.read.schema(MESSAGE_LOG).parquet(f"{work}/table").select(
         "key", "value", "topic", "partition", "offset", "timestamp")
 
@@ -259,21 +286,24 @@ def kafka_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the topic as a stream, drop copies and decode each value
     as UTF-8 text into a table."""
     from eventide.operators.words import decode_messages
-    work, chunks = _topic_stream(spark, tables_dir, "kafka_value_decode")
-    replay.publish(spark, work, ["message_log"], chunks, order="offset")
-    msgs = decode_messages(_topic(spark, work).dropDuplicates(MESSAGE_ID))
-    out = msgs.select("topic", "partition", "offset", "timestamp", "line")
-    replay.run_available(_to_files(out, work))
+
+    def query(work: str) -> DataStreamWriter:
+        msgs = decode_messages(_topic(spark, work).dropDuplicates(MESSAGE_ID))
+        return _to_files(msgs.select("topic", "partition", "offset", "timestamp", "line"), work)
+
+    work = _replayed_topic(spark, tables_dir, "kafka_value_decode", query)
     return spark.read.parquet(f"{work}/out")
 
 
-def _watermarked(spark: SparkSession, tables_dir: str, job: str, windows: bool) -> str:
-    work = _replayed(spark, tables_dir, job, ["timed_lines"])
-    handler = WatermarkedWindows(f"{work}/out", f"{work}/state", windows=windows)
-    query = (_stream(spark, work, "timed_lines").writeStream.foreachBatch(handler)
-             .option("checkpointLocation", f"{work}/checkpoint"))
-    replay.run_available(query)
-    return work
+#: Stands for the batch id in the folder of windows that the end of input closed.
+END_OF_INPUT = (1 << 31) - 1
+
+
+def _watermarked(spark: SparkSession, tables_dir: str, job: str, **settings: bool) -> str:
+    return _replayed(spark, tables_dir, job, ["timed_lines"], lambda work: (
+        _stream(spark, work, "timed_lines").writeStream
+        .foreachBatch(WatermarkedWindows(f"{work}/out", f"{work}/state", **settings))
+        .option("checkpointLocation", f"{work}/checkpoint")))
 
 
 def stream_late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,20 +324,18 @@ def stream_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every measurement with its key's total so far, as a stream; the total
     is kept as state."""
-    work = _replayed(spark, tables_dir, "stream_running_sum", ["measurements"])
-    replay.run_available(_to_files(S.running_sum(_stream(spark, work, "measurements")), work))
+    work = _replayed(spark, tables_dir, "stream_running_sum", ["measurements"],
+                     lambda work: _to_files(S.running_sum(_stream(spark, work, "measurements")), work))
     return spark.read.parquet(f"{work}/out")
 
 
 def _word_count_stream(spark: SparkSession, tables_dir: str, job: str,
                        lowercase: bool) -> DataFrame:
-    work = new_work_dir(spark, job)
-    log = read_table(spark, tables_dir, "message_log").withColumn(
-        "_ts_us", F.unix_micros("timestamp"))
-    chunks = replay.stage({"message_log": log}, work, order="_ts_us", dedup=False)
-    replay.publish(spark, work, ["message_log"], chunks, order="_ts_us")
-    msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-    replay.run_available(_to_files(S.running_word_count(msgs, lowercase=lowercase), work))
+    def query(work: str) -> DataStreamWriter:
+        msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
+        return _to_files(S.running_word_count(msgs, lowercase=lowercase), work)
+
+    work = _replayed_topic(spark, tables_dir, job, query, by_time=True)
     return spark.read.parquet(f"{work}/out")
 
 
@@ -354,14 +382,11 @@ def event_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines are reported per micro-batch and the stream carries on), drop
     sentinels and late rows against the watermark carried across batches,
     and append each window's report to the output folder when the watermark
-    closes it.  At the end of input the windows still open are flushed, so
-    the result holds every window with a kept row."""
-    work = _replayed(spark, tables_dir, "event_window_job", ["timed_lines"])
-    handler = WatermarkedWindows(f"{work}/out", f"{work}/state", report_invalid=True)
-    query = (_stream(spark, work, "timed_lines").writeStream.foreachBatch(handler)
-             .option("checkpointLocation", f"{work}/checkpoint"))
-    replay.run_available(query)
-    cols = ["key", "window_start", "window_end", "times", "report"]
-    closed = spark.read.parquet(f"{work}/out/windows").select(*cols)
+    closes it.  The end of input closes the windows still open: their reports
+    are appended last, so the folder holds every window with a kept row."""
+    work = _watermarked(spark, tables_dir, "event_window_job", report_invalid=True)
     still_open = open_windows(spark, f"{work}/state")
-    return closed if still_open is None else closed.unionByName(still_open.select(*cols))
+    if still_open is not None:
+        still_open.write.mode("overwrite").parquet(f"{work}/out/windows/batch={END_OF_INPUT}")
+    return spark.read.parquet(f"{work}/out/windows").select(
+        "key", "window_start", "window_end", "times", "report")

@@ -2,22 +2,24 @@
 
 A stateful stream operator sees micro-batches in the order they arrive and
 rows within a batch in no order.  To replay a table as a stream in rising
-``seq`` order, the table is cut into seq-range chunks and each chunk is
-written as one file, chunk after chunk, so that a file stream read with
-``maxFilesPerTrigger=1`` offers the chunks in order.  Several feeds that
-share one seq domain (orders and rules; lines and patterns) are cut at the
-same boundaries, so micro-batch ``k`` of each stream covers the same seq
-range and a rule is never seen after an order it precedes.
-
-Staging writes the deduplicated feed once, partitioned by chunk, in one
-parallel job; publishing then writes each chunk's single file.  A chunk is
-bounded by ``rows_per_chunk``, so no file outgrows a task.
+``seq`` order, it is cut into seq-range chunks.  Each chunk is published and
+read to its end as one micro-batch before the next is published.  Several
+feeds that share one seq domain (orders and rules; lines and patterns) are
+cut at the same boundaries, so a micro-batch covers the same seq range of
+each and a rule is never seen after an order it precedes.
+
+A chunk is as many files as staging had tasks for it, so all executors write
+and read it.  Staging writes every feed once; publishing moves the finished
+files into the folder that the stream watches, without writing them again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from eventide.operators.scan import bucket_width
 
@@ -33,8 +35,8 @@ def stage(feeds: dict[str, DataFrame], folder: str, order: str = "seq",
     in order.
 
     The feeds are cut into about ``batches`` chunks, each of at most about
-    ``max_rows_per_chunk`` rows, so the replay has at least ``batches``
-    micro-batches and no chunk file outgrows one task.
+    ``max_rows_per_chunk`` rows.  One exchange by ``order`` ranges brings copies
+    together and gives each chunk few, evenly filled files.
     """
     frames = list(feeds.values())
     spark = frames[0].sparkSession
@@ -47,7 +49,8 @@ def stage(feeds: dict[str, DataFrame], folder: str, order: str = "seq",
     chunks = set()
     for name, df in feeds.items():
         ids = (id_cols or {}).get(name, [order])
-        rows = df.dropDuplicates(ids) if dedup else df
+        ranged = df.repartitionByRange(order)
+        rows = ranged.dropDuplicates(ids) if dedup else ranged
         staged = rows.withColumn(CHUNK, F.call_function("div", F.col(order), F.lit(width)))
         staged.write.partitionBy(CHUNK).parquet(f"{folder}/_staging/{name}")
         chunks |= {r[0] for r in spark.read.parquet(f"{folder}/_staging/{name}")
@@ -55,23 +58,33 @@ def stage(feeds: dict[str, DataFrame], folder: str, order: str = "seq",
     return sorted(chunks)
 
 
-def publish(spark: SparkSession, folder: str, names: list[str], chunk_ids: list[int],
-            order: str = "seq") -> None:
-    """Write the given chunks, in order, as one file per chunk and feed
-    under ``folder/<name>/c<chunk>/`` (an empty chunk gives an empty file,
-    keeping the feeds aligned)."""
-    for c in chunk_ids:
-        for name in names:
-            part = (spark.read.parquet(f"{folder}/_staging/{name}")
-                    .filter(F.col(CHUNK) == F.lit(c)).drop(CHUNK))
-            part.coalesce(1).sortWithinPartitions(order).write.parquet(f"{folder}/{name}/c{c:012d}")
+def publish(spark: SparkSession, folder: str, names: list[str], chunk: int) -> None:
+    """Move one staged chunk of each feed to ``folder/<name>/c<chunk>/``, where
+    its stream looks for new files.  A feed without rows in it stays as it is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        staged, target = path(f"{folder}/_staging/{name}/{CHUNK}={chunk}"), path(f"{folder}/{name}/c{chunk:012d}")
+        files = staged.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(staged):
+            files.mkdirs(target.getParent())
+            if not files.rename(staged, target):
+                raise OSError(f"could not publish {staged}")
 
 
 def replay_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """Stream over the published chunks of one feed, one chunk per
-    micro-batch, in chunk order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(f"{folder}/{name}/*/*.parquet"))
+    """Stream over the published chunks of one feed."""
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}/*/*.parquet")
+
+
+def replay(spark: SparkSession, folder: str, names: list[str], chunks: list[int],
+           query: Callable[[], DataStreamWriter]) -> None:
+    """Publish the given chunks in order and run ``query`` over each.
+
+    ``query`` builds the streaming query anew each time; its checkpoint carries
+    state and read positions from chunk to chunk, as it does after a restart."""
+    for chunk in chunks:
+        publish(spark, folder, names, chunk)
+        run_available(query())
 
 
 def run_available(query_builder, timeout_s: float | None = None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import order_amounts, parse_orders, parse_rules
+from eventide.operators.rewards import REWARDED
 from eventide.operators.words import tokens
 from eventide.session import ensure_rocksdb_state
 from eventide.streaming.processors import (ExpiringSumProcessor, PairAverageProcessor,
@@ -24,7 +25,7 @@ PAIR_AVERAGE_SCHEMA = "key long, window_no long, first_seq long, last_seq long,
 HISTORY_SCHEMA = "seq long, key long, value long, history array<long>"
 PRIOR_SCHEMA = "seq long, line string, prior long"
 EXPIRING_SCHEMA = "seq long, key long, value long, total long, restarted boolean"
-REWARD_SCHEMA = "seq long, category string, id string, name string, total double, threshold double"
+REWARD_SCHEMA = "seq long, category string, id string, name string, total double, threshold double, status string"
 ROUTE_SCHEMA = "seq long, line string, rule string, route string, output string"
 RUNNING_SUM_SCHEMA = "seq long, key long, value long, total long"
 TOKEN_COUNT_SCHEMA = "partition int, offset long, pos int, word string, count long"
@@ -70,6 +71,18 @@ def _shard_copies(shards: int):
 def threshold_rewards(order_lines: DataFrame, rule_lines: DataFrame,
                       shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Rewards appended as they are earned, from two line streams."""
+    return reward_trace(order_lines, rule_lines, shards).filter(F.col("status") == REWARDED).drop("status")
+
+
+def reward_audit(order_lines: DataFrame, rule_lines: DataFrame,
+                 shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Orders that earn nothing, appended as they arrive, with the reason."""
+    return reward_trace(order_lines, rule_lines, shards).filter(F.col("status") != REWARDED)
+
+
+def reward_trace(order_lines: DataFrame, rule_lines: DataFrame,
+                 shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Every valid order with its running total and what became of it."""
     orders = order_amounts(parse_orders(order_lines).filter(F.col("valid"))).select(
         "category", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
         F.lit(0).alias("kind"), "seq", "id", "name", "amount",
@@ -99,6 +112,13 @@ def running_sum(measurements: DataFrame) -> DataFrame:
         RunningSumProcessor(), RUNNING_SUM_SCHEMA, "Append", "None")
 
 
+def ingestion_time(lines: DataFrame) -> DataFrame:
+    """Each line with the time at which its micro-batch took it in.  Spark fixes
+    that time in the checkpoint before the batch runs, so a batch that is
+    repeated after a failure keeps its stamps.  The first copy of a line counts."""
+    return lines.dropDuplicates(["seq"]).select("seq", "line", F.current_timestamp().alias("ingest_time"))
+
+
 def running_word_count(messages: DataFrame, lowercase: bool = True) -> DataFrame:
     """Running count per token of a message stream.  Messages must arrive
     in timestamp order across micro-batches (as a replay by time gives);

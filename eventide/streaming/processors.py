@@ -6,6 +6,9 @@ chunks and in no order.  Each processor here gathers them, sorts them by
 stream delivered in rising ``seq`` order gives exactly the batch result,
 whatever the micro-batch sizes.  The rows gathered are one key's rows of one
 micro-batch, bounded by the trigger size.
+
+Sources deliver some rows twice.  The state holds the last ``seq`` applied;
+rows at or below it, and copies within a batch, are skipped.
 """
 
 from __future__ import annotations
@@ -15,12 +18,23 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from eventide.operators.rewards import BELOW, NO_RULE, REWARDED
+
 
-def _ordered(rows: Iterator[pd.DataFrame], by: list[str]) -> pd.DataFrame:
+def _ordered(rows: Iterator[pd.DataFrame], by: list[str], after: int | None = None) -> pd.DataFrame:
+    """The rows in the order of ``by``, each delivery once; with ``after``,
+    only those whose first ``by`` column is greater."""
     frames = [r for r in rows if len(r)]
     if not frames:
         return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(by, kind="mergesort")
+    data = pd.concat(frames, ignore_index=True).drop_duplicates(by)
+    if after is not None:
+        data = data[data[by[0]] > after]
+    return data.sort_values(by, kind="mergesort")
+
+
+def _last_seq(data: pd.DataFrame) -> int:
+    return int(data["seq"].iloc[-1])
 
 
 def _trunc_div(total: int, size: int) -> int:
@@ -31,18 +45,18 @@ def _trunc_div(total: int, size: int) -> int:
 class PairAverageProcessor(StatefulProcessor):
     """Integer mean of each complete pair of consecutive values per key.
     State: the pending first value of a pair, and the number of windows
-    emitted so far."""
+    emitted so far with the last seq applied."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.pending = handle.getValueState("pending", "seq long, value long")
-        self.windows = handle.getValueState("windows", "n long")
+        self.windows = handle.getValueState("windows", "n long, last long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"])
+        done, last = self.windows.get() if self.windows.exists() else (0, None)
+        data = _ordered(rows, ["seq"], last)
         if data.empty:
             return
         pending = self.pending.get() if self.pending.exists() else None
-        done = self.windows.get()[0] if self.windows.exists() else 0
         out = []
         for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
             if pending is None:
@@ -55,7 +69,7 @@ class PairAverageProcessor(StatefulProcessor):
             self.pending.clear()
         else:
             self.pending.update(pending)
-        self.windows.update((done,))
+        self.windows.update((done, _last_seq(data)))
         if out:
             yield pd.DataFrame(out, columns=["key", "window_no", "first_seq", "last_seq", "average"])
 
@@ -69,11 +83,13 @@ class ValueHistoryProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.values = handle.getListState("values", "value long")
+        self.last = handle.getValueState("last", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"])
+        data = _ordered(rows, ["seq"], self.last.get()[0] if self.last.exists() else None)
         if data.empty:
             return
+        self.last.update((_last_seq(data),))
         history = [v[0] for v in self.values.get()] if self.values.exists() else []
         out = []
         for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
@@ -89,15 +105,15 @@ class PriorCountProcessor(StatefulProcessor):
     """Emit how often the key was seen before each row; state: the count."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
+        self.count = handle.getValueState("count", "n long, last long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"])
+        n, last = self.count.get() if self.count.exists() else (0, None)
+        data = _ordered(rows, ["seq"], last)
         if data.empty:
             return
-        n = self.count.get()[0] if self.count.exists() else 0
         priors = list(range(n, n + len(data)))
-        self.count.update((n + len(data),))
+        self.count.update((n + len(data), _last_seq(data)))
         yield pd.DataFrame({"seq": data["seq"].tolist(), "line": data["line"].tolist(),
                             "prior": priors})
 
@@ -111,11 +127,13 @@ class ExpiringSumProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState("total", "total long", ttlDurationMs=self.ttl_ms)
+        self.last = handle.getValueState("last", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"])
+        data = _ordered(rows, ["seq"], self.last.get()[0] if self.last.exists() else None)
         if data.empty:
             return
+        self.last.update((_last_seq(data),))
         total = self.total.get()[0] if self.total.exists() else None
         out = []
         for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
@@ -133,16 +151,20 @@ class RewardProcessor(StatefulProcessor):
     the shard of their user.  State: the rule in force, and each user's
     running total.  Rows are applied in ``seq`` order; at an equal seq the
     order goes first, so a rule never applies to an order with its own seq.
+
+    Every order gives a row with its total and ``status``: rewarded, or why not.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.rule = handle.getValueState("rule", "rule_seq long, threshold double")
         self.totals = handle.getMapState("totals", "id string", "total double")
+        self.last = handle.getValueState("last", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq", "kind"])
+        data = _ordered(rows, ["seq", "kind"], self.last.get()[0] if self.last.exists() else None)
         if data.empty:
             return
+        self.last.update((_last_seq(data),))
         category = key[0]
         rule = self.rule.get() if self.rule.exists() else None
         # One bulk read of the shard's totals instead of a state call per
@@ -159,16 +181,15 @@ class RewardProcessor(StatefulProcessor):
             if oid not in totals:
                 totals[oid] = stored.get(oid, 0.0)
             total = totals[oid] + amount
-            if rule is not None and total >= rule[1]:
-                out.append((seq, category, oid, name, total, rule[1]))
-                total = 0.0
-            totals[oid] = total
+            status = NO_RULE if rule is None else REWARDED if total >= rule[1] else BELOW
+            out.append((seq, category, oid, name, total, rule and rule[1], status))
+            totals[oid] = 0.0 if status == REWARDED else total
         if rule is not None:
             self.rule.update(rule)
         for oid, total in totals.items():
             self.totals.updateValue((oid,), (total,))
         if out:
-            yield pd.DataFrame(out, columns=["seq", "category", "id", "name", "total", "threshold"])
+            yield pd.DataFrame(out, columns=["seq", "category", "id", "name", "total", "threshold", "status"])
 
 
 class SubstringRouteProcessor(StatefulProcessor):
@@ -177,11 +198,13 @@ class SubstringRouteProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.rule = handle.getValueState("rule", "rule_seq long, rule string")
+        self.last = handle.getValueState("last", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq", "kind"])
+        data = _ordered(rows, ["seq", "kind"], self.last.get()[0] if self.last.exists() else None)
         if data.empty:
             return
+        self.last.update((_last_seq(data),))
         rule = self.rule.get()[1] if self.rule.exists() else None
         rule_seq = self.rule.get()[0] if self.rule.exists() else None
         out = []
@@ -204,18 +227,18 @@ class RunningSumProcessor(StatefulProcessor):
     """Emit the key's total so far for every row; state: the total."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "total long")
+        self.total = handle.getValueState("total", "total long, last long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"])
+        total, last = self.total.get() if self.total.exists() else (0, None)
+        data = _ordered(rows, ["seq"], last)
         if data.empty:
             return
-        total = self.total.get()[0] if self.total.exists() else 0
         out = []
         for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
             total += value
             out.append((seq, key[0], value, total))
-        self.total.update((total,))
+        self.total.update((total, _last_seq(data)))
         yield pd.DataFrame(out, columns=["seq", "key", "value", "total"])
 
 

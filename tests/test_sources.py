@@ -48,16 +48,22 @@ def test_replay_offers_chunks_in_order(spark):
     rows = [(s, s % 3, s, None) for s in range(1, 301)] + [(7, 1, 7, None)]  # one copy
     df = spark.createDataFrame(rows, "seq long, key long, value long, clock timestamp")
     folder = tempfile.mkdtemp(prefix="replay-")
-    chunks = replay.stage({"measurements": df}, folder, batches=5)
-    replay.publish(spark, folder, ["measurements"], chunks)
-    seen = []
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so that few rows still make several files
+    try:
+        chunks = replay.stage({"measurements": df.repartition(3)}, folder, batches=5)
+    finally:
+        spark.conf.unset(coalesce)
+    seen, files = [], []
 
     def record(batch, batch_id):
         seen.append((batch_id, [r.seq for r in batch.select("seq").collect()]))
+        files.append(batch.select(F.input_file_name()).distinct().count())
 
-    stream = replay.replay_stream(spark, folder, "measurements", MEASUREMENTS)
-    replay.run_available(stream.writeStream.foreachBatch(record)
-                         .option("checkpointLocation", f"{folder}/ckpt"))
+    replay.replay(spark, folder, ["measurements"], chunks, lambda: (
+        replay.replay_stream(spark, folder, "measurements", MEASUREMENTS).writeStream.foreachBatch(record)
+        .option("checkpointLocation", f"{folder}/ckpt")))
+    assert max(files) > 1
     batches = [sorted(s) for _, s in sorted(seen) if s]
     assert len(batches) >= 5
     flat = [s for b in batches for s in b]

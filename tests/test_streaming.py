@@ -2,6 +2,7 @@
 nulls, copies and repeated keys.  Each job replays the tables as an ordered
 stream of several micro-batches."""
 
+import tempfile
 from collections import Counter
 
 import pandas as pd
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import measures, orders, routes, streams, timed, topic
+from eventide.sources import replay
+from eventide.streaming import operators
 from tests.brute import decode, messages, raw_tokens, lower_tokens
 from tests.compare import assert_same, spark_rows
 
@@ -26,6 +29,7 @@ PAIRS = {
     "stream_word_count_job": topic.word_count_job,
     "event_window_job": timed.event_window_job,
     "raw_word_count_job": topic.raw_word_count_job,
+    "stream_reward_audit": orders.reward_audit,
 }
 
 
@@ -102,3 +106,45 @@ def test_stream_ttl_sum_wall_clock(spark, tables):
             assert r["restarted"]
         if r["restarted"]:
             assert r["total"] == r["value"]
+
+
+COPIES = {
+    "running_sum": ("total", [10, 15, 22]),
+    "pair_average": ("average", [7]),
+    "value_history": ("history", [[10], [10, 5], [10, 5, 7]]),
+    "expiring_sum": ("value", [10, 5, 7]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(COPIES))
+def test_copies_within_and_across_batches_count_once(spark, name):
+    column, want = COPIES[name]
+    folder = tempfile.mkdtemp(prefix="copies-")
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    for rows in ([(1, 7, 10), (2, 7, 5), (2, 7, 5)], [(2, 7, 5), (3, 7, 7)]):
+        spark.createDataFrame(rows, "seq long, key long, value long").write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema("seq long, key long, value long").parquet(f"{folder}/in")
+        replay.run_available(getattr(operators, name)(stream).writeStream.format("parquet").option("path", f"{folder}/out")
+                             .option("checkpointLocation", f"{folder}/checkpoint"))
+    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    got = [r[column] for r in spark.read.parquet(f"{folder}/out").collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_topic_compaction_keeps_newest_values(spark, tables):
+    newest = {}
+    for r in messages(tables).sort_values("offset").itertuples():
+        if r.key is not None:
+            newest[r.topic, r.partition, bytes(r.key)] = (r.value, r.offset)
+    want = {k: (bytes(v), o) for k, (v, o) in newest.items() if v is not None}
+    got = {(r.topic, r.partition, bytes(r.key)): (bytes(r.value), r.offset)
+           for r in streams.topic_compaction_job(spark, tables).collect()}
+    assert want and got == want
+
+
+def test_stream_ingestion_time_never_falls(spark, tables):
+    rows = streams.stream_ingestion_time(spark, tables).orderBy("seq").collect()
+    lines = pd.read_parquet(f"{tables}/timed_lines.parquet").drop_duplicates("seq").sort_values("seq")
+    assert [(r.seq, r.line) for r in rows] == list(zip(lines.seq, lines.line))
+    times = [r.ingest_time for r in rows]
+    assert times == sorted(times) and times[0] < times[-1]
