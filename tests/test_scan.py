@@ -71,3 +71,20 @@ def test_hot_key_is_spread_over_buckets(spark):
     assert hot.count() >= 9
     assert hot.agg(F.max("count")).first()[0] <= 1000
     assert sizes.agg(F.max("count")).first()[0] <= 1000
+
+
+def test_count_windows_of_several_sizes_have_exact_means(spark):
+    from eventide.operators.running import count_window_averages
+    big = (1 << 63) - 1
+    values = {1: [-3, -4, 5, 0, 1, 2, 9], 2: [big, big, big - 1], 3: [4]}
+    rows = [(10 * i + k, k, v) for k, vs in values.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame([*rows, rows[0]], "seq long, key long, value long")  # one copy
+    got = {tuple(r) for r in count_window_averages(df, ["key"], "value", [1, 2, 3], dedup=["seq"]).collect()}
+    want = set()
+    for k, vs in values.items():
+        for n in (1, 2, 3):
+            for w in range(len(vs) // n):
+                total = sum(vs[w * n:w * n + n])
+                mean = abs(total) // n * (1 if total >= 0 else -1)
+                want.add((n, k, w + 1, 10 * w * n + k, 10 * (w * n + n - 1) + k, mean))
+    assert got == want
