@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from eventide.functions.parsing import parse_rules
+from eventide.operators.eventtime import window_report, window_start
 from eventide.operators.words import MESSAGE_ID, tokens
 from eventide.session import new_work_dir
 from eventide.sources import replay
 from eventide.sources.tables import LINE_FEED, MEASUREMENTS, MESSAGE_LOG, PATTERN_FEED, read_table
 from eventide.sources.topic import read_topic
 from eventide.streaming import operators as S
-from eventide.streaming.watermark import WatermarkedWindows, latest_state, open_windows
+from eventide.streaming.watermark import (WatermarkedEvents, WatermarkedSessions, WatermarkedWindows, is_late, latest_state,
+                                          open_windows)
 
 
 def _stage_all(spark: SparkSession, tables_dir: str, work: str, names: list[str]) -> list[int]:
@@ -295,32 +297,93 @@ def kafka_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-#: Stands for the batch id in the folder of windows that the end of input closed.
+#: Stands for the batch id in the folder of what the end of input closed.
 END_OF_INPUT = (1 << 31) - 1
+WINDOW_MS = 5_000
 
 
-def _watermarked(spark: SparkSession, tables_dir: str, job: str, **settings: bool) -> str:
+def _watermarked(spark: SparkSession, tables_dir: str, job: str, handler: type[WatermarkedEvents], **settings) -> str:
     return _replayed(spark, tables_dir, job, ["timed_lines"], lambda work: (
         _stream(spark, work, "timed_lines").writeStream
-        .foreachBatch(WatermarkedWindows(f"{work}/out", f"{work}/state", **settings))
+        .foreachBatch(handler(f"{work}/out", f"{work}/state", **settings))
         .option("checkpointLocation", f"{work}/checkpoint")))
 
 
+def _all_windows(spark: SparkSession, tables_dir: str, job: str, **settings) -> tuple[str, DataFrame]:
+    """The job's work folder and the reports of all its windows.  The end of input
+    closes the windows still open: their reports are appended last."""
+    work = _watermarked(spark, tables_dir, job, WatermarkedWindows, **settings)
+    still_open = open_windows(spark, f"{work}/state")
+    if still_open is not None:
+        still_open.write.mode("overwrite").parquet(f"{work}/out/windows/batch={END_OF_INPUT}")
+    return work, spark.read.parquet(f"{work}/out/windows").drop("batch")
+
+
 def stream_late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass clean events whose window is still open; the watermark is
     carried across micro-batches."""
-    work = _watermarked(spark, tables_dir, "stream_late_event_drop", windows=False)
-    return spark.read.parquet(f"{work}/out/kept").select("seq", "key", "ts_ms")
+    work = _watermarked(spark, tables_dir, "stream_late_event_drop", WatermarkedEvents)
+    return spark.read.parquet(f"{work}/out/events").filter(~is_late()).select("seq", "key", "ts_ms")
 
 
 def stream_event_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second windows per key, each appended once when the watermark
     closes it."""
-    work = _watermarked(spark, tables_dir, "stream_event_windows", windows=True)
+    work = _watermarked(spark, tables_dir, "stream_event_windows", WatermarkedWindows)
     return spark.read.parquet(f"{work}/out/windows").select(
         "key", "window_start", "window_end", "times", "report")
 
 
+def _late_events(spark: SparkSession, work: str) -> DataFrame:
+    """All clean events with their window and whether they were late for it."""
+    return spark.read.parquet(f"{work}/out/events").select(
+        "key", F.timestamp_millis(window_start(F.col("ts_ms"), WINDOW_MS)).alias("window_start"), "seq", "ts_ms",
+        is_late(WINDOW_MS).alias("late"))
+
+
+def stream_tumbling_window_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5-second windows per key, emitted when they close, with the number of
+    rows that came too late for them.  A window with late rows only has no
+    times."""
+    work, windows = _all_windows(spark, tables_dir, "stream_tumbling_window_collect")
+    late = _late_events(spark, work).filter("late").groupBy("key", "window_start").agg(F.count("*").alias("late_rows"))
+    return windows.join(late, ["key", "window_start"], "full").select(
+        "key", "window_start", (F.col("window_start") + F.expr(f"interval {WINDOW_MS // 1000} seconds")).alias("window_end"),
+        F.coalesce("times", F.array().cast("array<bigint>")).alias("times"), F.coalesce("late_rows", F.lit(0)).alias("late_rows"))
+
+
+def late_window_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window reports corrected for readings that came too late.  The stream puts
+    late rows aside; the repair reads the windows they belong to again and
+    writes the table of reports with those replaced or added.  Returns the
+    repaired windows, with the times reported before and those now."""
+    work, windows = _all_windows(spark, tables_dir, "late_window_repair_job")
+    events, place = _late_events(spark, work), ["key", "window_start"]
+    rows = F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "late")))
+    whole = (events.join(events.filter("late").select(*place).distinct(), place, "left_semi")
+             .groupBy(*place).agg(rows.alias("rows")))
+    repaired = window_report(whole.select(
+        *place, (F.col("window_start") + F.expr(f"interval {WINDOW_MS // 1000} seconds")).alias("window_end"),
+        F.transform(F.filter("rows", lambda r: ~r["late"]), lambda r: r["ts_ms"]).alias("reported"),
+        F.transform("rows", lambda r: r["ts_ms"]).alias("times")))
+    repaired.write.parquet(f"{work}/repaired")
+    repaired = spark.read.parquet(f"{work}/repaired")
+    (windows.join(repaired, place, "left_anti").unionByName(repaired.drop("reported"))
+     .write.parquet(f"{work}/reports"))
+    return repaired.select(*place, "window_end", "reported", F.col("times").alias("corrected"), "report")
+
+
+def device_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's readings grouped into sessions that a minute of silence ends,
+    from a stream that is out of order by up to 10 seconds.  A session is
+    appended when the watermark closes it, and the end of input closes the rest."""
+    work = _watermarked(spark, tables_dir, "device_session_job", WatermarkedSessions)
+    still_open = latest_state(spark, f"{work}/state/open")
+    if still_open is not None:
+        still_open.write.mode("overwrite").parquet(f"{work}/out/sessions/batch={END_OF_INPUT}")
+    return spark.read.parquet(f"{work}/out/sessions").select("key", "first_ms", "last_ms", "readings")
+
+
 def stream_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every measurement with its key's total so far, as a stream; the total
     is kept as state."""
@@ -384,9 +447,5 @@ def event_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     and append each window's report to the output folder when the watermark
     closes it.  The end of input closes the windows still open: their reports
     are appended last, so the folder holds every window with a kept row."""
-    work = _watermarked(spark, tables_dir, "event_window_job", report_invalid=True)
-    still_open = open_windows(spark, f"{work}/state")
-    if still_open is not None:
-        still_open.write.mode("overwrite").parquet(f"{work}/out/windows/batch={END_OF_INPUT}")
-    return spark.read.parquet(f"{work}/out/windows").select(
-        "key", "window_start", "window_end", "times", "report")
+    _, windows = _all_windows(spark, tables_dir, "event_window_job", report_invalid=True)
+    return windows.select("key", "window_start", "window_end", "times", "report")

@@ -8,15 +8,17 @@ from pyspark.sql import SparkSession
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="eventide-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    builder = (SparkSession.builder.master("local[4]")
                .appName("eventide-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .getOrCreate())
-    # Tests use their own scratch folder only when the session names none.
+               .config("spark.sql.adaptive.enabled", "true"))
+    session = builder.getOrCreate()
+    # Tests use their own scratch folder only when the session names none.  It
+    # can be set only when a session is built.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", scratch).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

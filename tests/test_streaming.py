@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from eventide.plans import measures, orders, routes, streams, timed, topic
 from eventide.sources import replay
 from eventide.streaming import operators
-from tests.brute import decode, messages, raw_tokens, lower_tokens
+from eventide.streaming.watermark import WatermarkedWindows, open_windows
+from tests.brute import INT, decode, messages, raw_tokens, lower_tokens
 from tests.compare import assert_same, spark_rows
 
 PAIRS = {
@@ -148,3 +149,56 @@ def test_stream_ingestion_time_never_falls(spark, tables):
     assert [(r.seq, r.line) for r in rows] == list(zip(lines.seq, lines.line))
     times = [r.ingest_time for r in rows]
     assert times == sorted(times) and times[0] < times[-1]
+
+
+def _judged(tables):
+    """(seq, key, ts, watermark before the row) of every clean event, in order."""
+    lines = pd.read_parquet(f"{tables}/timed_lines.parquet").drop_duplicates("seq").sort_values("seq")
+    newest, out = 0, []
+    for seq, line in zip(lines.seq, lines.line):
+        fields = line.split(":")
+        if len(fields) > 1 and INT.match(fields[1]) and fields[0] != "0" and int(fields[1]):
+            out.append((seq, fields[0], int(fields[1]), newest - 10_000))
+            newest = max(newest, int(fields[1]))
+    return out
+
+
+def test_late_rows_are_counted_and_repaired(spark, tables):
+    kept, late, whole = {}, Counter(), {}
+    for _, key, ts, w in _judged(tables):
+        window = key, ts - ts % 5000
+        whole.setdefault(window, []).append(ts)
+        if window[1] + 4999 <= w:
+            late[window] += 1
+        else:
+            kept.setdefault(window, []).append(ts)
+    start = F.unix_millis("window_start").alias("start")
+    got = streams.stream_tumbling_window_collect(spark, tables).select("*", start).collect()
+    assert late and len(got) == len(whole)
+    assert {(r.key, r.start): (r.times, r.late_rows) for r in got} == {w: (kept.get(w, []), late[w]) for w in whole}
+    got = streams.late_window_repair_job(spark, tables).select("*", start).collect()
+    assert len(got) == len(late)
+    assert {(r.key, r.start): (r.reported, r.corrected) for r in got} == {w: (kept.get(w, []), whole[w]) for w in late}
+    assert all(r.report.startswith(f"key:({r.key})  data:") for r in got)
+
+
+def test_sessions_do_not_depend_on_batches(spark, tables):
+    sessions, closed = {}, []
+    for _, key, ts, w in _judged(tables):
+        own = sessions.setdefault(key, [])
+        closed += [(key, *s) for s in own if s[1] + 59_999 <= w]
+        own[:] = [s for s in own if s[1] + 59_999 > w]
+        near = [s for s in own if s[0] - 60_000 <= ts <= s[1] + 60_000]
+        if near or ts + 59_999 > w:
+            own[:] = [s for s in own if s not in near] + [
+                (min([ts, *(s[0] for s in near)]), max([ts, *(s[1] for s in near)]), 1 + sum(s[2] for s in near))]
+    closed += [(key, *s) for key, own in sessions.items() for s in own]
+    assert sorted(map(tuple, streams.device_session_job(spark, tables).collect())) == sorted(closed)
+
+
+def test_watermark_skips_copies_from_earlier_batches(spark):
+    folder = tempfile.mkdtemp(prefix="copies-")
+    handler = WatermarkedWindows(f"{folder}/out", f"{folder}/state")
+    for n, rows in enumerate(([(1, "a:1000"), (2, "a:2000"), (2, "a:2000")], [(2, "a:2000"), (3, "a:3000")])):
+        handler(spark.createDataFrame(rows, "seq long, line string"), n)
+    assert [r["times"] for r in open_windows(spark, f"{folder}/state").collect()] == [[1000, 2000, 3000]]
