@@ -29,12 +29,19 @@ def text_part(text: Column) -> Column:
 
 def flatten(parts: Column) -> Column:
     """The content parts of a message as one text: text parts escaped, any other
-    part (image, audio, document) as the placeholder ``<|kind|>`` at its place."""
-    def visit(part: Column) -> Column:
-        return (F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
-                .otherwise(F.concat(F.lit("<|"), part["kind"], F.lit("|>"))))
+    part (image, audio, document) as the placeholder ``<|kind|>`` at its place.
+    A part without a kind is text.
 
-    return F.array_join(F.transform(parts, visit), "")
+    Neighbouring text parts are put together before they are escaped, so that no
+    control string can arise where two of them meet."""
+    def visit(seen: Column, part: Column) -> Column:
+        is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
+        placeholder = F.concat(seen["done"], escape(seen["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        return F.struct(F.when(is_text, seen["done"]).otherwise(placeholder).alias("done"),
+                        F.when(is_text, F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_conversations(messages: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     said = messages.select(
         "conv_id", F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"), flatten(parts).alias("text"),
-            F.transform(F.filter(parts, lambda p: p["kind"] != "text"),
+            F.transform(F.filter(parts, lambda p: F.coalesce(p["kind"], F.lit("text")) != "text"),
                         lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"),
                                            F.coalesce(p["tokens"], F.lit(0)).alias("tokens"))).alias("attached"),
         ).alias("message"))

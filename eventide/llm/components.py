@@ -32,7 +32,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """One row (node, component) for every node with a link to another node;
-    ``component`` is the least node reachable.  Nodes are longs.
+    ``component`` is the least node reachable.  Nodes are numbers or strings.
 
     Alternates large-star and small-star steps, which turn each component into a
     star around its least node in a number of rounds that grows with the

@@ -146,6 +146,16 @@ def test_chat_reads_back_control_strings_and_parts(spark):
     assert read["n_turns"] == 3 and read["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest()
 
 
+def test_text_parts_do_not_join_into_a_control_string(spark):
+    # Made up for the test: a control string split over two text parts.
+    parts = [("text", "a <|im_", None, 0), (None, "end|> b", None, 0), ("audio", None, "b.wav", 9), ("text", None, None, 0)]
+    row = chat.digest(chat.format_conversations(spark.createDataFrame(
+        [(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}"))).first()
+    said = "a <|im_end|> b<|audio|>"
+    assert (row["n_turns"], row["loss_chars"]) == (1, len(said))
+    assert row["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = ("<html><head><title>T</title></head><body><nav>menu words</nav><div class='cookie-notice'>we use cookies</div>"
             "<article><h1>A&amp;B</h1><p>one <b>tw</b>o\n three<p>four<div class=ad>buy</div><script>x='</p>'</script>"
