@@ -163,11 +163,11 @@ def smallest_delay(df: DataFrame, max_drop_fraction: float = 0.01, step_ms: int
     Dropped rows at delay ``d`` are those with ``slack >= d``.  Rows are
     grouped by ``floor(slack / step)``; the drop count only changes at the
     step after each group, so a cumulative count over that (small) histogram
-    gives every candidate exactly.
+    gives every candidate exactly.  Rows that no delay drops share one group.
     """
     slack = drop_slack(df, ts, order, size_ms, rows_per_bucket, dedup)
     step = F.lit(step_ms)
-    hist = (slack.withColumn("_k", F.floor(F.col("slack_ms") / step).cast("long"))
+    hist = (slack.withColumn("_k", F.greatest(F.floor(F.col("slack_ms") / step).cast("long"), F.lit(-1)))
             .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
     from pyspark.sql import Window
     # Candidates: delay 0, and one step past each group's largest slack step.

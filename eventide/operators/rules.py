@@ -96,28 +96,20 @@ def route_by_substring(lines: DataFrame, patterns: DataFrame, line: str = "line"
                         .otherwise(F.col(line))))
 
 
-def merge_rules(table: DataFrame | None, batch: DataFrame, keys: list[str], value: str,
-                order: str = "seq") -> DataFrame:
-    """Upsert a batch of rule rows into a rules table keyed by ``keys``.
+def merge_rules(table: DataFrame | None, seen: DataFrame | None, batch: DataFrame, keys: list[str], value: str,
+                order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """Upsert a batch of distinct rule rows into a rules table keyed by ``keys``.
+    Returns the new table and the rows of ``batch`` that were new.
 
     The table holds, per key, the rule with the greatest ``order`` and
-    ``versions_seen``, the set of rule orders merged so far.  A row is
-    replaced only by a rule with a greater order, so batches may arrive in
-    any order, and merging a batch twice changes nothing.
+    ``versions``, the number of rules merged so far.  ``seen`` has the ``order`` of
+    rules merged before, at least of those in the batch's range.  A row is
+    replaced only by a rule with a greater order, so batches may arrive in any
+    order, and merging a batch twice changes nothing.
     """
-    incoming = (batch.groupBy(*keys)
-                .agg(F.max_by(F.col(value), F.col(order)).alias("_value"),
-                     F.max(order).alias("_order"),
-                     F.array_sort(F.collect_set(order)).alias("_seen")))
-    if table is None:
-        return incoming.select(*keys, F.col("_value").alias(value), F.col("_order").alias(order),
-                               F.col("_seen").alias("versions_seen"))
-    joined = table.join(incoming, keys, "full_outer")
-    newer = F.col("_order").isNotNull() & (F.col(order).isNull() | (F.col("_order") > F.col(order)))
-    return joined.select(
-        *keys,
-        F.when(newer, F.col("_value")).otherwise(F.col(value)).alias(value),
-        F.when(newer, F.col("_order")).otherwise(F.col(order)).alias(order),
-        F.array_sort(F.array_union(F.coalesce("versions_seen", F.array().cast("array<long>")),
-                                   F.coalesce("_seen", F.array().cast("array<long>"))))
-        .alias("versions_seen"))
+    fresh = batch if seen is None else batch.join(seen.select(order), order, "left_anti")
+    newest = F.max_by(F.col(value), F.col(order)).alias(value), F.max(order).alias(order)
+    merged = fresh.groupBy(*keys).agg(*newest, F.count(F.lit(1)).alias("versions"))
+    if table is not None:
+        merged = merged.unionByName(table).groupBy(*keys).agg(*newest, F.sum("versions").alias("versions"))
+    return merged, fresh

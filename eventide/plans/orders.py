@@ -12,7 +12,7 @@ from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold
 from eventide.operators.rules import asof_rule, latest_rules, merge_rules, rule_versions as versions_of
 from eventide.operators.scan import ScanSpec, bucket_width, prefix_scan
-from eventide.plans.common import write_and_read
+from eventide.plans.common import write_and_read, written_once
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(spark, quarantine(spark, tables_dir), "bad_line_quarantine", "quarantine")
 
 
-def threshold_reward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def threshold_reward_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The reward job: quarantine bad lines, fold valid orders against the
     rules in force, write the rewards table and the audit of unrewarded
     orders next to it, and return the rewards.
@@ -133,12 +133,17 @@ def threshold_reward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reads the order and rule feeds only.  The fold runs once, and its trace is
     written once, in a folder for each status: rewards are one of them, the audit
     of unrewarded orders the others.
+
+    ``work`` is the folder of the job's output, a new one by default.  A run that
+    is given the folder of an interrupted run goes on after the last finished
+    step, and no reward is lost or written twice.
     """
-    work = new_work_dir(spark, "threshold_reward_job")
-    quarantine(spark, tables_dir, ("order_feed", "rule_feed")).write.parquet(f"{work}/quarantine")
+    work = work or new_work_dir(spark, "threshold_reward_job")
+    written_once(spark, work, "quarantine", lambda path: quarantine(
+        spark, tables_dir, ("order_feed", "rule_feed")).write.parquet(path))
     trace = reward_trace_of(spark, tables_dir)
-    trace.write.partitionBy("status").parquet(f"{work}/trace")
-    written = spark.read.schema(trace.schema).parquet(f"{work}/trace")
+    path = written_once(spark, work, "trace", lambda path: trace.write.partitionBy("status").parquet(path))
+    written = spark.read.schema(trace.schema).parquet(path)
     return written.filter(F.col("status") == REWARDED).select(*REWARD_COLUMNS)
 
 
@@ -254,7 +259,6 @@ def approx_distinct_users_per_category(spark: SparkSession, tables_dir: str) ->
 SEARCH_MAX = 1_000_000
 SEARCH_STEP = 500
 SEARCH_SHARE = 0.01
-BROADCAST_ROWS = 100_000
 
 
 def threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,8 +269,9 @@ def threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     A coarse pass folds every order against thresholds 1, 501, 1001, ...
     and 1000000 at once; a fine pass then folds against every integer
     between the largest qualifying coarse threshold and the next coarse one.
-    Both passes are exact folds; the search assumes that once a coarse
-    threshold fails, no larger one qualifies again.
+    Both passes are exact folds.  Between two rewards at a threshold of 1 or
+    more, any lower one earns a reward too, so rewards never rise with the
+    threshold, and once a coarse threshold fails, all larger ones do.
     """
     orders = distinct_deliveries(valid_orders(spark, tables_dir)).select(
         "seq", "category", "id", "amount")
@@ -286,10 +291,7 @@ def threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         "category", (F.col("coarse") + 1).alias("grid_lo"), F.lit(1).alias("grid_step"),
         F.least(F.lit(SEARCH_STEP - 1), F.lit(SEARCH_MAX) - F.col("coarse")).cast("int").alias("grid_size")
     ).filter(F.col("grid_size") > 0)
-    # One row per category: broadcast it when that is proven small, else join.
-    small = fine_grid.count() <= BROADCAST_ROWS
-    grid_side = F.broadcast(fine_grid) if small else fine_grid
-    fine = write_and_read(spark, reward_counts_on_grid(orders.join(grid_side, "category")),
+    fine = write_and_read(spark, reward_counts_on_grid(orders.join(fine_grid, "category")),
                           "threshold_search", "fine_counts")
     fine_pass = (fine.join(sizes, "category")
                  .filter(F.col("rewards") >= F.col("valid_orders") * F.lit(SEARCH_SHARE))
@@ -314,23 +316,28 @@ def rule_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the rules-in-force table by upserting the rule feed in batches.
 
     The feed is cut into seq ranges that are merged out of order, with one
-    range merged twice; each merge writes a new version of the table.  The
-    final table gives per category the newest valid rule and the number of
-    distinct valid rule versions seen.
+    range merged twice; each merge writes a new version of the table.  Rule
+    versions that were merged are kept as rows, and a merge reads back only
+    those of its own range to skip what it has seen.  The final table gives per
+    category the newest valid rule and the number of distinct valid rule versions.
     """
     rules = valid_rules(spark, tables_dir)
     seqs = rules.select("seq")
     n = max(1, -(-seqs.count() // MERGE_BATCHES))
     width = seqs.select(bucket_width(seqs, F.col("seq"), n).alias("w")).first()["w"]
-    batched = rules.withColumn("_batch", F.call_function("div", F.col("seq"), F.lit(width)))
-    ids = sorted(r[0] for r in batched.select("_batch").distinct().collect())
+    batched = write_and_read(spark, distinct_deliveries(rules).withColumn(
+        "part", F.call_function("div", F.col("seq"), F.lit(width))), "rule_table_merge", "batches", ["part"])
+    ids = sorted(r[0] for r in batched.select("part").distinct().collect())
     plan = ids[len(ids) // 2:] + ids[:len(ids) // 2] + ids[:1]
     work = new_work_dir(spark, "rule_table_merge")
-    table = None
-    for version, batch_id in enumerate(plan):
-        batch = batched.filter(F.col("_batch") == F.lit(batch_id)).drop("_batch")
-        merged = merge_rules(table, batch, ["category"], "threshold")
+    table = seen = None
+    for version, part in enumerate(plan):
+        if version:
+            seen = spark.read.schema("seq long, merge int, part int").parquet(f"{work}/merged").filter(
+                (F.col("part") == part) & (F.col("merge") < version))
+        merged, fresh = merge_rules(table, seen, batched.filter(F.col("part") == part), ["category"], "threshold")
         merged.write.parquet(f"{work}/rules/v{version:06d}")
+        fresh.select("seq", F.lit(version).alias("merge"), "part").write.mode("append").partitionBy("part").parquet(
+            f"{work}/merged")
         table = spark.read.parquet(f"{work}/rules/v{version:06d}")
-    return table.select("category", "threshold", "seq",
-                        F.size("versions_seen").cast("long").alias("versions"))
+    return table.select("category", "threshold", "seq", "versions")

@@ -9,6 +9,7 @@ from eventide.operators import words as W
 from eventide.operators.audit import decode_failures, offset_gaps
 from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.scan import add_bucket
+from eventide.plans.common import write_and_read
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 from eventide.sources.topic import merge_word_totals_day
@@ -120,7 +121,8 @@ def word_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     log of applied days makes a repeated merge a no-op.  Each day is merged
     in order and the last day is merged twice to show that."""
     toks = W.with_day(lower_tokens(spark, tables_dir))
-    per_day = W.word_counts(toks, ["day"])
+    # The topic is read once; each merge then reads the counts of its own day.
+    per_day = write_and_read(spark, W.word_counts(toks, ["day"]), "word_totals_upsert", "days", ["day"])
     work = new_work_dir(spark, "word_totals_upsert")
     days = [r["day"] for r in per_day.select("day").distinct().orderBy("day").collect()]
     for day in days + days[-1:]:

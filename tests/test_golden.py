@@ -111,10 +111,16 @@ def test_merge_rules_is_order_free_and_idempotent(spark):
     b = spark.createDataFrame([(3, "book", 20.0), (4, "book", 15.0)], schema)
 
     def final(batches):
-        table = None
+        table, seen = None, a.limit(0)
         for batch in batches:
-            table = merge_rules(table, batch, ["category"], "threshold")
-        return sorted((r.category, r.threshold, r.seq, tuple(r.versions_seen)) for r in table.collect())
+            table, fresh = merge_rules(table, seen, batch, ["category"], "threshold")
+            seen = seen.unionByName(fresh)
+        versions = {}
+        for r in seen.collect():
+            versions.setdefault(r.category, []).append(r.seq)
+        rows = table.collect()
+        assert all(r.versions == len(versions[r.category]) for r in rows)
+        return sorted((r.category, r.threshold, r.seq, tuple(sorted(versions[r.category]))) for r in rows)
 
     want = [("book", 15.0, 4, (1, 3, 4)), ("toys", 3.0, 5, (5,))]
     assert final([a, b]) == want

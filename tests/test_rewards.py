@@ -1,12 +1,14 @@
 """The reward fold and every report built on it, against a plain-Python
 fold over the same feeds."""
 
+import random
+import uuid
 from collections import defaultdict
 
 import pytest
 
 from eventide.plans import orders
-from tests.brute import reward_trace
+from tests.brute import parse_order, reward_trace
 from tests.compare import assert_same, spark_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -125,3 +127,39 @@ def test_reward_threshold_what_if(spark, case):
                  for c, (n, u) in per.items()]
     got = orders.reward_threshold_what_if(spark, tables)
     assert_same(spark_rows(got), want, got.columns)
+
+
+def test_interrupted_reward_job_goes_on(spark, case, monkeypatch, tmp_path):
+    tables, trace = case
+    work = f"{spark.conf.get('spark.checkpoint.dir')}/interrupted-{tmp_path.name}-{uuid.uuid4().hex}"
+    with monkeypatch.context() as broken:
+        broken.setattr(orders, "reward_trace_of", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            orders.threshold_reward_job(spark, tables, work)
+    want = [t for t in trace if t["status"] == "rewarded"]
+    for _ in range(2):  # the second run finds everything done
+        got = orders.threshold_reward_job(spark, tables, work)
+        assert_same(spark_rows(got), want, got.columns)
+    steps = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(work).select("path").collect()
+    assert len({tuple(r["path"].removeprefix("file:").split(tmp_path.name)[1].split("/")[1:3]) for r in steps}) == 2
+
+
+def test_threshold_search_tries_every_threshold(spark):
+    rng = random.Random(4)
+    lines = [(i, f"u{rng.randrange(9)} n c{rng.randrange(3)} {rng.choice([1, 2, 3, -2])} {rng.randrange(40)}.5")
+             for i in range(700)]
+    tables = f"{spark.conf.get('spark.checkpoint.dir')}/search-{uuid.uuid4().hex}"
+    spark.createDataFrame(lines, "seq long, line string").write.parquet(f"{tables}/order_feed.parquet")
+    want = {}
+    for c in ("c0", "c1", "c2"):
+        own = [parse_order(line) for _, line in lines if line.split(" ")[2] == c]
+        for limit in range(1, 3000):
+            totals, rewards = {}, 0
+            for user, _, _, amount in own:
+                totals[user] = totals.get(user, 0.0) + amount
+                if totals[user] >= limit:
+                    totals[user], rewards = 0.0, rewards + 1
+            if rewards * 100 >= len(own):
+                want[c] = limit, rewards, len(own)
+    got = {r["category"]: (r["threshold"], r["rewards"], r["valid_orders"]) for r in orders.threshold_search(spark, tables).collect()}
+    assert got == want
