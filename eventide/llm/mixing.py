@@ -20,7 +20,8 @@ TOKENS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED):
     """(model, domains): a multinomial logistic regression on the words of labelled
-    documents, and the names of its classes.
+    documents, and the names of its classes.  Without labelled documents in ``docs``
+    there are no classes, and the model only finds words.
 
     ``labelled`` has (doc_id, domain).  At most ``max_labelled`` of its documents are
     used, chosen by a hash of the id.  Rows with a null are ignored, and a document
@@ -30,11 +31,11 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LA
     rows = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id"),
                  "labelled-documents")
     domains = [r["domain"] for r in rows.select("domain").distinct().orderBy("domain").collect()]
+    words = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKENS, gaps=False, toLowercase=True)
     if not domains:
-        raise ValueError("no labelled document is in the corpus")
+        return words, domains
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    stages = [RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKENS, gaps=False, toLowercase=True),
-              HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True),
+    stages = [words, HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14, binary=True),
               LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=1.0, maxIter=40)]
     return Pipeline(stages=stages).fit(rows.withColumn("label", number.cast("double"))), domains
 
@@ -43,8 +44,8 @@ def memberships(docs: DataFrame, model, domains: list[str]) -> DataFrame:
     """(doc_id, tokens, posterior): words and signs of the whole text, and the
     probability of each domain."""
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return model.transform(whole).select("doc_id", F.size("tokens").cast("double").alias("tokens"),
-                                         vector_to_array("probability").alias("posterior"))
+    posterior = vector_to_array("probability") if domains else F.array().cast("array<double>")
+    return model.transform(whole).select("doc_id", F.size("tokens").cast("double").alias("tokens"), posterior.alias("posterior"))
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -68,8 +69,10 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     brings a few sums for each pair of domains to the driver.  ``total`` defaults to
     what the scarcest domain allows without repeating documents."""
     k = len(domains)
+    if not k:
+        return []
     share = np.array([weights.get(d, 0.0) for d in domains])
-    share = share / share.sum()
+    share = share / (share.sum() or 1.0)
     p = [F.col("posterior")[i] for i in range(k)]
     steps: list[list[float]] = []
     while len(steps) < max_steps:
@@ -81,7 +84,7 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
         if not have.sum():
             break
         if total is None:  # every rate is 1 before the first step
-            total = min(h / s for h, s in zip(have, share, strict=True) if s)
+            total = min((h / s for h, s in zip(have, share, strict=True) if s), default=0.0)
         miss = have - share * total
         if np.abs(miss).max() <= tolerance * total:
             break
@@ -95,8 +98,9 @@ def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], tot
     ``copies`` is how often the document goes into the mixture: its rate, rounded up
     or down by a hash of its id so that the expected number is the rate.  Null and
     empty texts have no tokens, and a rate like any other.  Repeated rows get equal
-    rates.  An empty table gives an empty result if ``labelled`` has documents in it
-    to learn from; without any, this raises ``ValueError``."""
+    rates.  An empty table gives an empty result.  Without labelled documents nothing
+    tells domains apart, and every document is taken once.  If no domain that is
+    there has a weight, no document is taken."""
     model, domains = fit_domains(docs, labelled)
     members = saved(memberships(docs, model, domains), "memberships")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from eventide.llm import chat, embeddings, html, licences, packing, quality, simhash, substrings, urls
+from eventide.llm import chat, embeddings, html, licences, mixing, packing, quality, simhash, substrings, urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, stats string, component long"
 
@@ -163,3 +163,27 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     weights = html.Weights({"article": 1, "/article": 1, "p": 0.01, "/p": 0.01, "h1": 0.01, "/h1": 0.01, "outside": .1, "b": 0, "/b": 0}, 4)
     assert html.main_text(page, weights) == "A&B one two three four"
     assert html.main_text("", weights) == ""
+
+
+def test_mixture_meets_target_shares(spark):
+    rng = random.Random(2)
+    kinds = {"prose": [f"word{i}" for i in range(50)], "code": [f"call{i}()" for i in range(50)]}
+    rows = [(i, " ".join(rng.choices(kinds["code" if i % 4 else "prose"], k=40))) for i in range(400)]
+    docs = documents(spark, [*rows, rows[1], (900, None), (901, " ")])
+    labelled = spark.createDataFrame([(i, "code" if i % 4 else "prose") for i in range(0, 400, 3)] + [(5, None)],
+                                     "doc_id long, domain string")
+    got = mixing.mixture(docs, labelled, {"prose": 0.5, "code": 0.5}).collect()
+    tokens = {k: sum(r["rate"] * r["tokens"] / (1 if k == "prose" else 3) for r in got if r["doc_id"] < 400 and (r["doc_id"] % 4 > 0) == (k == "code"))
+              for k in kinds}
+    assert len(got) == 403 and all(r["rate"] >= 0 for r in got)
+    assert tokens["prose"] == pytest.approx(tokens["code"], rel=0.05)
+    assert {r["doc_id"]: r["tokens"] for r in got}[900] == 0
+
+
+def test_mixture_without_labels_or_weights(spark, texts):
+    docs, none = documents(spark, texts), spark.createDataFrame([], "doc_id long, domain string")
+    assert mixing.mix(docs, none, {"good": 1.0}).columns == docs.columns
+    assert {r["copies"] for r in mixing.mixture(docs, none, {"good": 1.0}).collect()} == {1}
+    assert mixing.mixture(docs.limit(0), none, {"good": 1.0}).count() == 0
+    one = spark.createDataFrame([(0, "good"), (5, "good")], "doc_id long, domain string")
+    assert {r["copies"] for r in mixing.mixture(docs, one, {"other": 1.0}).collect()} == {0}
