@@ -173,7 +173,7 @@ def test_mixture_meets_target_shares(spark):
     labelled = spark.createDataFrame([(i, "code" if i % 4 else "prose") for i in range(0, 400, 3)] + [(5, None)],
                                      "doc_id long, domain string")
     got = mixing.mixture(docs, labelled, {"prose": 0.5, "code": 0.5}).collect()
-    tokens = {k: sum(r["rate"] * r["tokens"] / (1 if k == "prose" else 3) for r in got if r["doc_id"] < 400 and (r["doc_id"] % 4 > 0) == (k == "code"))
+    tokens = {k: sum(r["rate"] * r["tokens"] for r in got if r["doc_id"] < 400 and (r["doc_id"] % 4 > 0) == (k == "code"))
               for k in kinds}
     assert len(got) == 403 and all(r["rate"] >= 0 for r in got)
     assert tokens["prose"] == pytest.approx(tokens["code"], rel=0.05)
