@@ -69,11 +69,20 @@ def stream_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+#: Spark reads up to 4,096 rows of a row group at once, which for long arrays is more
+#: than memory holds, so a row group gets few rows.  zstd shrinks the beginnings that
+#: histories have in common.
+LONG_ARRAYS = {"parquet.block.row.count.limit": 64, "parquet.enable.dictionary": "false", "compression": "zstd"}
+
+
 def stream_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each measurement with its key's values so far, kept as list state."""
-    work = _replayed(spark, tables_dir, "stream_value_history", ["measurements"],
-                     lambda work: _to_files(S.value_history(_stream(spark, work, "measurements")), work))
-    return spark.read.parquet(f"{work}/out")
+    def query(work: str) -> DataStreamWriter:
+        return (S.value_history(_stream(spark, work, "measurements")).writeStream
+                .foreachBatch(_batch_folders(f"{work}/out", LONG_ARRAYS)).option("checkpointLocation", f"{work}/checkpoint"))
+
+    work = _replayed(spark, tables_dir, "stream_value_history", ["measurements"], query)
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
 
 
 def stream_prior_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,9 +185,9 @@ def stream_substring_router(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{work}/routes").select("seq", "line", "rule", "route", "output")
 
 
-def _batch_folders(out: str):
+def _batch_folders(out: str, options: dict[str, str | int] | None = None):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        df.write.mode("overwrite").options(**(options or {})).parquet(f"{out}/batch_id={batch_id}")
     return write
 
 
