@@ -29,8 +29,9 @@ def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents so often that domains have their target shares."""
-    return mixing.mix(docs, queries.labelled_domains(spark, sf_dir), queries.DOMAIN_WEIGHTS)
+    """Take documents so often that other domains have at most their target shares next
+    to all good text."""
+    return mixing.mix(docs, queries.labelled_domains(spark, sf_dir), queries.DOMAIN_WEIGHTS, whole="good")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def _rate(steps: list[list[float]]) -> Column:
 
 
 def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float], total: float | None = None,
-              tolerance: float = 0.001, max_steps: int = 50) -> list[list[float]]:
+              whole: str | None = None, tolerance: float = 0.001, max_steps: int = 50) -> list[list[float]]:
     """Gradient steps that lead to rates, none below 0, at which the expected tokens
     of each domain meet its share ``weights`` of ``total`` tokens.
 
@@ -67,14 +67,22 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     moments of the posteriors of documents whose rate is above 0, for which a step of
     length 1 is right.  Each step is one combining aggregate over all documents and
     brings a few sums for each pair of domains to the driver.  ``total`` defaults to
-    what the scarcest domain allows without repeating documents."""
+    what the scarcest domain allows without repeating documents.
+
+    With ``whole``, that domain sets the size instead: all its tokens are wanted, and
+    of every other domain as many as its weight asks for next to them, or all it has
+    if that is less.  So a scarce domain falls short and never shrinks the others.
+    If no labelled document is of that domain, every document is taken once."""
     k = len(domains)
-    if not k:
+    if whole is not None and not weights.get(whole):
+        raise ValueError(f"the domain that is taken whole needs a weight: {whole}")
+    if not k or whole is not None and whole not in domains:
         return []
     share = np.array([weights.get(d, 0.0) for d in domains])
     share = share / (share.sum() or 1.0)
     p = [F.col("posterior")[i] for i in range(k)]
     steps: list[list[float]] = []
+    wanted = None
     while len(steps) < max_steps:
         part = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0.0)
         sums = np.array([x or 0.0 for x in members.withColumn("rate", _rate(steps)).agg(
@@ -83,16 +91,23 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
         have, moments = sums[:k], sums[k:].reshape(k, k)
         if not have.sum():
             break
-        if total is None:  # every rate is 1 before the first step
-            total = min((h / s for h, s in zip(have, share, strict=True) if s), default=0.0)
-        miss = have - share * total
-        if np.abs(miss).max() <= tolerance * total:
+        if wanted is None:  # every rate is 1 before the first step
+            if whole is not None:
+                at = domains.index(whole)
+                wanted = np.minimum(have, share * (have[at] / share[at]))
+            else:
+                if total is None:
+                    total = min((h / s for h, s in zip(have, share, strict=True) if s), default=0.0)
+                wanted = share * total
+        miss = have - wanted
+        if np.abs(miss).max() <= tolerance * wanted.sum():
             break
         steps.append((np.linalg.pinv(moments + np.eye(k) * 1e-9 * moments.sum()) @ miss).tolist())
     return steps
 
 
-def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None) -> DataFrame:
+def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None,
+            whole: str | None = None) -> DataFrame:
     """(doc_id, tokens, posterior, rate, copies) per row of ``docs``.
 
     ``copies`` is how often the document goes into the mixture: its rate, rounded up
@@ -100,18 +115,20 @@ def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], tot
     empty texts have no tokens, and a rate like any other.  Repeated rows get equal
     rates.  An empty table gives an empty result.  Without labelled documents nothing
     tells domains apart, and every document is taken once.  If no domain that is
-    there has a weight, no document is taken."""
+    there has a weight, no document is taken.  ``total`` and ``whole`` set the size of
+    the mixture, as in ``fit_rates``."""
     model, domains = fit_domains(docs, labelled)
     members = saved(memberships(docs, model, domains), "memberships")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
-    return (members.withColumn("rate", _rate(fit_rates(members, domains, weights, total)))
+    return (members.withColumn("rate", _rate(fit_rates(members, domains, weights, total, whole)))
             .withColumn("copies", F.floor(F.col("rate") + chance).cast("long")))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None,
+        whole: str | None = None) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it, columns unchanged."""
-    taken = (mixture(docs, labelled, weights, total).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-             .where("copies > 0"))
+    taken = (mixture(docs, labelled, weights, total, whole).groupBy("doc_id")
+             .agg(F.max("copies").alias("copies")).where("copies > 0"))
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
     return (whole.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("doc.*"))

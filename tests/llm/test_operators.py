@@ -187,3 +187,15 @@ def test_mixture_without_labels_or_weights(spark, texts):
     assert mixing.mixture(docs.limit(0), none, {"good": 1.0}).count() == 0
     one = spark.createDataFrame([(0, "good"), (5, "good")], "doc_id long, domain string")
     assert {r["copies"] for r in mixing.mixture(docs, one, {"other": 1.0}).collect()} == {0}
+
+
+def test_scarce_noise_does_not_shrink_good_text(spark, tmp_path):
+    import corpus_pipeline
+    rng = random.Random(4)
+    # Made up for the test: rows of signs stand for noisy text.
+    text = lambda i: " ".join(rng.choices([f"word{k}" for k in range(50)] if i >= 6 else list("#*$%&|<>"), k=40))
+    docs = documents(spark, [(i, text(i)) for i in range(1200)])
+    spark.createDataFrame([(i, int(i >= 6), 0) for i in range(1200)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.target_mixture(spark, docs, str(tmp_path)).collect()}
+    assert len(kept & set(range(6, 1200))) > 1180
