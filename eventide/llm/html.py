@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,7 +20,8 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(?:script|style|noscript|template|text
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that never hold article text.
 OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "object"}
-#: Words in class, id or role that name such elements.
+#: Words in class, id or role that often name such elements, but also wrappers around
+#: an article ("has-sidebar").
 OUTSIDE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies",
     "consent", "gdpr", "notice", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "login",
@@ -29,6 +31,22 @@ OUTSIDE_NAMES = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: A region inside an element with such a name counts for this share of its score.
+DOUBT = 1 / 8
+#: Start tags that end an open paragraph.
+ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+          "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+#: Start tags that end an open element before them, and the elements they don't look beyond.
+ENDS_BEFORE = {
+    **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"})), **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"tr", "table"})), "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(["tbody", "thead", "tfoot"], ({"tbody", "thead", "tfoot", "caption"}, {"table"}))}
+#: Elements of tables; an end tag inside a cell ends nothing outside it, unless it is one of these.
+CELLS = {"table", "td", "th", "caption"}
+TABLE = {"table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"}
+#: What a head holds; any other start tag ends it.
+IN_HEAD = {"title", "meta", "link", "base", "basefont", "bgsound"}
 #: Elements by which a page marks its own article: what makes it a labelled page.
 MARKS = {"article", "main"}
 
@@ -44,35 +62,84 @@ class Weights:
         return -self.scale * self.outside.get(name, 0.2)
 
 
-def tokens(page: str) -> Iterator[tuple[str, str]]:
-    """(tag, text) in page order: a tag such as ``p`` or ``/p`` with empty text, or
-    an empty tag with the text between tags.  Elements that never hold article
-    text come as the single tag ``outside``."""
-    at, skipping, depth, marked = 0, "", 0, 0
+class _Open:
+    """The open elements of a page: (name, whether it is set apart from what is around
+    it, the tokens that its text goes to, or None for text that is left out)."""
+
+    def __init__(self, top: list):
+        self.stack: list[tuple[str, bool, list | None]] = [("", False, top)]
+        self.count: Counter[str] = Counter()
+
+    def push(self, name: str, apart: bool, into: list | None) -> None:
+        self.stack.append((name, apart, into))
+        self.count[name] += 1
+
+    def close(self, names: set[str], beyond: set[str], inline: bool = False) -> bool:
+        """End the innermost open element of ``names`` with all that is inside it, and
+        say whether it was set apart.  Elements of ``beyond`` (for inline elements, all
+        blocks) hide what is around them."""
+        if any(self.count[n] for n in names):
+            for at in range(len(self.stack) - 1, 0, -1):
+                name, apart, _ = self.stack[at]
+                if name in names:
+                    self.count.subtract(x[0] for x in self.stack[at:])
+                    del self.stack[at:]
+                    return apart
+                if name in beyond or inline and name not in INLINE:
+                    break
+        return False
+
+
+def regions(page: str) -> list[tuple[int, list[tuple[str, str]]]]:
+    """(depth, tokens) of the page, and of each element whose name casts doubt on it;
+    ``depth`` counts such elements around the tokens.
+
+    Tokens are (tag, text) in page order: a tag such as ``p`` or ``/p`` with empty text,
+    or an empty tag with the text between tags.  Elements that never hold article text,
+    and those with tokens of their own, are the single tag ``outside``.  An element ends
+    where HTML ends it: at its end tag, at a start tag that implies it, or with the
+    element around it."""
+    found: list[tuple[int, list[tuple[str, str]]]] = [(0, [])]
+    depth_of = {id(found[0][1]): 0}
+    opened, at = _Open(found[0][1]), 0
     for m in TOKEN.finditer(page):
-        if not skipping and m.start() > at:
-            yield "", page[at:m.start()]
+        into = opened.stack[-1][2]
+        if into is not None and m.start() > at:
+            into.append(("", page[at:m.start()]))
         at = m.end()
         if m[2] is None:
             continue
-        name = m[2].lower()
-        if skipping:
-            if name == skipping:
-                depth += -1 if m[1] else 1
-                skipping = skipping if depth else ""
-            continue
-        if name in MARKS:
-            marked += -1 if m[1] else 1
-        if not m[1] and name not in VOID and name not in MARKS and name not in ("html", "body"):
-            words = {w for x in NAMED.findall(m[3]) for w in re.split(r"[^a-z]+", x.lower())} if "=" in m[3] else ()
-            if name in OUTSIDE or not OUTSIDE_NAMES.isdisjoint(words) or marked < 1 and (
-                    name == "header" or "header" in words):
-                skipping, depth = name, 1
-                yield "outside", ""
-                continue
-        yield m[1] + name, ""
-    if not skipping and at < len(page):
-        yield "", page[at:]
+        name, apart = m[2].lower(), False
+        if m[1]:
+            apart = opened.close({name}, {"table"} if name in TABLE else CELLS, name in INLINE)
+        else:
+            if name not in IN_HEAD:
+                opened.close({"head"}, set())
+            if name in ENDS_P:
+                opened.close({"p"}, CELLS)
+            if name in ENDS_BEFORE:
+                opened.close(*ENDS_BEFORE[name])
+        into = opened.stack[-1][2]
+        if not m[1] and name not in VOID and name not in ("html", "body"):
+            own = into
+            if name not in MARKS and into is not None:
+                words = {w for x in NAMED.findall(m[3]) for w in re.split(r"[^a-z]+", x.lower())} if "=" in m[3] else set()
+                before = not any(opened.count[x] for x in MARKS)
+                if name in OUTSIDE or before and name == "header":
+                    apart, own = True, None
+                elif not OUTSIDE_NAMES.isdisjoint(words) or before and "header" in words:
+                    apart, own = True, []
+                    depth_of[id(own)] = depth_of[id(into)] + 1
+                    found.append((depth_of[id(own)], own))
+            opened.push(name, apart, own)
+            if apart:
+                into.append(("outside", ""))
+        if into is not None and not apart:
+            into.append((m[1] + name, ""))
+    into = opened.stack[-1][2]
+    if into is not None and at < len(page):
+        into.append(("", page[at:]))
+    return found
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -91,16 +158,22 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str, weights: Weights) -> str:
     """The text of the best region: inline tags vanish, other tags part blocks,
     character references are decoded, and white space becomes one space."""
-    parts = list(tokens(page))
-    start, end = best_region([weights.tag(tag) if tag else float(len(text.split())) for tag, text in parts])
-    out = [("" if tag.lstrip("/") in INLINE else " ") if tag else html.unescape(text) for tag, text in parts[start:end]]
+    best, region = 0.0, []
+    for depth, parts in regions(page):
+        scores = [weights.tag(tag) if tag else float(len(text.split())) for tag, text in parts]
+        start, end = best_region(scores)
+        score = sum(scores[start:end]) * DOUBT ** depth
+        if score > best:
+            best, region = score, parts[start:end]
+    out = [("" if tag.lstrip("/") in INLINE else " ") if tag else html.unescape(text) for tag, text in region]
     return " ".join("".join(out).split())
 
 
 def _labelled(page: str) -> list[tuple[str, str, bool]]:
-    """Tokens with whether they are inside the page's marked article."""
-    depth, out = 0, []
-    for tag, text in tokens(page):
+    """Tokens with whether they are inside the page's marked article, from the first
+    region that has a mark."""
+    depth, out, found = 0, [], regions(page)
+    for tag, text in next((parts for _, parts in found if any(tag in MARKS for tag, _ in parts)), found[0][1]):
         if tag.lstrip("/") in MARKS:
             depth += -1 if tag[0] == "/" else 1
             out.append((tag, text, False))

@@ -199,3 +199,15 @@ def test_scarce_noise_does_not_shrink_good_text(spark, tmp_path):
         f"{tmp_path}/labels.parquet")
     kept = {r["doc_id"] for r in corpus_pipeline.target_mixture(spark, docs, str(tmp_path)).collect()}
     assert len(kept & set(range(6, 1200))) > 1180
+
+
+def test_main_text_inside_wrappers_and_after_open_paragraphs():
+    story = "<h1>Title</h1><p>" + "some words of the story " * 20
+    want = " ".join(("Title " + "some words of the story " * 20).split())
+    weights = html.Weights({"p": 0.01, "/p": 0.01, "h1": 0.01, "/h1": 0.01, "div": .1, "/div": .1, "outside": .5}, 4)
+    for page in (f"<body><div class='page has-sidebar'>{story}</div><div id=sidebar>buy now</div>",
+                 f"<body><div id='main-search-results'>{story}</div></body>",
+                 f"<body><p class=notice>We moved.{story}</body>",
+                 f"<body><div><span class=ad>buy now</div>{story}</body>",
+                 f"<body><ul><li class=share>send<li>x</ul>{story}</body>"):
+        assert html.main_text(page, weights).endswith(want), page
