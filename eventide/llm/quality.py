@@ -97,12 +97,17 @@ def fit_cutoffs(stats: DataFrame, labels: DataFrame, stratum_col: str = "lang",
 
     A cutoff rejects scores above it.  It may be used if an exact binomial test
     on the labelled good documents shows that it rejects at most
-    ``max_false_rejection`` of them; the tests of all strata, scores and steps
-    share ``risk`` (Bonferroni).  So with probability 1 - ``risk`` every cutoff
-    keeps its promise.  Of the usable ones, the cutoff that best parts bad from
-    good is taken, the loosest among equals.  A stratum with too few labels to
-    prove anything, or a score that catches nothing, gets none.  Labels that are
-    null, or repeated for a document, count once or not at all."""
+    ``max_false_rejection`` of them.  The steps of a score are tested from the
+    loosest on, up to the first that fails, so they need no correction among
+    themselves; the tests of all strata and scores share ``risk`` (Bonferroni).  So
+    with probability 1 - ``risk`` every cutoff keeps its promise.  Of the usable
+    ones, the cutoff that best parts bad from good is taken, the loosest among equals.
+
+    Strata with too few good labels to prove anything alone are pooled: they share
+    cutoffs, whose promise holds for the pool as a whole.  If the pool has too few as
+    well, or a score catches nothing, there is no cutoff; nor is there one for a
+    stratum without labels.  Labels that are null, or repeated for a document, count
+    once or not at all."""
     marks = labels.where("quality in (0, 1)").groupBy(F.col(id_col).alias("_id")).agg(
         F.min("quality").alias("good"))
     rows = (stats.select(F.col(f"doc.{id_col}").alias("_id"), F.coalesce(f"doc.{stratum_col}", F.lit("")).alias("stratum"),
@@ -111,11 +116,17 @@ def fit_cutoffs(stats: DataFrame, labels: DataFrame, stratum_col: str = "lang",
             .join(marks, "_id").groupBy("stratum", "x.score", "x.step")
             .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
     rows = saved(rows, "labelled-scores")
-    strata = rows.select("stratum").distinct().count()
-    tests = max(1, strata * len(SCORES) * STEPS)
+    sizes = (rows.where(F.col("score") == SCORES[0]).groupBy("stratum").agg(F.sum("good").alias("good"))
+             .orderBy(F.desc("good"), "stratum").collect())
+    alone: list[str] = []
+    for r in sizes:  # with the pool, and this one, there are two more groups than before
+        if (1 - max_false_rejection) ** r["good"] > risk / ((len(alone) + 2) * len(SCORES)):
+            break
+        alone.append(r["stratum"])
+    tests = (len(alone) + (len(alone) < len(sizes))) * len(SCORES)
 
     def choose(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        row: dict = {"stratum": key[0]}
+        row: dict = {}
         for score in SCORES:
             own = part[part["score"] == score]
             good, bad = (np.bincount(own["step"], own[c], STEPS + 1) for c in ("good", "bad"))
@@ -124,9 +135,10 @@ def fit_cutoffs(stats: DataFrame, labels: DataFrame, stratum_col: str = "lang",
             gain = np.where(ok, caught / max(bad.sum(), 1) - lost / max(good.sum(), 1), 0)[:STEPS]
             best = STEPS - 1 - int(np.argmax(gain[::-1]))
             row[score] = best if gain[best] > 0 else None
-        return pd.DataFrame([row])
+        return pd.DataFrame([{"stratum": s} | row for s in part["stratum"].unique()])
 
-    return rows.groupBy("stratum").applyInPandas(
+    pool = F.when(F.col("stratum").isin(alone), F.col("stratum"))  # null: the pool
+    return rows.groupBy(pool.alias("pool")).applyInPandas(
         choose, "stratum string, " + ", ".join(f"{s} int" for s in SCORES))
 
 

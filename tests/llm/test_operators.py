@@ -211,3 +211,12 @@ def test_main_text_inside_wrappers_and_after_open_paragraphs():
                  f"<body><div><span class=ad>buy now</div>{story}</body>",
                  f"<body><ul><li class=share>send<li>x</ul>{story}</body>"):
         assert html.main_text(page, weights).endswith(want), page
+
+
+def test_languages_with_few_labels_share_cutoffs(spark):
+    # Made up for the test: words with stars stand for bad text.
+    rows = [(i, " ".join(f"v{i}x{k}" + ("***" if i % 5 == 0 else "") for k in range(60)), "de" if i % 2 else "fr", None, None, "x", 7)
+            for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1000)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert kept == {i for i in range(1000) if i % 5}
