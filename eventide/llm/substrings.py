@@ -67,8 +67,11 @@ class Suffixes:
         return out
 
     def whole_runs(self) -> np.ndarray:
-        """Hashes of all bytes of each run: its first and last window cover them."""
-        return _mix(self.windows(self.start) * np.uint64(3) + self.windows(self.start + self.count - 1))
+        """Hashes of all bytes of each run: its length, and its first and last window, which
+        cover it.  They don't cover a run of more than ``DEPTH + 1`` windows, which periodic
+        text has; its hash is 0."""
+        ends = _mix(self.windows(self.start) * np.uint64(3) + self.windows(self.start + self.count - 1))
+        return np.where(self.count > DEPTH + 1, np.uint64(0), _mix(ends * np.uint64(5) + self.count.astype(np.uint64)))
 
 
 def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +84,8 @@ def _groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run: np.ndarray | None) -> list[tuple]:
     """Rows of ``ASK`` for the suffixes of one block: for each ``key``, the least
     document that has it, its least run (if runs matter), and two marks: that several
-    documents have it, and that several runs do.  However often a block has a key, it
+    documents have it, and that several runs do.  Runs that no hash covers (0) count as
+    several, so that their windows are compared.  However often a block has a key, it
     asks once."""
     if not len(key):
         return []
@@ -92,7 +96,7 @@ def _questions(block: int, buckets: int, docs: np.ndarray, key: np.ndarray, run:
     if run is not None:
         run = run[order]
         least = np.minimum.reduceat(run, at)
-        marks |= (np.maximum.reduceat(run, at) > least).astype(np.uint8) << 1
+        marks |= ((np.maximum.reduceat(run, at) > least) | (least == 0)).astype(np.uint8) << 1
     bucket = (key >> np.uint64(20)) % np.uint64(buckets)
     order = np.lexsort((first, bucket))  # equal ids in a row compress to almost nothing
     at = np.flatnonzero(np.diff(bucket[order])) + 1
@@ -221,7 +225,8 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[list[
     1. The first digit is a window's least-hashed piece; most text ends here.  Inside a
        repeated passage, all documents that have the piece have the same run of windows
        around it, which settles the run.
-    2. Elsewhere, which is at the ends of passages, the second digit is all of the window.
+    2. Elsewhere, which is at the ends of passages and in long periodic text, the second
+       digit is all of the window.
 
     Blocks of documents send each key once, packed, to the group that sorts it, and get
     back the least document that has it.  So a passage that a third of all documents

@@ -220,3 +220,15 @@ def test_languages_with_few_labels_share_cutoffs(spark):
     labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1000)], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, DOCS), labels).collect()}
     assert kept == {i for i in range(1000) if i % 5}
+
+
+def test_long_periodic_repeats_lose_only_shared_bytes(spark):
+    rng = random.Random(8)
+    rows = []
+    for i, sign in enumerate("-=*_.~+#:;|/<>^%&$@!?0123456789abcdefghijklmnopqrstuvwxyz"):
+        left, right = ("".join(rng.choices("abcdefgh ijklmnop", k=60)) for _ in range(2))
+        rows += [(2 * i, left + sign * 45 + right), (2 * i + 1, left + sign * 200 + right)]
+    got = {r["doc_id"]: r["n_removed"] for r in substrings.removal_report(documents(spark, rows)).collect()}
+    for (_, a), (i, b) in zip(rows[::2], rows[1::2], strict=True):
+        known = {a[k:k + 50] for k in range(len(a) - 49)}
+        assert got[i] == len({x for k in range(len(b) - 49) if b[k:k + 50] in known for x in range(k, k + 50)})
