@@ -40,12 +40,16 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LA
     return Pipeline(stages=stages).fit(rows.withColumn("label", number.cast("double"))), domains
 
 
-def memberships(docs: DataFrame, model, domains: list[str]) -> DataFrame:
-    """(doc_id, tokens, posterior): words and signs of the whole text, and the
-    probability of each domain."""
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def memberships(docs: DataFrame, model, domains: list[str], *carried: Column) -> DataFrame:
+    """(doc_id, carried columns, chance, tokens, posterior): a number from 0 to 1 by a
+    hash of the id, or of the text where there is no id; words and signs of the whole
+    text, and the probability of each domain."""
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.lit("mixture"), F.when(F.col("doc_id").isNull(), F.col("text")))
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried,
+                        (F.pmod(key, F.lit(1 << 30)) / float(1 << 30)).alias("chance"), F.coalesce("text", F.lit("")).alias("text"))
     posterior = vector_to_array("probability") if domains else F.array().cast("array<double>")
-    return model.transform(whole).select("doc_id", F.size("tokens").cast("double").alias("tokens"), posterior.alias("posterior"))
+    return model.transform(whole).select(*[c for c in whole.columns if c != "text"],
+                                         F.size("tokens").cast("double").alias("tokens"), posterior.alias("posterior"))
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -106,29 +110,32 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     return steps
 
 
+def _with_copies(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None, whole: str | None,
+                 *carried: Column) -> DataFrame:
+    """The columns of ``memberships``, and ``rate`` and ``copies`` as in ``mixture``."""
+    model, domains = fit_domains(docs, labelled)
+    members = saved(memberships(docs, model, domains, *carried), "memberships")
+    return (members.withColumn("rate", _rate(fit_rates(members, domains, weights, total, whole)))
+            .withColumn("copies", F.floor(F.col("rate") + F.col("chance")).cast("long")))
+
+
 def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None,
             whole: str | None = None) -> DataFrame:
     """(doc_id, tokens, posterior, rate, copies) per row of ``docs``.
 
     ``copies`` is how often the document goes into the mixture: its rate, rounded up
-    or down by a hash of its id so that the expected number is the rate.  Null and
+    or down by a hash of its id (without one, of its text) so that the expected number
+    is the rate.  Null and
     empty texts have no tokens, and a rate like any other.  Repeated rows get equal
     rates.  An empty table gives an empty result.  Without labelled documents nothing
     tells domains apart, and every document is taken once.  If no domain that is
     there has a weight, no document is taken.  ``total`` and ``whole`` set the size of
     the mixture, as in ``fit_rates``."""
-    model, domains = fit_domains(docs, labelled)
-    members = saved(memberships(docs, model, domains), "memberships")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(1 << 30)) / float(1 << 30)
-    return (members.withColumn("rate", _rate(fit_rates(members, domains, weights, total, whole)))
-            .withColumn("copies", F.floor(F.col("rate") + chance).cast("long")))
+    return _with_copies(docs, labelled, weights, total, whole).select("doc_id", "tokens", "posterior", "rate", "copies")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total: float | None = None,
         whole: str | None = None) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it, columns unchanged."""
-    taken = (mixture(docs, labelled, weights, total, whole).groupBy("doc_id")
-             .agg(F.max("copies").alias("copies")).where("copies > 0"))
-    whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    return (whole.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc.*"))
+    taken = _with_copies(docs, labelled, weights, total, whole, F.struct("*").alias("doc")).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

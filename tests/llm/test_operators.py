@@ -232,3 +232,9 @@ def test_long_periodic_repeats_lose_only_shared_bytes(spark):
     for (_, a), (i, b) in zip(rows[::2], rows[1::2], strict=True):
         known = {a[k:k + 50] for k in range(len(a) - 49)}
         assert got[i] == len({x for k in range(len(b) - 49) if b[k:k + 50] in known for x in range(k, k + 50)})
+
+
+def test_mix_keeps_rows_without_an_id(spark, texts):
+    docs = documents(spark, [(None, t) for _, t in texts] + [(1, "one")])
+    none = spark.createDataFrame([], "doc_id long, domain string")
+    assert sorted(map(str, mixing.mix(docs, none, {"good": 1.0}).collect())) == sorted(map(str, docs.collect()))
