@@ -13,38 +13,63 @@ from eventide.operators.running import (count_window_average, prior_count, runni
                                         running_sum, ttl_running_sum)
 
 
-def test_count_window_average_truncates_and_skips_odd_row(spark):
-    rows = [(1, 1, 9), (2, 1, 4), (3, 1, 8), (4, 1, 1), (5, 1, 6), (6, 2, -3), (7, 2, -4)]
-    df = spark.createDataFrame(rows, "seq long, key long, value long")
-    got = {(r.key, r.window_no): r.average for r in count_window_average(df, ["key"], "value").collect()}
-    assert got == {(1, 1): 6, (1, 2): 4, (2, 1): -3}
-
-
-def test_running_history_keeps_duplicates(spark):
-    rows = [(1, 1, 8), (2, 1, 8), (3, 1, 6), (4, 1, 1), (5, 1, 9), (6, 1, 5), (7, 2, 30), (8, 2, 40), (9, 2, 30)]
-    df = spark.createDataFrame(rows, "seq long, key long, value long")
-    got = {r.seq: r.history for r in running_history(df, ["key"], "value", rows_per_bucket=2).collect()}
-    assert got[6] == [8, 8, 6, 1, 9, 5] and got[9] == [30, 40, 30] and got[2] == [8, 8]
-    tail = {r.seq: r.history for r in running_history(df, ["key"], "value", max_items=2).collect()}
-    assert tail[6] == [9, 5] and tail[7] == [30]
-
-
-def test_reward_fold_cases(spark):
-    # (seq, kind, line); the names are invented for the test.
-    feed = [(1, "o", "1 mira 果汁 2 4.5"), (2, "r", "果汁 8.0"), (3, "o", "1 mira 果汁 1 0.5"),
-            (4, "o", "1 mira 果汁 1 7.0"), (5, "o", "2 otto 果汁 2 4.0"), (6, "r", "果汁 20.0"),
-            (7, "o", "1 mira 果汁 2 4.5"), (8, "o", "1 mira book 1 99.0"), (9, "o", "1 mi 果汁 1 4.0"),
-            (10, "o", "1 a book"), (11, "o", "1 a book 1.5 2.0"), (12, "r", "book high")]
-    orders = spark.createDataFrame([(s, l) for s, k, l in feed if k == "o"], "seq long, line string")
-    rules = spark.createDataFrame([(s, l) for s, k, l in feed if k == "r"], "seq long, line string")
-    valid = order_amounts(parse_orders(orders).filter("valid")).select("seq", "category", "id", "name", "amount")
+def averages(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, value long").withColumn("key", F.lit(3))
+    return [r.average for r in count_window_average(df, ["key"], "value", rows_per_bucket=2).orderBy("window_no").collect()]
+
+
+def test_pair_average_truncates_toward_zero(spark):
+    assert averages(spark, [0, 1, 0, -1, -1000, -1001]) == [0, 0, -1000]
+
+
+def test_pair_average_waits_for_the_second_value(spark):
+    assert averages(spark, [12]) == []
+    assert averages(spark, [100, 200, 300]) == [150]
+
+
+def test_history_repeats_equal_values(spark):
+    df = spark.range(5).select(F.col("id").alias("seq"), F.lit("k").alias("key"), F.lit(-2).alias("value"))
+    got = running_history(df, ["key"], "value", rows_per_bucket=2).orderBy("seq").collect()
+    assert [r.history for r in got] == [[-2] * n for n in range(1, 6)]
+
+
+def test_short_history_forgets_the_oldest_value(spark):
+    df = spark.range(7).select(F.col("id").alias("seq"), (F.col("id") % 2).alias("key"), "id")
+    got = running_history(df, ["key"], "id", max_items=3, rows_per_bucket=2).orderBy("seq").collect()
+    assert [r.history for r in got] == [[0], [1], [0, 2], [1, 3], [0, 2, 4], [1, 3, 5], [2, 4, 6]]
+
+
+def fold(spark, steps):
+    """(total, status) for each (amount, threshold) of one user."""
+    rows = [(i, "garden", "u", float(a), t) for i, (a, t) in enumerate(steps)]
+    df = spark.createDataFrame(rows, "seq long, category string, id string, amount double, threshold double")
+    return [(r.total, r.status) for r in reward_fold(df).orderBy("seq").collect()]
+
+
+def test_reward_at_exactly_the_threshold(spark):
+    assert fold(spark, [(50, 50.0), (49.75, 50.0)]) == [(50.0, "rewarded"), (49.75, "below")]
+
+
+def test_reward_loses_the_surplus(spark):
+    assert fold(spark, [(1000, 10.0), (1, 10.0)]) == [(1000.0, "rewarded"), (1.0, "below")]
+
+
+def test_spend_counts_before_there_is_a_rule(spark):
+    assert fold(spark, [(30, None), (30, None), (0, 60.0)]) == [(30.0, "no_rule"), (60.0, "no_rule"), (60.0, "rewarded")]
+
+
+def test_returns_lower_the_spend(spark):
+    assert fold(spark, [(8, 10.0), (-8, 10.0), (9, 10.0)]) == [(8.0, "below"), (0.0, "below"), (9.0, "below")]
+
+
+def test_rule_governs_later_orders_of_its_category_only(spark):
+    orders = spark.createDataFrame([(s, f"u{s} n {c} 1 1") for s, c in [(10, "tea"), (20, "tea"), (21, "Tea"), (40, "tea")]],
+                                   "seq long, line string")
+    rules = spark.createDataFrame([(20, "tea 7"), (30, "tea many"), (35, "tea 0 extra")], "seq long, line string")
+    valid = order_amounts(parse_orders(orders).filter("valid"))
     rule_rows = parse_rules(rules).filter("valid").select("seq", "category", "threshold")
-    trace = reward_fold(asof_rule(valid, rule_rows, ["category"], ["threshold"], rows_per_bucket=2))
-    got = {r.seq: (r.total, r.status, r.name) for r in trace.collect()}
-    assert got == {1: (9.0, "no_rule", "mira"), 3: (9.5, "rewarded", "mira"),
-                   4: (7.0, "below", "mira"), 5: (8.0, "rewarded", "otto"),
-                   7: (16.0, "below", "mira"), 8: (99.0, "no_rule", "mira"),
-                   9: (20.0, "rewarded", "mi")}
+    got = asof_rule(valid, rule_rows, ["category"], ["threshold"], rows_per_bucket=2)
+    assert {r.seq: r.threshold for r in got.collect()} == {10: None, 20: None, 21: None, 40: 0.0}
 
 
 def test_substring_route_cases(spark):
