@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import chat, embeddings, html, licences, mixing, packing, quality, simhash, substrings, urls
+from eventide.llm import (chat, embeddings, html, infilling, interactions, licences, mixing, packing, quality, simhash,
+                          substrings, urls)
 from eventide.llm.common import table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -75,6 +76,18 @@ def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mixture(table(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), DOMAIN_WEIGHTS)
 
 
+def infilled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the fill-in-the-middle texts of all documents, and of the texts rebuilt from them."""
+    made = infilling.fill_in_middle(table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text filter removes per language, in every order of the filters."""
+    return interactions.interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format ``messages`` (conv_id, turn, role, text) for training and read back
     what each formatted conversation says."""
