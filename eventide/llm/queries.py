@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (chat, embeddings, html, infilling, interactions, licences, mixing, packing, quality, simhash,
-                          substrings, urls)
+from eventide.llm import (chat, embeddings, html, infilling, interactions, licences, mixing, packing, personal, quality,
+                          simhash, substrings, urls)
 from eventide.llm.common import table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -88,6 +88,18 @@ def filter_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interactions.interactions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data.  The counts and the digest are those of
+    strict formats; ``spans`` also has what the trees found."""
+    docs = table(spark, tables_dir, "documents")
+    found = personal.find(docs, personal.fit(docs)).select("doc_id", "personal")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    sure = F.filter("personal", lambda s: s["sure"])
+    return found.select("doc_id", *[F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+                                    for k in personal.KINDS],
+                        F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Format ``messages`` (conv_id, turn, role, text) for training and read back
     what each formatted conversation says."""
