@@ -94,9 +94,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     found = personal.find(docs, personal.fit(docs)).select("doc_id", "personal")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["sure"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
     sure = F.filter("personal", lambda s: s["sure"])
-    return found.select("doc_id", *[F.size(F.filter(sure, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-                                    for k in personal.KINDS],
+    return found.select("doc_id", *map(count, personal.KINDS),
                         F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
 
 
