@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import (order_amounts, order_reject_reason, parse_orders,
                                         parse_rules, rule_reject_reason, timed_reject_reason)
 from eventide.operators.dedup import distinct_deliveries
-from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold
+from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold, split_reward_fold
 from eventide.operators.rules import asof_rule, latest_rules, merge_rules, rule_versions as versions_of
 from eventide.operators.scan import ScanSpec, bucket_width, prefix_scan
 from eventide.plans.common import write_and_read, written_once
@@ -90,8 +90,15 @@ def rule_asof_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seq", "category", "id", "amount", "threshold", "rule_seq")
 
 
-def reward_trace_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reward_fold(orders_with_rule(spark, tables_dir))
+def reward_trace_of(spark: SparkSession, tables_dir: str, rows_per_block: int = 1 << 20) -> DataFrame:
+    """The reward fold over the feeds.  If there are enough orders for a user to have
+    more than ``rows_per_block``, users that do are spread over several tasks."""
+    orders = orders_with_rule(spark, tables_dir)
+    if read_table(spark, tables_dir, "order_feed").count() <= rows_per_block:
+        return reward_fold(orders)
+    work = new_work_dir(spark, "reward_fold")
+    orders.write.parquet(f"{work}/orders")
+    return split_reward_fold(spark.read.parquet(f"{work}/orders"), work, rows_per_block=rows_per_block)
 
 
 def reward_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
