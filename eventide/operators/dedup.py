@@ -2,9 +2,7 @@
 
 A feed may deliver a row twice; the copies are equal in every column.  One
 delivery is identified by ``seq`` (or by topic, partition and offset for a
-message log).  Deduplication is a shuffle on those columns; when a later
-step shuffles on other keys anyway, use :func:`distinct_within` so both
-happen in one exchange.
+message log).  Deduplication is a shuffle on those columns.
 """
 
 from __future__ import annotations
@@ -15,16 +13,3 @@ from pyspark.sql import DataFrame
 def distinct_deliveries(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per delivery."""
     return df.dropDuplicates(id_cols or ["seq"])
-
-
-def distinct_within(df: DataFrame, partition_cols: list[str],
-                    id_cols: list[str] | None = None) -> DataFrame:
-    """One row per delivery, hash-partitioned by ``partition_cols``.
-
-    Copies are equal in every column, so they agree on ``partition_cols`` and
-    land in the same task; the aggregate that removes them then needs no
-    second exchange, and a window or join on ``partition_cols`` that follows
-    reuses this partitioning.
-    """
-    ids = id_cols or ["seq"]
-    return df.repartition(*partition_cols).dropDuplicates(partition_cols + ids)

@@ -1,28 +1,34 @@
 """Streaming jobs.
 
-Each job replays its feeds as ordered streams (see
-:mod:`eventide.sources.replay`) and returns what the sink holds.  The query is
-stopped after every chunk of input and goes on from its checkpoint with the
-next, so each job is also a restart: its result must equal that of a batch job
-over the whole input.
+Each job reads its feeds as an ordered stream and returns what its sink holds, which
+must equal the result of a batch job over the whole input.  Most jobs run batch operators
+on ranges of the feeds and carry small tables of state (:mod:`eventide.sources.ranges`,
+:mod:`eventide.streaming.scans`).  Those that show Spark's own stateful operators replay the
+feeds as files (:mod:`eventide.sources.replay`); their query stops after every chunk and
+goes on from its checkpoint with the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from eventide.functions.parsing import parse_rules
+from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.eventtime import window_report, window_start
-from eventide.operators.words import MESSAGE_ID, tokens
+from eventide.operators.rewards import REWARDED
+from eventide.operators.running import running_history
+from eventide.operators.words import MESSAGE_ID, decode_messages, tokens
 from eventide.session import new_work_dir
-from eventide.sources import replay
-from eventide.sources.tables import LINE_FEED, MEASUREMENTS, MESSAGE_LOG, PATTERN_FEED, read_table
-from eventide.sources.topic import read_topic
+from eventide.sources import ranges, replay
+from eventide.sources.tables import MEASUREMENTS, MESSAGE_LOG, SCHEMAS, read_table
 from eventide.streaming import operators as S
+from eventide.streaming.scans import ExpiringSums, Rewards, Routes, RunningTotals, WordTotals
+from eventide.streaming.state import StateTable
 from eventide.streaming.watermark import (WatermarkedEvents, WatermarkedSessions, WatermarkedWindows, is_late, latest_state,
                                           open_windows)
 
@@ -46,18 +52,26 @@ def _replayed(spark: SparkSession, tables_dir: str, job: str, names: list[str],
     return work
 
 
-SCHEMAS = {"order_feed": LINE_FEED, "rule_feed": LINE_FEED, "text_lines": LINE_FEED,
-           "timed_lines": LINE_FEED, "pattern_feed": PATTERN_FEED, "measurements": MEASUREMENTS}
-
-
 def _stream(spark: SparkSession, work: str, name: str) -> DataFrame:
     return replay.replay_stream(spark, work, name, SCHEMAS[name])
 
 
+def _in_ranges(spark: SparkSession, tables_dir: str, names: list[str], work: str,
+               handle: Callable[[dict[str, DataFrame], int], None], order: str = "seq") -> None:
+    """Run ``handle`` on consecutive ranges of the feeds, with its checkpoint in ``work``."""
+    ranges.run_in_ranges(spark, {n: read_table(spark, tables_dir, n) for n in names}, f"{work}/checkpoint", handle, order)
+
+
+def _batches_to(folder: str, rows: Callable[[dict[str, DataFrame]], DataFrame]) -> Callable[[dict[str, DataFrame], int], None]:
+    """Write ``rows`` of each micro-batch to a folder of its own."""
+    return lambda feeds, batch_id: rows(feeds).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
 def table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements fed as an ordered stream that ends, each delivery once."""
-    work = _replayed(spark, tables_dir, "table_replay", ["measurements"],
-                     lambda work: _to_files(_stream(spark, work, "measurements"), work))
+    work = new_work_dir(spark, "table_replay")
+    _in_ranges(spark, tables_dir, ["measurements"], work,
+               _batches_to(f"{work}/out", lambda feeds: distinct_deliveries(feeds["measurements"])))
     return spark.read.schema(MEASUREMENTS).parquet(f"{work}/out")
 
 
@@ -69,27 +83,31 @@ def stream_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-#: Spark reads up to 4,096 rows of a row group at once, which for long arrays is more
-#: than memory holds, so a row group gets few rows.  zstd shrinks the beginnings that
-#: histories have in common.
-LONG_ARRAYS = {"parquet.block.row.count.limit": 64, "parquet.enable.dictionary": "false", "compression": "zstd"}
+def _with_values(feeds: dict[str, DataFrame]) -> DataFrame:
+    return feeds["measurements"].where("value is not null").select("seq", "key", "value")
 
 
 def stream_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each measurement with its key's values so far, kept as list state."""
-    def query(work: str) -> DataStreamWriter:
-        return (S.value_history(_stream(spark, work, "measurements")).writeStream
-                .foreachBatch(_batch_folders(f"{work}/out", LONG_ARRAYS)).option("checkpointLocation", f"{work}/checkpoint"))
+    """Each measurement with its key's values so far.
 
-    work = _replayed(spark, tables_dir, "stream_value_history", ["measurements"], query)
-    return spark.read.parquet(f"{work}/out").drop("batch_id")
+    The stream stores each value once, with its place among those of its key.  A history is
+    the values up to a place, so what is stored grows with the input, not with its square;
+    the lists are put together when the result is read."""
+    work = new_work_dir(spark, "stream_value_history")
+    places = RunningTotals(spark, work, lambda feeds: _with_values(feeds).withColumn("one", F.lit(1).cast("long")),
+                           ["key"], "one", ["seq"], ["seq"], "place")
+    _in_ranges(spark, tables_dir, ["measurements"], work, places)
+    return running_history(places.result(), ["key"], "value", order="place", rows_per_bucket=PLACES_PER_LIST).select(
+        "seq", "key", "value", "history")
 
 
 def stream_prior_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each exact line was seen before, for every line."""
-    work = _replayed(spark, tables_dir, "stream_prior_count", ["text_lines"],
-                     lambda work: _to_files(S.prior_count(_stream(spark, work, "text_lines")), work))
-    return spark.read.parquet(f"{work}/out")
+    work = new_work_dir(spark, "stream_prior_count")
+    seen = RunningTotals(spark, work, lambda feeds: feeds["text_lines"].withColumn("one", F.lit(1).cast("long")),
+                         ["line"], "one", ["seq"], ["seq"], "seen")
+    _in_ranges(spark, tables_dir, ["text_lines"], work, seen)
+    return seen.result().select("seq", "line", (F.col("seen") - 1).alias("prior"))
 
 
 def stream_ttl_sum_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,28 +124,32 @@ def stream_ttl_sum_wall_clock(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{work}/out")
 
 
-def _rewards_query(spark: SparkSession, work: str, shards: int):
-    stream = S.threshold_rewards(_stream(spark, work, "order_feed"),
-                                 _stream(spark, work, "rule_feed"), shards)
-    return _to_files(stream, work, "rewards")
+def _reward_trace(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    work = new_work_dir(spark, job)
+    rewards = Rewards(spark, work)
+    _in_ranges(spark, tables_dir, ["order_feed", "rule_feed"], work, rewards)
+    return rewards.trace().select("seq", "category", "id", "name", "total", "threshold", "status")
+
+
+def ttl_run_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run of a sum that expires after 5 seconds without a write, written out once,
+    when the arrival clock ends it: no later row of its key is needed."""
+    work = new_work_dir(spark, "ttl_run_close_job")
+    sums = ExpiringSums(spark, work)
+    _in_ranges(spark, tables_dir, ["measurements"], work, sums)
+    return sums.ended()
 
 
-def stream_threshold_rewards(spark: SparkSession, tables_dir: str,
-                             shards: int = S.DEFAULT_SHARDS) -> DataFrame:
+def stream_threshold_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewards appended as they are earned from interleaved order and rule
     streams."""
-    work = _replayed(spark, tables_dir, "stream_threshold_rewards", ["order_feed", "rule_feed"],
-                     lambda work: _rewards_query(spark, work, shards))
-    return spark.read.parquet(f"{work}/rewards")
+    return _reward_trace(spark, tables_dir, "stream_threshold_rewards").where(F.col("status") == REWARDED).drop("status")
 
 
-def stream_reward_audit(spark: SparkSession, tables_dir: str,
-                        shards: int = S.DEFAULT_SHARDS) -> DataFrame:
+def stream_reward_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that earn nothing, reported as they arrive, with the running
     total and the reason."""
-    work = _replayed(spark, tables_dir, "stream_reward_audit", ["order_feed", "rule_feed"], lambda work: _to_files(
-        S.reward_audit(_stream(spark, work, "order_feed"), _stream(spark, work, "rule_feed"), shards), work))
-    return spark.read.parquet(f"{work}/out")
+    return _reward_trace(spark, tables_dir, "stream_reward_audit").where(F.col("status") != REWARDED)
 
 
 def stream_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,57 +159,53 @@ def stream_ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def _merge_current_values(table: str):
-    """Each batch writes the next version of the table: per key the newest of
-    its own messages and of the version before.  Tombstones stay in the table,
-    so that a batch applied late or twice can't bring a deleted key back."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("key").isNotNull()).select("topic", "partition", "key", "offset", "value", "timestamp")
-        before = latest_state(batch.sparkSession, table, batch_id)
-        if before is not None:
-            rows = rows.unionByName(before)
-        newest = rows.groupBy("topic", "partition", "key").agg(
-            F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("m"))
-        newest.select("topic", "partition", "key", "m.*").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-    return merge
-
-
 def topic_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed topic as a table of current values: the newest message of each
     key in a partition wins, and a tombstone deletes the key."""
-    work = _replayed_topic(spark, tables_dir, "topic_compaction_job", lambda work: (
-        _topic(spark, work).writeStream.foreachBatch(_merge_current_values(f"{work}/values"))
-        .option("checkpointLocation", f"{work}/checkpoint")))
-    return (latest_state(spark, f"{work}/values").filter(F.col("value").isNotNull())
-            .select("topic", "partition", "key", "value", "offset", "timestamp"))
+    work, key = new_work_dir(spark, "topic_compaction_job"), ["topic", "partition", "key"]
+    values = StateTable(spark, f"{work}/values", key)
+
+    def merge(feeds: dict[str, DataFrame], batch_id: int) -> None:
+        newest = F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("m")
+        values.write(feeds["message_log"].where("key is not null").groupBy(*key).agg(newest).select(*key, "m.*"), batch_id)
+
+    _in_ranges(spark, tables_dir, ["message_log"], work, merge, "offset")
+    return values.rows().where("value is not null").select(*key, "value", "offset", "timestamp")
 
 
-def reward_job_restart(spark: SparkSession, tables_dir: str,
-                       shards: int = S.DEFAULT_SHARDS) -> DataFrame:
-    """The streaming reward job stopped after each part of the input and resumed
-    from its checkpoint: totals, rules and read positions are restored and
-    the file sink commits each batch once."""
-    work = _replayed(spark, tables_dir, "reward_job_restart", ["order_feed", "rule_feed"],
-                     lambda work: _rewards_query(spark, work, shards))
-    return spark.read.parquet(f"{work}/rewards")
+def reward_job_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming reward job stopped in the middle of the orders and resumed from its
+    checkpoint: the position, the rules and each user's spend are restored, and the
+    batch that was cut off is done again."""
+    work = new_work_dir(spark, "reward_job_restart")
+    rewards = Rewards(spark, work)
 
+    def interrupted(feeds: dict[str, DataFrame], batch_id: int) -> None:
+        rewards(feeds, batch_id)
+        if batch_id == 1:
+            raise InterruptedError("stopped on purpose, before the batch was recorded as done")
 
-def stream_substring_router(spark: SparkSession, tables_dir: str,
-                            shards: int = S.DEFAULT_SHARDS) -> DataFrame:
+    try:
+        _in_ranges(spark, tables_dir, ["order_feed", "rule_feed"], work, interrupted)
+    except StreamingQueryException as stop:
+        if "stopped on purpose" not in str(stop):
+            raise
+    _in_ranges(spark, tables_dir, ["order_feed", "rule_feed"], work, Rewards(spark, work))
+    return rewards.trace().where(F.col("status") == REWARDED).select("seq", "category", "id", "name", "total", "threshold")
+
+
+def stream_substring_router(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line routed as it arrives; both routes are appended to one sink
     under their labels."""
-    def query(work: str) -> DataStreamWriter:
-        stream = S.substring_route(_stream(spark, work, "text_lines"),
-                                   _stream(spark, work, "pattern_feed"), shards)
-        return _to_files(stream, work, "routes").partitionBy("route")
-
-    work = _replayed(spark, tables_dir, "stream_substring_router", ["text_lines", "pattern_feed"], query)
-    return spark.read.parquet(f"{work}/routes").select("seq", "line", "rule", "route", "output")
+    work = new_work_dir(spark, "stream_substring_router")
+    routes = Routes(spark, work)
+    _in_ranges(spark, tables_dir, ["text_lines", "pattern_feed"], work, routes)
+    return routes.result().select("seq", "line", "rule", "route", "output")
 
 
-def _batch_folders(out: str, options: dict[str, str | int] | None = None):
+def _batch_folders(out: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").options(**(options or {})).parquet(f"{out}/batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     return write
 
 
@@ -212,52 +230,23 @@ def stream_rules_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest_per_key(spark, f"{work}/updates", ["category"], ["threshold", "seq"])
 
 
-def _replayed_topic(spark: SparkSession, tables_dir: str, job: str,
-                    query: Callable[[str], DataStreamWriter], by_time: bool = False) -> str:
-    """Replay the message log, copies kept, in order of offset or time through
-    ``query``, a function of the job's new work folder, and return that folder."""
+def _word_totals(spark: SparkSession, tables_dir: str, job: str, lowercase: bool) -> DataFrame:
     work = new_work_dir(spark, job)
-    log = read_table(spark, tables_dir, "message_log").withColumn("_ts_us", F.unix_micros("timestamp"))
-    chunks = replay.stage({"message_log": log}, work, order="_ts_us" if by_time else "offset", dedup=False)
-    replay.replay(spark, work, ["message_log"], chunks, lambda: query(work))
-    return work
-
-
-def _topic(spark: SparkSession, work: str) -> DataFrame:
-    return read_topic(spark, path=f"{work}/message_log/*/*.parquet")
+    totals = WordTotals(spark, work, lambda feeds: tokens(feeds["message_log"].dropDuplicates(MESSAGE_ID), lowercase))
+    _in_ranges(spark, tables_dir, ["message_log"], work, totals, "offset")
+    return totals.totals.rows()
 
 
 def stream_word_totals_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case-sensitive word totals over the topic, updated every micro-batch.
-    Copies of a message are dropped by a streaming deduplication."""
-    def query(work: str) -> DataStreamWriter:
-        msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-        counts = tokens(msgs, lowercase=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        return (counts.writeStream.outputMode("update").foreachBatch(_batch_folders(f"{work}/updates"))
-                .option("checkpointLocation", f"{work}/checkpoint"))
-
-    work = _replayed_topic(spark, tables_dir, "stream_word_totals_raw", query)
-    return _latest_per_key(spark, f"{work}/updates", ["word"], ["count"])
-
-
-def _replace_totals(out: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-    return write
+    """Case-sensitive word totals over the topic, updated every micro-batch."""
+    return _word_totals(spark, tables_dir, "stream_word_totals_raw", lowercase=False)
 
 
 def word_count_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased word totals that survive a stop and restart: offsets and
-    totals live in the checkpoint, and each batch replaces the one output
-    folder with the full totals."""
-    def query(work: str) -> DataStreamWriter:
-        msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-        counts = tokens(msgs, lowercase=True).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        return (counts.writeStream.outputMode("complete").foreachBatch(_replace_totals(f"{work}/totals"))
-                .option("checkpointLocation", f"{work}/checkpoint"))
-
-    work = _replayed_topic(spark, tables_dir, "word_count_restart", query)
-    return spark.read.parquet(f"{work}/totals")
+    """Lower-cased word totals that survive a stop and restart.  Positions live in the
+    checkpoint, totals in one folder; a batch adds the totals that it changed, and counts
+    once all of them are written."""
+    return _word_totals(spark, tables_dir, "word_count_restart", lowercase=True)
 
 
 #: Offsets in one folder of the ingested message table.
@@ -286,9 +275,9 @@ def message_ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFra
     """Stream the topic into a table keyed by (topic, partition, offset).
     Read positions are checkpointed; each batch is merged with an anti join
     on the key, so copies and batches replayed after a restart add nothing."""
-    work = _replayed_topic(spark, tables_dir, "message_ingest_exactly_once", lambda work: (
-        _topic(spark, work).writeStream.foreachBatch(_merge_messages(f"{work}/table"))
-        .option("checkpointLocation", f"{work}/checkpoint")))
+    work = new_work_dir(spark, "message_ingest_exactly_once")
+    merge = _merge_messages(f"{work}/table")
+    _in_ranges(spark, tables_dir, ["message_log"], work, lambda feeds, batch_id: merge(feeds["message_log"], batch_id), "offset")
     return spark.read.schema(MESSAGE_LOG).parquet(f"{work}/table").select(
         "key", "value", "topic", "partition", "offset", "timestamp")
 
@@ -296,26 +285,26 @@ def message_ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFra
 def kafka_value_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the topic as a stream, drop copies and decode each value
     as UTF-8 text into a table."""
-    from eventide.operators.words import decode_messages
-
-    def query(work: str) -> DataStreamWriter:
-        msgs = decode_messages(_topic(spark, work).dropDuplicates(MESSAGE_ID))
-        return _to_files(msgs.select("topic", "partition", "offset", "timestamp", "line"), work)
-
-    work = _replayed_topic(spark, tables_dir, "kafka_value_decode", query)
-    return spark.read.parquet(f"{work}/out")
+    work = new_work_dir(spark, "kafka_value_decode")
+    _in_ranges(spark, tables_dir, ["message_log"], work, _batches_to(f"{work}/out", lambda feeds: decode_messages(
+        feeds["message_log"].dropDuplicates(MESSAGE_ID)).select("topic", "partition", "offset", "timestamp", "line")), "offset")
+    return spark.read.parquet(f"{work}/out").drop("batch")
 
 
+#: Tokens of one task in a running count.
+TOKENS_PER_BUCKET = 1 << 20
+#: Values of a key that histories share as one list.
+PLACES_PER_LIST = 1 << 16
 #: Stands for the batch id in the folder of what the end of input closed.
 END_OF_INPUT = (1 << 31) - 1
 WINDOW_MS = 5_000
 
 
 def _watermarked(spark: SparkSession, tables_dir: str, job: str, handler: type[WatermarkedEvents], **settings) -> str:
-    return _replayed(spark, tables_dir, job, ["timed_lines"], lambda work: (
-        _stream(spark, work, "timed_lines").writeStream
-        .foreachBatch(handler(f"{work}/out", f"{work}/state", **settings))
-        .option("checkpointLocation", f"{work}/checkpoint")))
+    work = new_work_dir(spark, job)
+    handle = handler(f"{work}/out", f"{work}/state", **settings)
+    _in_ranges(spark, tables_dir, ["timed_lines"], work, lambda feeds, batch_id: handle(feeds["timed_lines"], batch_id))
+    return work
 
 
 def _all_windows(spark: SparkSession, tables_dir: str, job: str, **settings) -> tuple[str, DataFrame]:
@@ -394,34 +383,34 @@ def device_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every measurement with its key's total so far, as a stream; the total
-    is kept as state."""
-    work = _replayed(spark, tables_dir, "stream_running_sum", ["measurements"],
-                     lambda work: _to_files(S.running_sum(_stream(spark, work, "measurements")), work))
-    return spark.read.parquet(f"{work}/out")
+    """Every measurement with its key's total so far, as a stream."""
+    work = new_work_dir(spark, "stream_running_sum")
+    sums = RunningTotals(spark, work, lambda feeds: _with_values(feeds).withColumn("amount", F.col("value")),
+                         ["key"], "amount", ["seq"], ["seq"])
+    _in_ranges(spark, tables_dir, ["measurements"], work, sums)
+    return sums.result().select("seq", "key", "value", "total")
 
 
-def _word_count_stream(spark: SparkSession, tables_dir: str, job: str,
-                       lowercase: bool) -> DataFrame:
-    def query(work: str) -> DataStreamWriter:
-        msgs = _topic(spark, work).dropDuplicates(MESSAGE_ID)
-        return _to_files(S.running_word_count(msgs, lowercase=lowercase), work)
-
-    work = _replayed_topic(spark, tables_dir, job, query, by_time=True)
-    return spark.read.parquet(f"{work}/out")
+def _word_count_stream(spark: SparkSession, tables_dir: str, job: str, lowercase: bool) -> DataFrame:
+    """Running count per token, messages in order of (timestamp, partition, offset)."""
+    work, order = new_work_dir(spark, job), ["timestamp", "partition", "offset", "pos"]
+    counts = RunningTotals(
+        spark, work, lambda feeds: tokens(feeds["message_log"].dropDuplicates(MESSAGE_ID), lowercase).select(*order, "word", "count"),
+        ["word"], "count", order, total="so_far", few_keys=True, rows_per_bucket=TOKENS_PER_BUCKET)
+    _in_ranges(spark, tables_dir, ["message_log"], work, counts, "timestamp")
+    return counts.result().select("partition", "offset", "pos", "word", F.col("so_far").alias("count"))
 
 
 def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lower-cased running count for every token as it arrives, over the
-    topic replayed in timestamp order; copies of a message are dropped by
-    a streaming deduplication and each word's count is kept as state."""
+    """Lower-cased running count for every token as it arrives, over the topic
+    read in timestamp order."""
     return _word_count_stream(spark, tables_dir, "stream_word_count_job", lowercase=True)
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word count job: read the topic as a stream with the broker
     schema, decode values as UTF-8, and emit a lower-cased running count for
-    every token as it arrives; counts live in the checkpointed state."""
+    every token as it arrives; totals are kept from batch to batch."""
     return _word_count_stream(spark, tables_dir, "word_count_job", lowercase=True)
 
 

@@ -11,6 +11,7 @@ from eventide.functions.parsing import parse_timed_events
 from eventide.operators import eventtime as et
 from eventide.operators.dedup import distinct_deliveries
 from eventide.operators.scan import add_bucket
+from eventide.plans.common import write_and_read
 from eventide.session import new_work_dir
 from eventide.sources.tables import read_table
 
@@ -140,3 +141,34 @@ def hourly_device_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("ts_ms").alias("last_ms"))
             .select("key", F.timestamp_millis(F.col("_hour")).alias("hour_start"),
                     "readings", "first_ms", "last_ms"))
+
+
+#: Size of a lateness summary.  With 2,000 a rank is off by less than 0.2 % of the rows
+#: in nearly all cases; the summary then takes up to some tens of kilobytes.
+SUMMARY_SIZE = 2000
+
+
+def lateness_summaries(events: DataFrame) -> DataFrame:
+    """(key, start_ms, sketch): a quantile sketch of ``lateness_ms`` per key and hour of
+    event time, which stays small however many rows it covers."""
+    hour = F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))
+    return events.groupBy("key", hour.alias("start_ms")).agg(
+        F.kll_sketch_agg_bigint("lateness_ms", SUMMARY_SIZE).alias("sketch"))
+
+
+def lateness_over(summaries: DataFrame, span: str, span_ms: int | None) -> DataFrame:
+    """Lateness quantiles per key and range of ``span_ms`` (None: all time), from the hourly
+    summaries alone."""
+    start = F.lit(0).cast("long") if span_ms is None else F.col("start_ms") - F.pmod("start_ms", F.lit(span_ms))
+    merged = summaries.groupBy("key", start.alias("start_ms")).agg(F.kll_merge_agg_bigint("sketch").alias("s"))
+    return merged.select("key", F.lit(span).alias("span"), "start_ms", F.kll_sketch_get_n_bigint("s").alias("rows"), *[
+        F.kll_sketch_get_quantile_bigint("s", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
+
+
+def lateness_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a summary of lateness per device and hour, and answer quantiles per hour, day
+    and for all time from that table, without reading the feed again."""
+    summaries = write_and_read(spark, lateness_summaries(audited(spark, tables_dir)), "lateness_history_job", "summaries")
+    spans = (("hour", 3_600_000), ("day", 86_400_000), ("all", None))
+    hours, days, whole = (lateness_over(summaries, *s) for s in spans)
+    return hours.unionByName(days).unionByName(whole)

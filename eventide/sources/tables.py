@@ -69,12 +69,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one feed with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-
-
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder of parquet files holding one feed."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)

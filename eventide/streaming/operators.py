@@ -1,10 +1,6 @@
 """Streaming operators: each takes a streaming DataFrame and returns one.
 
-Per-key operators use ``transformWithStateInPandas``.  The reward fold and
-the substring route need a rule that every data row can see; Spark has no
-broadcast state, so data rows are spread over a fixed number of shards by a
-hash of their key and each rule row is copied to every shard.  The shard
-count is fixed for the life of a checkpoint.
+Per-key operators use ``transformWithStateInPandas``.
 """
 
 from __future__ import annotations
@@ -12,25 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.parsing import order_amounts, parse_orders, parse_rules
-from eventide.operators.rewards import REWARDED
-from eventide.operators.words import tokens
 from eventide.session import ensure_rocksdb_state
-from eventide.streaming.processors import (ExpiringSumProcessor, PairAverageProcessor,
-                                           PriorCountProcessor, RewardProcessor,
-                                           RunningSumProcessor, SubstringRouteProcessor,
-                                           TokenCountProcessor, ValueHistoryProcessor)
+from eventide.streaming.processors import ExpiringSumProcessor, PairAverageProcessor
 
 PAIR_AVERAGE_SCHEMA = "key long, window_no long, first_seq long, last_seq long, average long"
-HISTORY_SCHEMA = "seq long, key long, value long, history array<long>"
-PRIOR_SCHEMA = "seq long, line string, prior long"
 EXPIRING_SCHEMA = "seq long, key long, value long, total long, restarted boolean"
-REWARD_SCHEMA = "seq long, category string, id string, name string, total double, threshold double, status string"
-ROUTE_SCHEMA = "seq long, line string, rule string, route string, output string"
-RUNNING_SUM_SCHEMA = "seq long, key long, value long, total long"
-TOKEN_COUNT_SCHEMA = "partition int, offset long, pos int, word string, count long"
-
-DEFAULT_SHARDS = 16
 
 
 def _stateful(df: DataFrame) -> DataFrame:
@@ -44,17 +26,6 @@ def pair_average(measurements: DataFrame) -> DataFrame:
         PairAverageProcessor(), PAIR_AVERAGE_SCHEMA, "Append", "None")
 
 
-def value_history(measurements: DataFrame, max_items: int | None = None) -> DataFrame:
-    rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return _stateful(rows).groupBy("key").transformWithStateInPandas(
-        ValueHistoryProcessor(max_items), HISTORY_SCHEMA, "Append", "None")
-
-
-def prior_count(lines: DataFrame) -> DataFrame:
-    return _stateful(lines).select("seq", "line").groupBy("line").transformWithStateInPandas(
-        PriorCountProcessor(), PRIOR_SCHEMA, "Append", "None")
-
-
 def expiring_sum(measurements: DataFrame, ttl_ms: int = 5000) -> DataFrame:
     """Needs ``spark.sql.streaming.noDataMicroBatches.enabled=false`` with an
     ``availableNow`` trigger, or processing-time queries keep running empty
@@ -64,66 +35,8 @@ def expiring_sum(measurements: DataFrame, ttl_ms: int = 5000) -> DataFrame:
         ExpiringSumProcessor(ttl_ms), EXPIRING_SCHEMA, "Append", "ProcessingTime")
 
 
-def _shard_copies(shards: int):
-    return F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-
-
-def threshold_rewards(order_lines: DataFrame, rule_lines: DataFrame,
-                      shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Rewards appended as they are earned, from two line streams."""
-    return reward_trace(order_lines, rule_lines, shards).filter(F.col("status") == REWARDED).drop("status")
-
-
-def reward_audit(order_lines: DataFrame, rule_lines: DataFrame,
-                 shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Orders that earn nothing, appended as they arrive, with the reason."""
-    return reward_trace(order_lines, rule_lines, shards).filter(F.col("status") != REWARDED)
-
-
-def reward_trace(order_lines: DataFrame, rule_lines: DataFrame,
-                 shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Every valid order with its running total and what became of it."""
-    orders = order_amounts(parse_orders(order_lines).filter(F.col("valid"))).select(
-        "category", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
-        F.lit(0).alias("kind"), "seq", "id", "name", "amount",
-        F.lit(None).cast("double").alias("threshold"))
-    rules = parse_rules(rule_lines).filter(F.col("valid")).select(
-        "category", _shard_copies(shards).alias("shard"), F.lit(1).alias("kind"), "seq",
-        F.lit(None).cast("string").alias("id"), F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("double").alias("amount"), "threshold")
-    return _stateful(orders.unionByName(rules)).groupBy("category", "shard").transformWithStateInPandas(
-        RewardProcessor(), REWARD_SCHEMA, "Append", "None")
-
-
-def substring_route(lines: DataFrame, patterns: DataFrame,
-                    shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Each line routed as it arrives by the rule in force."""
-    data = lines.select(F.pmod(F.xxhash64("seq"), F.lit(shards)).cast("int").alias("shard"),
-                        F.lit(0).alias("kind"), "seq", F.col("line").alias("text"))
-    rules = patterns.select(_shard_copies(shards).alias("shard"), F.lit(1).alias("kind"), "seq",
-                            F.col("rule").alias("text"))
-    return _stateful(data.unionByName(rules)).groupBy("shard").transformWithStateInPandas(
-        SubstringRouteProcessor(), ROUTE_SCHEMA, "Append", "None")
-
-
-def running_sum(measurements: DataFrame) -> DataFrame:
-    rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return _stateful(rows).groupBy("key").transformWithStateInPandas(
-        RunningSumProcessor(), RUNNING_SUM_SCHEMA, "Append", "None")
-
-
 def ingestion_time(lines: DataFrame) -> DataFrame:
     """Each line with the time at which its micro-batch took it in.  Spark fixes
     that time in the checkpoint before the batch runs, so a batch that is
     repeated after a failure keeps its stamps.  The first copy of a line counts."""
     return lines.dropDuplicates(["seq"]).select("seq", "line", F.current_timestamp().alias("ingest_time"))
-
-
-def running_word_count(messages: DataFrame, lowercase: bool = True) -> DataFrame:
-    """Running count per token of a message stream.  Messages must arrive
-    in timestamp order across micro-batches (as a replay by time gives);
-    within a batch they are ordered by (timestamp, partition, offset)."""
-    toks = tokens(messages, lowercase=lowercase).select(
-        F.unix_micros("timestamp").alias("ts_us"), "partition", "offset", "pos", "word")
-    return _stateful(toks).groupBy("word").transformWithStateInPandas(
-        TokenCountProcessor(), TOKEN_COUNT_SCHEMA, "Append", "None")

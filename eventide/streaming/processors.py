@@ -18,8 +18,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from eventide.operators.rewards import BELOW, NO_RULE, REWARDED
-
 
 def _ordered(rows: Iterator[pd.DataFrame], by: list[str], after: int | None = None) -> pd.DataFrame:
     """The rows in the order of ``by``, each delivery once; with ``after``,
@@ -74,50 +72,6 @@ class PairAverageProcessor(StatefulProcessor):
             yield pd.DataFrame(out, columns=["key", "window_no", "first_seq", "last_seq", "average"])
 
 
-class ValueHistoryProcessor(StatefulProcessor):
-    """Pass each row through with the key's values so far, kept as list
-    state (the full history, or the last ``max_items``)."""
-
-    def __init__(self, max_items: int | None = None):
-        self.max_items = max_items
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.values = handle.getListState("values", "value long")
-        self.last = handle.getValueState("last", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq"], self.last.get()[0] if self.last.exists() else None)
-        if data.empty:
-            return
-        self.last.update((_last_seq(data),))
-        history = [v[0] for v in self.values.get()] if self.values.exists() else []
-        out = []
-        for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
-            history.append(value)
-            if self.max_items:
-                history = history[-self.max_items:]
-            out.append((seq, key[0], value, list(history)))
-        self.values.put([(v,) for v in history])
-        yield pd.DataFrame(out, columns=["seq", "key", "value", "history"])
-
-
-class PriorCountProcessor(StatefulProcessor):
-    """Emit how often the key was seen before each row; state: the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long, last long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        n, last = self.count.get() if self.count.exists() else (0, None)
-        data = _ordered(rows, ["seq"], last)
-        if data.empty:
-            return
-        priors = list(range(n, n + len(data)))
-        self.count.update((n + len(data), _last_seq(data)))
-        yield pd.DataFrame({"seq": data["seq"].tolist(), "line": data["line"].tolist(),
-                            "prior": priors})
-
-
 class ExpiringSumProcessor(StatefulProcessor):
     """Running sum per key whose state expires ``ttl_ms`` of processing time
     after its last write; every row writes and so renews it."""
@@ -142,120 +96,3 @@ class ExpiringSumProcessor(StatefulProcessor):
             out.append((seq, key[0], value, total, restarted))
         self.total.update((total,))
         yield pd.DataFrame(out, columns=["seq", "key", "value", "total", "restarted"])
-
-
-class RewardProcessor(StatefulProcessor):
-    """The threshold reward fold for one (category, shard) group.
-
-    Rule rows are copied to every shard of their category; order rows go to
-    the shard of their user.  State: the rule in force, and each user's
-    running total.  Rows are applied in ``seq`` order; at an equal seq the
-    order goes first, so a rule never applies to an order with its own seq.
-
-    Every order gives a row with its total and ``status``: rewarded, or why not.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rule = handle.getValueState("rule", "rule_seq long, threshold double")
-        self.totals = handle.getMapState("totals", "id string", "total double")
-        self.last = handle.getValueState("last", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq", "kind"], self.last.get()[0] if self.last.exists() else None)
-        if data.empty:
-            return
-        self.last.update((_last_seq(data),))
-        category = key[0]
-        rule = self.rule.get() if self.rule.exists() else None
-        # One bulk read of the shard's totals instead of a state call per
-        # user; only the users this batch touches are written back.
-        stored = {k[0]: v[0] for k, v in self.totals.iterator()} if self.totals.exists() else {}
-        totals: dict[str, float] = {}
-        out = []
-        for kind, seq, oid, name, amount, threshold in zip(
-                data["kind"].tolist(), data["seq"].tolist(), data["id"].tolist(),
-                data["name"].tolist(), data["amount"].tolist(), data["threshold"].tolist()):
-            if kind == 1:
-                rule = (seq, threshold)
-                continue
-            if oid not in totals:
-                totals[oid] = stored.get(oid, 0.0)
-            total = totals[oid] + amount
-            status = NO_RULE if rule is None else REWARDED if total >= rule[1] else BELOW
-            out.append((seq, category, oid, name, total, rule and rule[1], status))
-            totals[oid] = 0.0 if status == REWARDED else total
-        if rule is not None:
-            self.rule.update(rule)
-        for oid, total in totals.items():
-            self.totals.updateValue((oid,), (total,))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "category", "id", "name", "total", "threshold", "status"])
-
-
-class SubstringRouteProcessor(StatefulProcessor):
-    """The substring route for one shard of lines.  Pattern rows are copied
-    to every shard; state: the rule in force."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.rule = handle.getValueState("rule", "rule_seq long, rule string")
-        self.last = handle.getValueState("last", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["seq", "kind"], self.last.get()[0] if self.last.exists() else None)
-        if data.empty:
-            return
-        self.last.update((_last_seq(data),))
-        rule = self.rule.get()[1] if self.rule.exists() else None
-        rule_seq = self.rule.get()[0] if self.rule.exists() else None
-        out = []
-        for kind, seq, text in zip(data["kind"].tolist(), data["seq"].tolist(),
-                                   data["text"].tolist()):
-            if kind == 1:
-                rule, rule_seq = text, seq
-                continue
-            if rule is not None and rule in text:
-                out.append((seq, text, rule, "matched", f"{rule}\t{text}"))
-            else:
-                out.append((seq, text, rule, "rejected", text))
-        if rule_seq is not None:
-            self.rule.update((rule_seq, rule))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "line", "rule", "route", "output"])
-
-
-class RunningSumProcessor(StatefulProcessor):
-    """Emit the key's total so far for every row; state: the total."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "total long, last long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        total, last = self.total.get() if self.total.exists() else (0, None)
-        data = _ordered(rows, ["seq"], last)
-        if data.empty:
-            return
-        out = []
-        for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
-            total += value
-            out.append((seq, key[0], value, total))
-        self.total.update((total, _last_seq(data)))
-        yield pd.DataFrame(out, columns=["seq", "key", "value", "total"])
-
-
-class TokenCountProcessor(StatefulProcessor):
-    """Running count of one word: every token of it, in message order
-    (timestamp, partition, offset) and position, gets the number of equal
-    tokens so far.  State: the count."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        data = _ordered(rows, ["ts_us", "partition", "offset", "pos"])
-        if data.empty:
-            return
-        n = self.count.get()[0] if self.count.exists() else 0
-        counts = list(range(n + 1, n + 1 + len(data)))
-        self.count.update((n + len(data),))
-        yield pd.DataFrame({"partition": data["partition"].tolist(), "offset": data["offset"].tolist(),
-                            "pos": data["pos"].tolist(), "word": key[0], "count": counts})

@@ -70,3 +70,20 @@ def test_replay_offers_chunks_in_order(spark):
     assert flat == list(range(1, 301))
     for earlier, later in zip(batches, batches[1:]):
         assert max(earlier) < min(later)
+
+
+def test_files_of_several_blocks_keep_their_line_numbers(spark, tmp_path):
+    texts = {"a.log": "".join(f"line {i}{' ' * (i % 50)}\r\n" for i in range(4000)), "b.log": "\n\nx\ry\n\nlast", "c.log": "", "d.log": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        got = {}
+        for r in read_lines(spark, str(tmp_path)).orderBy("file", "line_no").collect():
+            got.setdefault(r["file"], []).append((r["line_no"], r["line"]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    lines = {"a.log": [f"line {i}{' ' * (i % 50)}" for i in range(4000)], "b.log": ["", "", "x\ry", "", "last"], "d.log": [""]}
+    assert got == {name: list(enumerate(want, 1)) for name, want in lines.items()}

@@ -110,9 +110,7 @@ def test_stream_ttl_sum_wall_clock(spark, tables):
 
 
 COPIES = {
-    "running_sum": ("total", [10, 15, 22]),
     "pair_average": ("average", [7]),
-    "value_history": ("history", [[10], [10, 5], [10, 5, 7]]),
     "expiring_sum": ("value", [10, 5, 7]),
 }
 
