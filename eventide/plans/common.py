@@ -11,11 +11,11 @@ from eventide.session import new_work_dir
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, job: str, name: str,
-                   partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a parquet table in a fresh folder of ``job`` and read
-    it back.  The written table also cuts the lineage: later steps start
+                   partition_by: list[str] | None = None, work: str | None = None) -> DataFrame:
+    """Write ``df`` as a parquet table in ``work``, by default a fresh folder of ``job``, and
+    read it back.  The written table also cuts the lineage: later steps start
     from the files, not from a recomputation."""
-    path = f"{new_work_dir(spark, job)}/{name}"
+    path = f"{work or new_work_dir(spark, job)}/{name}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

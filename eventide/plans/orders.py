@@ -128,8 +128,14 @@ def quarantine(spark: SparkSession, tables_dir: str,
 
 
 def bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the rejected lines to a quarantine table and return it."""
-    return write_and_read(spark, quarantine(spark, tables_dir), "bad_line_quarantine", "quarantine")
+    """Write the rejected lines of each feed to a quarantine table and return it.  The
+    other lines go on: they are written next to it, in a table for each feed, once each."""
+    work = new_work_dir(spark, "bad_line_quarantine")
+    rejected = write_and_read(spark, quarantine(spark, tables_dir), "bad_line_quarantine", "quarantine", work=work)
+    for source, reason in REJECT_REASONS.items():
+        lines = read_table(spark, tables_dir, source)
+        distinct_deliveries(lines.where(reason(F.col("line")).isNull())).write.parquet(f"{work}/valid/{source}")
+    return rejected
 
 
 def threshold_reward_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

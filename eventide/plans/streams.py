@@ -27,7 +27,7 @@ from eventide.session import new_work_dir
 from eventide.sources import ranges, replay
 from eventide.sources.tables import MEASUREMENTS, MESSAGE_LOG, SCHEMAS, read_table
 from eventide.streaming import operators as S
-from eventide.streaming.scans import ExpiringSums, Rewards, Routes, RunningTotals, WordTotals
+from eventide.streaming.scans import ExpiringSums, PairAverages, Rewards, Routes, RunningTotals, WordTotals
 from eventide.streaming.state import StateTable
 from eventide.streaming.watermark import (WatermarkedEvents, WatermarkedSessions, WatermarkedWindows, is_late, latest_state,
                                           open_windows)
@@ -78,9 +78,10 @@ def table_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer mean of each complete pair per key, emitted when the pair
     completes; the pending value is kept as state."""
-    work = _replayed(spark, tables_dir, "stream_pair_average", ["measurements"],
-                     lambda work: _to_files(S.pair_average(_stream(spark, work, "measurements")), work))
-    return spark.read.parquet(f"{work}/out")
+    work = new_work_dir(spark, "stream_pair_average")
+    pairs = PairAverages(spark, work)
+    _in_ranges(spark, tables_dir, ["measurements"], work, pairs)
+    return pairs.result()
 
 
 def _with_values(feeds: dict[str, DataFrame]) -> DataFrame:

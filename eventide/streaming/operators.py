@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.session import ensure_rocksdb_state
-from eventide.streaming.processors import ExpiringSumProcessor, PairAverageProcessor
+from eventide.streaming.processors import ExpiringSumProcessor
 
-PAIR_AVERAGE_SCHEMA = "key long, window_no long, first_seq long, last_seq long, average long"
 EXPIRING_SCHEMA = "seq long, key long, value long, total long, restarted boolean"
 
 
@@ -20,12 +19,6 @@ def _stateful(df: DataFrame) -> DataFrame:
     return df
 
 
-def pair_average(measurements: DataFrame) -> DataFrame:
-    rows = measurements.filter(F.col("value").isNotNull()).select("seq", "key", "value")
-    return _stateful(rows).groupBy("key").transformWithStateInPandas(
-        PairAverageProcessor(), PAIR_AVERAGE_SCHEMA, "Append", "None")
-
-
 def expiring_sum(measurements: DataFrame, ttl_ms: int = 5000) -> DataFrame:
     """Needs ``spark.sql.streaming.noDataMicroBatches.enabled=false`` with an
     ``availableNow`` trigger, or processing-time queries keep running empty

@@ -35,43 +35,6 @@ def _last_seq(data: pd.DataFrame) -> int:
     return int(data["seq"].iloc[-1])
 
 
-def _trunc_div(total: int, size: int) -> int:
-    q = abs(total) // size
-    return q if total >= 0 else -q
-
-
-class PairAverageProcessor(StatefulProcessor):
-    """Integer mean of each complete pair of consecutive values per key.
-    State: the pending first value of a pair, and the number of windows
-    emitted so far with the last seq applied."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pending = handle.getValueState("pending", "seq long, value long")
-        self.windows = handle.getValueState("windows", "n long, last long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        done, last = self.windows.get() if self.windows.exists() else (0, None)
-        data = _ordered(rows, ["seq"], last)
-        if data.empty:
-            return
-        pending = self.pending.get() if self.pending.exists() else None
-        out = []
-        for seq, value in zip(data["seq"].tolist(), data["value"].tolist()):
-            if pending is None:
-                pending = (seq, value)
-                continue
-            done += 1
-            out.append((key[0], done, pending[0], seq, _trunc_div(pending[1] + value, 2)))
-            pending = None
-        if pending is None:
-            self.pending.clear()
-        else:
-            self.pending.update(pending)
-        self.windows.update((done, _last_seq(data)))
-        if out:
-            yield pd.DataFrame(out, columns=["key", "window_no", "first_seq", "last_seq", "average"])
-
-
 class ExpiringSumProcessor(StatefulProcessor):
     """Running sum per key whose state expires ``ttl_ms`` of processing time
     after its last write; every row writes and so renews it."""

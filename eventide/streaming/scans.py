@@ -64,6 +64,33 @@ class RunningTotals:
         return self.state.spark.read.parquet(f"{self.work}/out").drop("batch").withColumnRenamed("_total", self.total)
 
 
+class PairAverages:
+    """Integer mean of each complete pair of consecutive values per key, appended to
+    ``<work>/pairs`` in the batch that completes it.  State: each key's last value with its
+    place, which in an odd place begins the next pair."""
+
+    def __init__(self, spark: SparkSession, work: str):
+        self.spark, self.work, self.last = spark, work, StateTable(spark, f"{work}/last", ["key"])
+
+    def __call__(self, feeds: Feeds, batch_id: int) -> None:
+        new = feeds["measurements"].where("value is not null").select("key", "seq", "value", F.lit(1).cast("long").alias("step"))
+        before = self.last.rows(batch_id, new)
+        rows = new if before is None else new.unionByName(before.withColumnRenamed("place", "step"))
+        path = f"{self.work}/placed/batch={batch_id}"
+        prefix_scan(rows, ["key"], ["seq"], [ScanSpec("place", "sum", "step")], dedup=["seq"],
+                    stats_from=new.select("seq")).drop("step").write.mode("overwrite").parquet(path)
+        placed = self.spark.read.parquet(path)
+        pair = F.call_function("div", F.col("place") + 1, F.lit(2)).alias("window_no")
+        mean = F.call_function("div", F.sum(F.col("value").cast("decimal(20,0)")), F.lit(2)).alias("average")
+        (placed.groupBy("key", pair).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), mean, F.count("*").alias("n"))
+         .where("n = 2").drop("n").write.mode("overwrite").parquet(f"{self.work}/pairs/batch={batch_id}"))
+        last = F.max_by(F.struct("seq", "value", "place"), "place").alias("_v")
+        self.last.write(placed.groupBy("key").agg(last).select("key", "_v.*"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/pairs").drop("batch")
+
+
 class Rewards:
     """The threshold reward fold over ``order_feed`` and ``rule_feed``; every valid order
     goes to ``<work>/trace`` with what became of it.  State: the rule in force per category,

@@ -55,3 +55,17 @@ def test_timed_lines(spark):
                    7: (True, "0", 5, "sentinel"), 8: (True, "k", 0, "sentinel"),
                    9: (False, "0", 0, "too_few_fields"), 10: (False, "0", 0, "too_few_fields"),
                    11: (False, "0", 0, "bad_time"), 12: (True, "é", 7, None)}
+
+
+def test_valid_lines_go_on_next_to_the_quarantine(spark, data_root):
+    from pathlib import Path
+
+    from eventide.plans import orders
+    from eventide.sources.tables import read_table
+    tables = f"{data_root}/odd"
+    path = Path(orders.bad_line_quarantine(spark, tables).inputFiles()[0].removeprefix("file:")).parent.parent
+    for source in ("order_feed", "rule_feed", "timed_lines"):
+        seqs = lambda df: sorted(r["seq"] for r in df.select("seq").collect())
+        valid = seqs(spark.read.parquet(f"{path}/valid/{source}"))
+        bad = seqs(spark.read.parquet(f"{path}/quarantine").where(f"source = '{source}'"))
+        assert valid and bad and sorted(valid + bad) == seqs(read_table(spark, tables, source).distinct())

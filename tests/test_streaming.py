@@ -109,25 +109,16 @@ def test_stream_ttl_sum_wall_clock(spark, tables):
             assert r["total"] == r["value"]
 
 
-COPIES = {
-    "pair_average": ("average", [7]),
-    "expiring_sum": ("value", [10, 5, 7]),
-}
-
-
-@pytest.mark.parametrize("name", sorted(COPIES))
-def test_copies_within_and_across_batches_count_once(spark, name):
-    column, want = COPIES[name]
+def test_copies_within_and_across_batches_count_once(spark):
     folder = tempfile.mkdtemp(prefix="copies-")
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     for rows in ([(1, 7, 10), (2, 7, 5), (2, 7, 5)], [(2, 7, 5), (3, 7, 7)]):
         spark.createDataFrame(rows, "seq long, key long, value long").write.mode("append").parquet(f"{folder}/in")
         stream = spark.readStream.schema("seq long, key long, value long").parquet(f"{folder}/in")
-        replay.run_available(getattr(operators, name)(stream).writeStream.format("parquet").option("path", f"{folder}/out")
+        replay.run_available(operators.expiring_sum(stream).writeStream.format("parquet").option("path", f"{folder}/out")
                              .option("checkpointLocation", f"{folder}/checkpoint"))
     spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
-    got = [r[column] for r in spark.read.parquet(f"{folder}/out").collect()]
-    assert sorted(got) == sorted(want)
+    assert sorted(r["value"] for r in spark.read.parquet(f"{folder}/out").collect()) == [5, 7, 10]
 
 
 def test_topic_compaction_keeps_newest_values(spark, tables):
