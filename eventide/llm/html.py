@@ -33,6 +33,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: A region inside an element with such a name counts for this share of its score.
 DOUBT = 1 / 8
+#: Elements that hold paragraphs, among them a whole article.
+HOLDS_PARAGRAPHS = {"article", "main", "section", "div", "td", "center", "body"}
 #: Start tags that end an open paragraph.
 ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
@@ -155,16 +157,35 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def enclosing(parts: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """Start and end of the smallest element that holds paragraphs and all of the given
+    region; the whole page if there is none."""
+    opened: list[tuple[str, int]] = []
+    for at, (tag, _) in enumerate(parts):
+        if tag in HOLDS_PARAGRAPHS:
+            opened.append((tag, at))
+        elif tag[:1] == "/" and any(name == tag[1:] for name, _ in opened):
+            while opened:
+                name, begin = opened.pop()
+                if begin <= start and end <= at + 1:
+                    return begin, at + 1
+                if name == tag[1:]:
+                    break
+    return next(((begin, len(parts)) for _, begin in reversed(opened) if begin <= start), (0, len(parts)))
+
+
 def main_text(page: str, weights: Weights) -> str:
-    """The text of the best region: inline tags vanish, other tags part blocks,
-    character references are decoded, and white space becomes one space."""
+    """The text of the element around the best region, so that short blocks at its ends,
+    after an advert or a list, belong to it; what never is article text stays out.  Inline tags
+    vanish, other tags part blocks, character references are decoded, and white space
+    becomes one space."""
     best, region = 0.0, []
     for depth, parts in regions(page):
         scores = [weights.tag(tag) if tag else float(len(text.split())) for tag, text in parts]
         start, end = best_region(scores)
         score = sum(scores[start:end]) * DOUBT ** depth
         if score > best:
-            best, region = score, parts[start:end]
+            best, region = score, parts[slice(*enclosing(parts, start, end))]
     out = [("" if tag.lstrip("/") in INLINE else " ") if tag else html.unescape(text) for tag, text in region]
     return " ".join("".join(out).split())
 
@@ -185,11 +206,14 @@ def _labelled(page: str) -> list[tuple[str, str, bool]]:
 def fit_weights(pages: DataFrame, max_pages: int = 2000) -> Weights:
     """Weights from pages that mark their own article (``<article>``, ``<main>``).
 
-    At most ``max_pages`` such pages are used, chosen by a hash of their text.  The
+    At most ``max_pages`` different pages are used, chosen by a hash of their text.  The
     scale is the one whose regions agree best with the marks.  Without such pages
     the defaults of ``Weights`` hold."""
-    sample = (pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-              .select(F.xxhash64("html").alias("key"), "html").orderBy("key").limit(max_pages))
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select(F.xxhash64("html").alias("key"), "html")
+    last = marked.select("key").distinct().orderBy("key").limit(max_pages).agg(F.max("key")).first()[0]
+    if last is None:
+        return Weights()
+    sample = marked.where(F.col("key") <= last).dropDuplicates(["key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -198,9 +222,7 @@ def fit_weights(pages: DataFrame, max_pages: int = 2000) -> Weights:
                                               pa.array([r[1] for r in rows], pa.int64())], ["tag", "out"])
 
     seen = (sample.select("html").mapInArrow(count, "tag string, out long").groupBy("tag")
-            .agg(F.sum("out").alias("out"), F.count("*").alias("n")).orderBy(F.desc("n"), "tag").limit(500).collect())
-    if not seen:
-        return Weights()
+            .agg(F.sum("out").alias("out"), F.count("*").alias("n")).collect())
     outside = {r["tag"]: (r["out"] + 0.01) / (r["n"] + 0.02) for r in seen}
     scales = [4.0, 16.0, 64.0, 256.0, 1024.0]
 
