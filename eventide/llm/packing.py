@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,9 +19,11 @@ from eventide.llm.common import input_bytes, saved, utf8
 END_OF_DOCUMENT = 1
 #: Text bytes of one shard of the index; bounds the memory of a task.
 SHARD_BYTES = 8 << 20
-#: A seed asks the index with its most telling terms only: most of a BM25 score
-#: comes from them.  This bounds the work of a query, not what is packed.
-QUERY_TERMS = 24
+#: A seed asks the index with this many of its most telling terms.  That bounds the work
+#: of a query, not what is packed.
+QUERY_TERMS = 32
+#: Terms are counted over the corpus in a table of this many cells, which they share by hash.
+CELLS = 1 << 18
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -30,20 +34,22 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     file; its folder must exist on every executor.  The vocabulary's rank file
     beside it (``.tiktoken``) gives the same ids several times faster and is used
     where it exists."""
-    def encoder():
-        ranks_file = os.path.splitext(tokenizer_file)[0] + ".tiktoken"
-        if os.path.exists(ranks_file):
-            import base64
-
-            import tiktoken
-            with open(ranks_file, "rb") as f:
-                ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-            pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-            return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    def encoder() -> Callable[[str], list[int]]:
         from tokenizers import Tokenizer
         whole = Tokenizer.from_file(tokenizer_file)
-        whole.encode_special_tokens = True
-        return lambda text: whole.encode(text, add_special_tokens=False).ids
+        exact = lambda text: whole.encode(text, add_special_tokens=False).ids
+        ranks_file = os.path.splitext(tokenizer_file)[0] + ".tiktoken"
+        if not os.path.exists(ranks_file):
+            return exact
+        import base64
+
+        import tiktoken
+        with open(ranks_file, "rb") as f:
+            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+        pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+        fast = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        special = [t.content for t in whole.get_added_tokens_decoder().values()]  # ranks don't know these
+        return lambda text: exact(text) if any(t in text for t in special) else fast(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder()
@@ -55,18 +61,72 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
             .mapInArrow(run, "doc_id long, ids binary"))
 
 
+def terms_of(ids: np.ndarray) -> np.ndarray:
+    """The terms of a document: its pairs of neighbouring tokens, repeats included."""
+    return ids[:-1].astype(np.int64) << 16 | ids[1:]
+
+
+def cell(terms: np.ndarray) -> np.ndarray:
+    """Each term's cell in the table of counts."""
+    return (terms.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Statistics of all documents: their number, their mean tokens, and in how many of them
+    the terms of each cell occur."""
+    documents: int
+    mean_tokens: float
+    in_documents: np.ndarray
+
+    def idf(self, terms: np.ndarray) -> np.ndarray:
+        n = np.minimum(self.in_documents[cell(terms)], self.documents)
+        return np.log1p((self.documents - n + 0.5) / (n + 0.5))
+
+    def home(self, ids: np.ndarray, key: int, shard_tokens: int) -> int:
+        """A number that documents with rare terms in common are likely to share: one of its
+        terms, drawn by weight in the same way for every document.  If the term's documents
+        are too many for a shard, ``key`` spreads them over several."""
+        cells = np.unique(cell(terms_of(ids)))
+        n = self.in_documents[cells]
+        cells, n = cells[n > 1], n[n > 1]
+        if not len(cells):
+            return key
+        draw = (cells * 0x5851F42D4C957F2D + 1442695040888963407 & (1 << 62) - 1) / (1 << 62)
+        weight = np.log1p(self.documents / n) ** 4
+        best = int(np.argmin(-np.log(draw + 1e-18) / weight))
+        parts = math.ceil(4 * int(n[best]) * self.mean_tokens / shard_tokens)
+        return int(cells[best]) << 24 | key % parts
+
+
+def survey(tokens: DataFrame) -> Corpus:
+    """Count documents, tokens and terms over all of ``tokens`` (doc_id, ids)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CELLS, np.int64)
+        for b in batches:
+            for x in b.column(1).to_pylist():
+                seen[np.unique(cell(terms_of(np.frombuffer(x, "<u2"))))] += 1
+        cells = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(seen[cells])], ["cell", "n"])
+
+    size = tokens.agg(F.count("*").alias("n"), F.sum(F.octet_length("ids") / 2).alias("tokens")).first()
+    table = np.zeros(CELLS, np.int64)
+    found = tokens.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return Corpus(size["n"], (size["tokens"] or 0) / max(size["n"], 1), table)
+
+
 class Index:
-    """BM25 over the token pairs of the documents of one shard."""
+    """BM25 over the terms of the documents of one shard, weighted as in the whole corpus."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        pairs = [np.unique(d[:-1].astype(np.int64) << 16 | d[1:], return_counts=True) for d in docs]
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus, k1: float = 1.2, b: float = 0.75):
+        pairs = [np.unique(terms_of(d), return_counts=True) for d in docs]
         owner = np.repeat(np.arange(len(docs)), [len(p[0]) for p in pairs])
         terms, term = np.unique(np.concatenate([p[0] for p in pairs]), return_inverse=True)
         times = np.concatenate([p[1] for p in pairs]).astype(np.float64)
         size = np.array([len(d) for d in docs], np.float64)
         in_docs = np.bincount(term, minlength=len(terms))
-        idf = np.log1p((len(docs) - in_docs + 0.5) / (in_docs + 0.5))
-        weight = idf[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * size[owner] / size.mean()))
+        weight = corpus.idf(terms)[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * size[owner] / corpus.mean_tokens))
         order = np.argsort(term, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
         self.start = np.concatenate([[0], np.cumsum(in_docs)])
@@ -77,29 +137,29 @@ class Index:
         best = best[(rank < QUERY_TERMS) & (weight[best] > 0)]
         self.query, self.asks = term[best], np.searchsorted(owner[best], np.arange(len(docs) + 1))
 
-    def neighbours(self, doc: int, used: np.ndarray, n: int) -> np.ndarray:
-        """Up to ``n`` unused documents that share terms with ``doc``, best first."""
+    def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
+        """The unused documents that share terms with ``doc``, best first."""
         terms = self.query[self.asks[doc]:self.asks[doc + 1]]
         if not len(terms):
             return terms
         at = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in terms])
         found, where = np.unique(self.owner[at], return_inverse=True)
         score = np.bincount(where, self.weight[at]) * ~used[found]
-        order = np.lexsort((found, -score))[:n]
+        order = np.lexsort((found, -score))
         return found[order[score[order] > 0]]
 
 
-def plan_order(docs: list[np.ndarray], window: int) -> list[int]:
+def plan_order(docs: list[np.ndarray], window: int, corpus: Corpus) -> list[int]:
     """Documents in the order they are packed: a seed, then its unused neighbours
     until they fill the window, then the next unused seed."""
-    index, used, order, filled = Index(docs), np.zeros(len(docs), bool), [], 0
+    index, used, order, filled = Index(docs, corpus), np.zeros(len(docs), bool), [], 0
     for seed in range(len(docs)):
         if used[seed]:
             continue
         used[seed] = True
         order.append(seed)
         filled = (filled + len(docs[seed])) % window
-        for near in index.neighbours(seed, used, 16):
+        for near in index.neighbours(seed, used):
             if filled + len(docs[near]) > window + window // 4:
                 continue
             used[near] = True
@@ -125,9 +185,10 @@ def sequence_ends(total: int, window: int) -> np.ndarray:
 def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, **columns: str) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens; one row per piece.
 
-    Documents are dealt to shards of bounded size by a hash, so a source with a
-    third of all rows spreads evenly.  In each shard a BM25 index finds, for every
-    seed document, unused neighbours that fill the rest of its window.  Documents
+    Documents are dealt to shards of about equal size, those with rare terms in common
+    likely to the same one; a large group of copies is spread over many.  In each shard a BM25
+    index, with term weights of the whole corpus, finds for every seed document unused
+    neighbours that fill the rest of its window.  Documents
     are cut where a window ends and go on in the next one, so only the last tokens
     of a shard form shorter sequences, with lengths of powers of two.
 
@@ -138,7 +199,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, **columns: st
     def fill(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc_id", "ids"], ignore_index=True)
         ids = [np.frombuffer(x, "<u2") for x in part["ids"]]
-        order = plan_order(ids, window)
+        order = plan_order(ids, window, corpus)
         size = np.array([len(ids[i]) for i in order])
         begin = np.cumsum(size) - size
         ends = sequence_ends(int(size.sum()), window)
@@ -155,6 +216,16 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, **columns: st
             "doc_tokens": size[doc], "sequence_id": (int(key[0]) << 40) + seq,
             "offset": cuts - np.concatenate([[0], ends])[seq]})
 
-    tokens = tokenize(docs, tokenizer_file, **columns)
-    dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
+    tokens = saved(tokenize(docs, tokenizer_file, **columns), "tokens")
+    corpus = survey(tokens)
+    shard_tokens = max(1, int(corpus.documents * corpus.mean_tokens) // shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            homes = [corpus.home(np.frombuffer(x, "<u2"), zlib.crc32(f"{i}".encode()), shard_tokens)
+                     for i, x in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True)]
+            yield b.append_column("home", pa.array(homes, pa.int64()))
+
+    dealt = tokens.mapInArrow(deal, "doc_id long, ids binary, home long").withColumn(
+        "shard", F.pmod(F.xxhash64("home"), F.lit(shards))).drop("home")
     return dealt.groupBy("shard").applyInPandas(fill, PIECES)
