@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -35,9 +38,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     beside it (``.tiktoken``) gives the same ids several times faster and is used
     where it exists."""
     def encoder() -> Callable[[str], list[int]]:
-        from tokenizers import Tokenizer
-        whole = Tokenizer.from_file(tokenizer_file)
-        exact = lambda text: whole.encode(text, add_special_tokens=False).ids
+        @cache
+        def whole() -> Any:
+            from tokenizers import Tokenizer
+            return Tokenizer.from_file(tokenizer_file)
+
+        exact = lambda text: whole().encode(text, add_special_tokens=False).ids
         ranks_file = os.path.splitext(tokenizer_file)[0] + ".tiktoken"
         if not os.path.exists(ranks_file):
             return exact
@@ -48,7 +54,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
         pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         fast = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        special = [t.content for t in whole.get_added_tokens_decoder().values()]  # ranks don't know these
+        with open(tokenizer_file, encoding="utf-8") as f:
+            special = [t["content"] for t in json.load(f)["added_tokens"]]  # ranks don't know these
         return lambda text: exact(text) if any(t in text for t in special) else fast(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +94,10 @@ class Corpus:
         """A number that documents with rare terms in common are likely to share: one of its
         terms, drawn by weight in the same way for every document.  If the term's documents
         are too many for a shard, ``key`` spreads them over several."""
-        cells = np.unique(cell(terms_of(ids)))
+        cells = cell(terms_of(ids))
+        if len(cells) > 256:  # an eighth of the terms, the same ones everywhere, draws as well
+            cells = cells[cells & 7 == 0]
+        cells = np.unique(cells)
         n = self.in_documents[cells]
         cells, n = cells[n > 1], n[n > 1]
         if not len(cells):
