@@ -96,6 +96,33 @@ def late_event_drop(df: DataFrame, ts: str = "ts_ms", order: str = "seq",
     return audited.filter(F.col("status") != DROPPED).drop("watermark_ms", "lateness_ms", "status")
 
 
+def late_drop_blame(df: DataFrame, key: str = "key", ts: str = "ts_ms", order: str = "seq",
+                    delay_ms: int = 10_000, size_ms: int = 5_000,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    dedup: list[str] | None = None) -> DataFrame:
+    """Keys whose readings alone closed windows on other keys: ``key``, ``dropped`` (rows
+    of other keys that would have been kept without this key), ``keys_hit``, ``first_seq``
+    and ``last_seq``.
+
+    Only the key with the newest time can be to blame, so each row needs the newest time
+    before it, its key, and the newest time of all other keys.  The latter is a running
+    maximum too: a row of another key adds its own time, or, if it takes the lead, the
+    time that it overtakes."""
+    led = prefix_scan(df.withColumn("_reading", F.struct(F.col(ts).alias("ts"), F.col(key).alias("key"))), [], [order],
+                      [ScanSpec("_lead", "max", "_reading", inclusive=False)],
+                      rows_per_bucket=rows_per_bucket, dedup=dedup, keep_bucket=True)
+    other = F.col("_lead.key") != F.col(key)
+    both = prefix_scan(led.withColumn("_behind", F.when(other, F.least(F.col(ts), F.col("_lead.ts")))), [], [order],
+                       [ScanSpec("_next", "max", "_behind", inclusive=False)])
+    last_ms = window_start(F.col(ts), size_ms) + F.lit(size_ms - 1)
+    closed = last_ms <= F.greatest(F.col("_lead.ts"), F.lit(0)) - delay_ms
+    open_without = last_ms > F.greatest(F.coalesce("_next", F.lit(0)), F.lit(0)) - delay_ms
+    return (both.where(other & closed & open_without).groupBy(F.col("_lead.key").alias("_blamed"))
+            .agg(F.count("*").alias("dropped"), F.count_distinct(key).alias("keys_hit"),
+                 F.min(order).alias("first_seq"), F.max(order).alias("last_seq"))
+            .withColumnRenamed("_blamed", "key"))
+
+
 def tumbling_window_collect(df: DataFrame, keys: list[str], ts: str = "ts_ms",
                             order: str = "seq", size_ms: int = 5_000) -> DataFrame:
     """Gather ``ts`` per key and epoch-aligned window, in ``order``.

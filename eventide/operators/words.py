@@ -71,3 +71,29 @@ def top_words(counts: DataFrame, k: int) -> DataFrame:
 
 def with_day(messages: DataFrame, ts: str = "timestamp") -> DataFrame:
     return messages.withColumn("day", utc_day(F.col(ts)))
+
+
+def trending_words(per_day: DataFrame, k: int = 20, days_before: int = 7) -> DataFrame:
+    """The ``k`` words of each day whose use rose most: day, rank, word, count, expected, score.
+
+    ``per_day`` has (day, word, count).  A word is expected as often as its share of all
+    tokens of the ``days_before`` calendar days before says; the score is the squared excess
+    over that, divided by ``expected + 1``.  Ties go by word in code-point order.  Days
+    without tokens in the days before have no rows.
+
+    A word has one row per day, so no task holds more than the days of a word, and each
+    task passes on only its best ``k`` words of a day."""
+    from pyspark.sql import Window
+    earlier, number = (-days_before, -1), F.unix_date("day")
+    totals = per_day.groupBy("day").agg(F.sum("count").alias("_today"))
+    totals = totals.withColumn("_all_before", F.sum("_today").over(Window.orderBy(number).rangeBetween(*earlier)))
+    own = F.coalesce(F.sum("count").over(Window.partitionBy("word").orderBy(number).rangeBetween(*earlier)), F.lit(0))
+    rows = per_day.withColumn("_before", own).join(totals.where("_all_before > 0"), "day")
+    whole = {c: F.col(c).cast("decimal(19,0)") for c in ("count", "_before", "_today", "_all_before")}
+    rose = rows.where(whole["count"] * whole["_all_before"] > whole["_before"] * whole["_today"])
+    expected = F.col("_before").cast("double") * F.col("_today") / F.col("_all_before")
+    excess = F.col("count") - F.col("expected")
+    scored = rose.withColumn("expected", expected).withColumn("score", excess * excess / (F.col("expected") + 1))
+    best = Window.partitionBy("day").orderBy(F.col("score").desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "count", "expected", "score"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import (order_amounts, order_reject_reason, parse_orders,
                                         parse_rules, rule_reject_reason, timed_reject_reason)
 from eventide.operators.dedup import distinct_deliveries
-from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold, split_reward_fold
+from eventide.operators.rewards import NO_RULE, REWARDED, reward_counts_on_grid, reward_fold, split_reward_fold, undone_rewards
 from eventide.operators.rules import asof_rule, latest_rules, merge_rules, rule_versions as versions_of
 from eventide.operators.scan import ScanSpec, bucket_width, prefix_scan
 from eventide.plans.common import write_and_read, written_once
@@ -160,6 +160,14 @@ def threshold_reward_job(spark: SparkSession, tables_dir: str, work: str | None
     return written.filter(F.col("status") == REWARDED).select(*REWARD_COLUMNS)
 
 
+def reward_clawback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewards that later returns undo: the goods sent back take the spend that earned the
+    reward below its threshold again."""
+    changes = reward_trace(spark, tables_dir).where((F.col("status") == REWARDED) | (F.col("amount") < 0))
+    return undone_rewards(write_and_read(spark, changes, "reward_clawback_job", "changes")).select(
+        *REWARD_COLUMNS, "undone_seq", "remaining")
+
+
 def reward_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders that earned nothing, with their total and why."""
     work = new_work_dir(spark, "reward_audit")

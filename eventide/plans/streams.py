@@ -27,7 +27,7 @@ from eventide.session import new_work_dir
 from eventide.sources import ranges, replay
 from eventide.sources.tables import MEASUREMENTS, MESSAGE_LOG, SCHEMAS, read_table
 from eventide.streaming import operators as S
-from eventide.streaming.scans import ExpiringSums, PairAverages, Rewards, Routes, RunningTotals, WordTotals
+from eventide.streaming.scans import ExpiringSums, PairAverages, Rewards, Routes, RunningTotals, ValueAlerts, WordTotals
 from eventide.streaming.state import StateTable
 from eventide.streaming.watermark import (WatermarkedEvents, WatermarkedSessions, WatermarkedWindows, is_late, latest_state,
                                           open_windows)
@@ -84,6 +84,15 @@ def stream_pair_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.result()
 
 
+def measurement_alert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for each measurement that lies more than three standard deviations from
+    the mean of at least ten earlier values of its key."""
+    work = new_work_dir(spark, "measurement_alert_job")
+    alerts = ValueAlerts(spark, work)
+    _in_ranges(spark, tables_dir, ["measurements"], work, alerts)
+    return alerts.result()
+
+
 def _with_values(feeds: dict[str, DataFrame]) -> DataFrame:
     return feeds["measurements"].where("value is not null").select("seq", "key", "value")
 

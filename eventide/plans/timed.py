@@ -10,6 +10,7 @@ from eventide.functions.parsing import drop_sentinel_events as drop_sentinels
 from eventide.functions.parsing import parse_timed_events
 from eventide.operators import eventtime as et
 from eventide.operators.dedup import distinct_deliveries
+from eventide.operators.peaks import busiest_span
 from eventide.operators.scan import add_bucket
 from eventide.plans.common import write_and_read
 from eventide.session import new_work_dir
@@ -143,6 +144,18 @@ def hourly_device_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "readings", "first_ms", "last_ms"))
 
 
+def busiest_minute_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, the minute of event time with the most readings, to plan for peak load.
+    Late readings count like all others."""
+    return busiest_span(clean_events(spark, tables_dir), ["key"], span_ms=60_000)
+
+
+def late_drop_blame_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices whose fast clocks push the shared watermark ahead, so that readings of other
+    devices come too late for their windows."""
+    return et.late_drop_blame(clean_events(spark, tables_dir, dedup=False), delay_ms=DELAY_MS, size_ms=WINDOW_MS, dedup=ONCE)
+
+
 #: Size of a lateness summary.  With 2,000 a rank is off by less than 0.2 % of the rows
 #: in nearly all cases; the summary then takes up to some tens of kilobytes.
 SUMMARY_SIZE = 2000

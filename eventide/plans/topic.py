@@ -83,6 +83,12 @@ def word_count_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_counts(toks, ["day"]).select("day", "word", "count")
 
 
+def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the 20 lower-cased words whose use rose most beyond what the week before
+    leads one to expect."""
+    return W.trending_words(write_and_read(spark, word_count_per_day(spark, tables_dir), "trending_words_job", "days"))
+
+
 def new_words_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: words seen for the first time that day, and distinct
     words that day."""

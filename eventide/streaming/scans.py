@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import order_amounts, parse_orders, parse_rules
+from eventide.operators.outliers import SUMS, far_values, sums_before, with_sums
 from eventide.operators.rewards import START_SINCE, START_TOTAL, reward_fold, state_after
 from eventide.operators.rules import asof_rule, latest_rules, route_by_substring
 from eventide.operators.scan import DEFAULT_ROWS_PER_BUCKET, ScanSpec, prefix_scan
@@ -91,6 +92,28 @@ class PairAverages:
         return self.spark.read.parquet(f"{self.work}/pairs").drop("batch")
 
 
+class ValueAlerts:
+    """Values far from what their key has sent before, appended to ``<work>/alerts`` in the
+    batch in which they arrive.  State: the exact sums of each key's values."""
+
+    def __init__(self, spark: SparkSession, work: str):
+        self.spark, self.work, self.sums = spark, work, StateTable(spark, f"{work}/sums", ["key"])
+
+    def __call__(self, feeds: Feeds, batch_id: int) -> None:
+        new = with_sums(feeds["measurements"].where("value is not null").select("key", "seq", "value"))
+        before = self.sums.rows(batch_id, new)
+        rows = new if before is None else new.unionByName(before, allowMissingColumns=True)
+        path = f"{self.work}/summed/batch={batch_id}"
+        sums_before(rows, ["key"], dedup=["seq"], stats_from=new.select("seq")).write.mode("overwrite").parquet(path)
+        summed = self.spark.read.parquet(path)
+        far_values(summed.where("value is not null"), ["key"]).write.mode("overwrite").parquet(f"{self.work}/alerts/batch={batch_id}")
+        after = [(F.col(c) + F.col(f"{c}_before")).alias(c) for c in SUMS]
+        self.sums.write(summed.groupBy("key").agg(F.max_by(F.struct("seq", *after), "seq").alias("_v")).select("key", "_v.*"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/alerts").drop("batch")
+
+
 class Rewards:
     """The threshold reward fold over ``order_feed`` and ``rule_feed``; every valid order
     goes to ``<work>/trace`` with what became of it.  State: the rule in force per category,
