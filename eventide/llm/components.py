@@ -38,8 +38,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     star around its least node in a number of rounds that grows with the
     logarithm of the component's size.  Each round is written to the shared
     folder.  Self links and null ends are ignored; no links give no rows."""
-    edges = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
+    # Filtered first: the links' own columns may be called "node" or "other" too.
+    edges = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
     before = None
     while True:
         edges = saved(edges, "links")
