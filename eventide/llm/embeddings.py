@@ -21,6 +21,8 @@ BLOCK_ROWS, MAX_BLOCKS = 4096, 1024
 #: Principal dimensions whose ranges tell that two blocks are apart.
 BOX_DIMS = 16
 ROWS_AT_ONCE = 256
+#: Most bytes of neighbouring blocks that a task takes from each side.
+RUN_BYTES = 1 << 26
 
 
 def _units(arrays: list, dims: int) -> np.ndarray:
@@ -134,7 +136,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col:
     Equal vectors are joined as one, with their number.  Distinct vectors are
     sorted along a grid of cells as wide as the greatest distance of a link, cut
     into blocks, and blocks are compared unless their ranges are provably apart.
-    Links are counted, not listed: each pair of blocks returns one row per vector."""
+    Links are counted, not listed: each pair of blocks returns one row per vector.  Tasks
+    compare runs of neighbouring blocks, so a vector is sent once per run, not once per block."""
     reach = math.sqrt(2 - 2 * min_cosine) * (1 + 1e-9)
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = finite & F.exists(vector_col, lambda x: x != 0)
@@ -163,20 +166,33 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col:
     ranges = placed.groupBy("block").agg(*[f(F.col("along")[d]) for f in (F.min, F.max) for d in range(boxed)])
     boxes = np.array(sorted(map(tuple, ranges.collect())))
     pairs = near_intervals(boxes[:, 1:boxed + 1], boxes[:, boxed + 1:], reach)
+    # A task compares two runs of neighbouring blocks, as long as every core still has work.
+    run = min(math.isqrt(len(pairs) // (2 * vectors.sparkSession.sparkContext.defaultParallelism)), RUN_BYTES // (8 * dims * BLOCK_ROWS))
+    run = max(run, 1)
     number = boxes[:, 0].astype(int).tolist()
-    turns = pd.DataFrame([(number[x], task, side) for task, (i, j) in enumerate(pairs)
-                          for side, x in enumerate((i, j)) if side == 0 or i != j], columns=["block", "task", "side"])
+    turns = pd.DataFrame([(number[x], task, side) for task, runs in enumerate(sorted({(i // run, j // run) for i, j in pairs}))
+                          for side, r in enumerate(sorted(set(runs))) for x in range(r * run, min((r + 1) * run, len(number)))],
+                         columns=["block", "task", "side"])
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["side", "node"], ignore_index=True)
-        unit = np.frombuffer(b"".join(part["unit"]), np.float64).reshape(len(part), dims)
-        n = int((part["side"] == 0).sum())
-        same, node, copies = n == len(part), part["node"].to_numpy(), part["copies"].to_numpy(np.float64)
-        right = unit if same else unit[n:]
-        links, label = join_blocks(unit[:n], right, np.concatenate([copies, copies]) if same else copies, min_cosine, same)
-        links, label = links[:len(part)], label[:len(part)]
-        hit = links > 0
-        return pd.DataFrame({"node": node[hit], "links": links[hit].astype(np.int64), "to": node[label[hit]]})
+        blocks = []
+        for (side, _), rows in part.sort_values("node").groupby(["side", "block"]):
+            unit = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), dims)
+            along = unit @ grid.axes[:, :boxed]
+            blocks.append((side, unit, rows["node"].to_numpy(), rows["copies"].to_numpy(np.float64), along.min(0), along.max(0)))
+        found, within = [], blocks[-1][0] == 0
+        for x, (side, left, ids, copies, low, high) in enumerate(blocks):
+            for other, right, more_ids, more_copies, from_, to in blocks[x if within else x + 1:]:
+                gap = np.maximum(np.maximum(from_ - high, low - to), 0)
+                if (side == other and not within) or np.linalg.norm(gap) > reach:
+                    continue
+                same = right is left
+                links, label = join_blocks(left, right, np.concatenate([copies, more_copies]), min_cosine, same)
+                node = ids if same else np.concatenate([ids, more_ids])
+                links, label = links[:len(node)], label[:len(node)]
+                hit = links > 0
+                found.append(pd.DataFrame({"node": node[hit], "links": links[hit].astype(np.int64), "to": node[label[hit]]}))
+        return pd.concat(found) if found else pd.DataFrame({"node": [], "links": [], "to": []}, dtype=np.int64)
 
     found = saved(placed.drop("along").join(F.broadcast(vectors.sparkSession.createDataFrame(turns)), "block")
                   .groupBy("task").applyInPandas(compare, "node long, links long, to long"), "vector-links")

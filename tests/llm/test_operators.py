@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from eventide.llm import chat, embeddings, html, licences, mixing, packing, quality, simhash, substrings, urls
+from eventide.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, stats string, component long"
 
@@ -28,12 +29,18 @@ def texts():
 
 
 def test_components_join_a_long_chain_and_a_hub(spark):
-    from eventide.llm.components import connected_components
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(5, 5), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()))
     assert got == {i: 0 for i in range(1, 21)} | {i: 100 for i in range(101, 140)}
 
 
+def test_components_whatever_the_columns_are_called(spark):
+    links = [(1, 5), (5, 3), (9, 5), (7, 8), (2, 2), (None, 4)]
+    for a, b in (("node", "to"), ("to", "node"), ("other", "node"), ("a", "b")):
+        got = connected_components(spark.createDataFrame(links, f"{a} long, {b} long"), a, b)
+        assert {tuple(r) for r in got.collect()} == {(5, 1), (3, 1), (9, 1), (8, 7)}
+
+
 def test_hamming_links_connect_what_differs_in_two_bits(spark):
     rng = random.Random(1)
     values = list({(rng.getrandbits(64) if i % 4 else 0xF0F0) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for i in range(200)})
@@ -122,6 +129,28 @@ def test_block_follows_aliases_and_allow_wins(spark):
     assert {r["page_id"]: r["verdict"] for r in got.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def least_reachable(linked):
+    least = np.arange(len(linked))
+    while True:
+        now = np.where(linked, least, len(least)).min(1)
+        if (now == least).all():
+            return least.tolist()
+        least = now
+
+
+def test_vectors_in_runs_of_blocks_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(40, 6))[rng.integers(0, 40, 900)] + rng.normal(size=(900, 6)) * .12
+    v[500:540] = v[7]
+    got = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(spark.createDataFrame(
+        [(i, r.tolist()) for i, r in enumerate(v)], "vec_id long, embedding array<double>")).collect()}
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    linked = u @ u.T >= .95
+    assert [got[i]["n_links"] for i in range(900)] == (linked.sum(1) - 1).tolist()
+    assert [got[i]["component_id"] for i in range(900)] == least_reachable(linked)
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     v = rng.normal(size=(300, 8))
@@ -132,6 +161,7 @@ def test_vectors_match_all_pairs(spark):
     u = v / np.linalg.norm(v, axis=1, keepdims=True)
     links = (u @ u.T >= .95).sum(1) - 1
     assert [got[i]["n_links"] for i in range(300)] == links.tolist()
+    assert [got[i]["component_id"] for i in range(300)] == least_reachable(u @ u.T >= .95)
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i in range(300, 304))
 
 
