@@ -2,7 +2,8 @@
 
 ``STAGES`` lists (name, function).  Each function takes the session, the documents
 that the stage before it kept, and the folder of the corpus tables.  ``run`` applies
-them in order and writes each stage's result, so a failed run loses one stage.
+them in order and writes each stage's result, so a run that goes on in the folder of a
+failed one repeats one stage at most.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm import mixing, packing, quality, queries, simhash, substrings
-from eventide.llm.common import saved, table
+from eventide.llm.common import table
+from eventide.plans.common import written_once
+from eventide.session import new_work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,13 @@ STAGES = [("quality rules", quality_rules), ("near duplicates", near_duplicates)
           ("target mixture", target_mixture), ("packing", packed)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Each stage's result is written to ``work``, by default a new folder.  With the folder
+    of a run that was stopped, the stages it had finished are read, not computed again."""
+    work, docs = work or new_work_dir(spark, "corpus_pipeline"), table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = written_once(spark, work, name.replace(" ", "-"), lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+        docs = spark.read.parquet(path)
     return docs
