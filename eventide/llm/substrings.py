@@ -17,8 +17,9 @@ from eventide.llm.common import free_shuffles, input_bytes, saved, utf8
 
 #: Bytes of a repeated window, and of the piece of it that is its first digit.
 DEPTH, PIECE = 50, 24
-#: Text bytes that are handled at once, and whose suffixes meet in one group.
-BLOCK_BYTES, GROUP_BYTES = 1 << 20, 8 << 20
+#: Text bytes that are handled at once, and whose suffixes meet in one group.  Each block
+#: sends a row to each group, so both are as large as a task's memory allows.
+BLOCK_BYTES, GROUP_BYTES = 4 << 20, 16 << 20
 AT_ONCE = 1 << 17
 ASK = "bucket long, block long, key binary, first binary, run binary, marks binary"
 ANSWER = "block long, key binary, first binary, several binary"
@@ -32,16 +33,28 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """The windows of one text, in runs of neighbours that share their least-hashed
-    piece (``start``, ``count``, ``piece``).  Equal windows have equal pieces, in
-    whatever document they stand, and a text has about one run for 14 bytes."""
-
-    def __init__(self, text: bytes):
-        raw = np.frombuffer(text, np.uint8)
-        self.words = np.zeros(max(0, len(text) - 7), np.uint64)
+    """The windows of the texts of one block, in runs of neighbours that share their
+    least-hashed piece (``start``, ``count``, ``piece``, and the text's number, ``text``).  Equal
+    windows have equal pieces, in whatever document they stand, and a text has about one
+    run for 14 bytes.  Places count from the first text's start; no window crosses texts.
+    Only texts with an id (``ids``) that hold a window take part."""
+
+    def __init__(self, ids: list[int | None], texts: list[bytes]):
+        chosen = [i for i, t in enumerate(texts) if ids[i] is not None and len(t) >= DEPTH]
+        raw = np.frombuffer(b"".join([texts[i] for i in chosen]), np.uint8)
+        self.number, self.ids = np.array(chosen, np.int64), np.array([ids[i] for i in chosen], np.int64)
+        self.end = np.cumsum([len(texts[i]) for i in chosen], dtype=np.int64)
+        self.begin = np.concatenate([[0], self.end[:-1]])[:len(chosen)]
+        self.words = np.zeros(max(0, len(raw) - 7), np.uint64)
+        cuts = [0]
+        for begin, end in zip(self.begin.tolist(), self.end.tolist(), strict=True):
+            if end - cuts[-1] > AT_ONCE:
+                cuts += range(begin, end, AT_ONCE)
         found = []
-        for at in range(0, len(text) - DEPTH + 1, AT_ONCE):
-            word = raw[at:at + AT_ONCE + DEPTH - 1].astype(np.uint64)
+        for at, stop in zip(cuts, [*cuts[1:], len(raw)], strict=True):
+            word = raw[at:stop + DEPTH - 1].astype(np.uint64)
+            if at == stop or len(word) < DEPTH:
+                continue
             for n in (1, 2, 4):  # the eight bytes from each place on
                 word = word[:-n] | word[n:] << np.uint64(8 * n)
             self.words[at:at + len(word)] = word
@@ -54,10 +67,17 @@ class Suffixes:
                 width *= 2
             if span > width:
                 least = np.minimum(least[:width - span], least[span - width:])
-            start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+            new = np.concatenate([[True], least[1:] != least[:-1]])
+            first, last = np.searchsorted(self.begin, [at, at + len(new)])
+            new[self.begin[first:last] - at] = True
+            start = np.flatnonzero(new)
             found.append((start + at, np.diff(start, append=len(least)), least[start]))
         nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        self.start, self.count, self.piece = (np.concatenate(x) for x in zip(nothing, *found, strict=True))
+        start, count, piece = (np.concatenate(x) for x in zip(nothing, *found, strict=True))
+        text = np.searchsorted(self.end, start, "right")
+        count = np.minimum(count, self.end[text] - DEPTH + 1 - start)
+        inside = count > 0
+        self.start, self.count, self.piece, self.text = start[inside], count[inside], piece[inside], text[inside]
 
     def windows(self, start: np.ndarray) -> np.ndarray:
         """Hashes of the windows at ``start``."""
@@ -161,30 +181,35 @@ class Found:
         return (self.key[at] == key) & (at < len(self.key) - 1), self.first[at], self.several[at]
 
 
-def _edge_windows(text: Suffixes, pieces: Found) -> np.ndarray:
-    """Starts of the windows whose piece is shared by documents with other runs."""
-    known, _, several = pieces.look_up(text.piece)
+def _edge_windows(block: Suffixes, pieces: Found) -> tuple[np.ndarray, np.ndarray]:
+    """Starts, and numbers of the texts, of the windows whose piece is shared by documents
+    with other runs."""
+    known, _, several = pieces.look_up(block.piece)
     chosen = np.flatnonzero(known & several)
-    count = text.count[chosen]
-    return np.repeat(text.start[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
-
-
-def _repeated(text: bytes, doc: int | None, pieces: Found, windows: Found) -> list[tuple[int, int]]:
-    """The maximal ranges of ``text`` that stand in a document with a smaller id."""
-    if doc is None or len(text) < DEPTH:
-        return []
-    own = Suffixes(text)
-    known, first, several = pieces.look_up(own.piece)
-    whole = known & ~several & (first < doc)
-    edge = _edge_windows(own, pieces)
-    known, first, _ = windows.look_up(own.windows(edge))
-    edge = edge[known & (first < doc)]
-    start = np.concatenate([own.start[whole], edge])
-    end = np.concatenate([own.start[whole] + own.count[whole] - 1, edge]) + DEPTH
+    count = block.count[chosen]
+    return np.repeat(block.start[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum()), np.repeat(block.text[chosen], count)
+
+
+def _repeated(ids: list[int | None], texts: list[bytes], pieces: Found, windows: Found) -> list[list[tuple[int, int]]]:
+    """For each of a block's texts, its maximal ranges that stand in a document with a
+    smaller id."""
+    block, spans = Suffixes(ids, texts), [[] for _ in texts]
+    known, first, several = pieces.look_up(block.piece)
+    whole = known & ~several & (first < block.ids[block.text])
+    edge, text = _edge_windows(block, pieces)
+    known, first, _ = windows.look_up(block.windows(edge))
+    own = known & (first < block.ids[text])
+    start = np.concatenate([block.start[whole], edge[own]])
+    end = np.concatenate([block.start[whole] + block.count[whole] - 1, edge[own]]) + DEPTH
+    text = np.concatenate([block.text[whole], text[own]])
     order = np.argsort(start)
-    start, end = start[order], np.maximum.accumulate(end[order])
-    new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])[:len(start)])
-    return list(zip(start[new].tolist(), end[np.append(new[1:], len(end))[:len(new)] - 1].tolist(), strict=True))
+    start, end, text = start[order], np.maximum.accumulate(end[order]), text[order]
+    new = np.flatnonzero(np.concatenate([[True], (start[1:] > end[:-1]) | (text[1:] != text[:-1])])[:len(start)])
+    start, end, text = start[new], end[np.append(new[1:], len(end))[:len(new)] - 1], text[new]
+    begin = block.begin[text]
+    for i, a, b in zip(block.number[text].tolist(), (start - begin).tolist(), (end - begin).tolist(), strict=True):
+        spans[i].append((a, b))
+    return spans
 
 
 def _in_blocks(docs: DataFrame) -> DataFrame:
@@ -242,25 +267,18 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[list[
     def first_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block, (_, ids, texts) in zip(b.column(0).to_pylist(), _read(b.column(1)), strict=True):
-                own = [(i, Suffixes(t)) for i, t in zip(ids, texts, strict=True) if i is not None and len(t) >= DEPTH]
-                if own:
-                    yield packed(_questions(
-                        block, buckets, np.repeat([i for i, _ in own], [len(s.piece) for _, s in own]),
-                        np.concatenate([s.piece for _, s in own]), np.concatenate([s.whole_runs() for _, s in own])))
+                own = Suffixes(ids, texts)
+                if len(own.piece):
+                    yield packed(_questions(block, buckets, own.ids[own.text], own.piece, own.whole_runs()))
 
     def second_digit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block, (_, ids, texts), known in zip(b.column(0).to_pylist(), _read(b.column(1)), b.column(2).to_pylist(),
                                                      strict=True):
-                pieces, keys, owners = Found(known), [], []
-                for i, t in zip(ids, texts, strict=True):
-                    if i is not None and len(t) >= DEPTH:
-                        text = Suffixes(t)
-                        keys.append(text.windows(_edge_windows(text, pieces)))
-                        owners.append(np.full(len(keys[-1]), i))
-                if keys:
-                    key = np.concatenate(keys)
-                    yield packed(_questions(block, buckets, np.concatenate(owners), key, None))
+                own = Suffixes(ids, texts)
+                edge, text = _edge_windows(own, Found(known))
+                if len(edge):
+                    yield packed(_questions(block, buckets, own.ids[text], own.windows(edge), None))
 
     def answered(questions: DataFrame, name: str) -> DataFrame:
         out = saved(questions.groupBy("bucket").applyInPandas(_answers, ANSWER), f"{name}-by-bucket")
@@ -274,8 +292,7 @@ def remove_repeats(docs: DataFrame, finish: Callable[[pa.RecordBatch, list[list[
     def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for (rows, ids, texts), p, w in zip(_read(b.column(0)), b.column(1).to_pylist(), b.column(2).to_pylist(), strict=True):
-                p, w = Found(p), Found(w)
-                yield finish(rows, [_repeated(t, i, p, w) for i, t in zip(ids, texts, strict=True)])
+                yield finish(rows, _repeated(ids, texts, Found(p), Found(w)))
 
     return (blocks.join(pieces, "block", "left").join(windows, "block", "left")
             .select("docs", "pieces", "windows").mapInArrow(last, schema))

@@ -268,3 +268,18 @@ def test_mix_keeps_rows_without_an_id(spark, texts):
     docs = documents(spark, [(None, t) for _, t in texts] + [(1, "one")])
     none = spark.createDataFrame([], "doc_id long, domain string")
     assert sorted(map(str, mixing.mix(docs, none, {"good": 1.0}).collect())) == sorted(map(str, docs.collect()))
+
+
+def test_windows_of_a_block_stay_within_their_texts():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("ab c", k=k)).encode() for k in (0, 49, 50, 51, 400, 3000)] + [b"x" * 300_000, b"x" * 70, b"ab" * 90]
+    ids = [9, 8, 7, 6, None, 5, 4, 3, 2]
+    block = substrings.Suffixes(ids, texts)
+    start, count, piece = [], [], []
+    for k, (i, t) in enumerate(zip(ids, texts, strict=True)):
+        alone = substrings.Suffixes([i], [t])
+        own = block.number[block.text] == k
+        assert alone.count.sum() == (0 if i is None else max(0, len(t) - 49))
+        begin = sum(len(x) for x, j in zip(texts[:k], ids[:k], strict=True) if j is not None and len(x) >= 50)
+        assert np.array_equal(block.start[own] - begin, alone.start) and np.array_equal(block.count[own], alone.count)
+        assert np.array_equal(block.piece[own], alone.piece) and np.array_equal(block.whole_runs()[own], alone.whole_runs())
