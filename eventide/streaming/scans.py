@@ -213,6 +213,34 @@ class ExpiringSums:
         return self.spark.read.parquet(f"{self.work}/runs").drop("batch")
 
 
+class UnwrittenSums:
+    """Running sums per key that expire ``ttl_ms`` after the batch that last wrote them, by
+    the time at which batches begin; appended to ``<work>/sums``, with ``restarted`` where a
+    key has no sum to go on from.  State: each key's sum, and when it was written."""
+
+    def __init__(self, spark: SparkSession, work: str, ttl_ms: int = 5000):
+        self.spark, self.work, self.ttl = spark, work, ttl_ms * 1000
+        self.totals = StateTable(spark, f"{work}/totals", ["key"])
+
+    def __call__(self, feeds: Feeds, batch_id: int, now: int) -> None:
+        new = feeds["measurements"].where("value is not null").select("key", "seq", "value", F.lit(False).alias("carried"))
+        before, rows = self.totals.rows(batch_id, new), new
+        if before is not None:
+            alive = before.where(F.col("written") + self.ttl > now)
+            rows = new.unionByName(alive.select("key", "seq", F.col("total").alias("value"), F.lit(True).alias("carried")))
+        path = f"{self.work}/sums/batch={batch_id}"
+        summed = prefix_scan(rows, ["key"], ["seq"], [ScanSpec("total", "sum", "value"), ScanSpec("earlier", "count", "value", inclusive=False)],
+                             dedup=["seq"], stats_from=new.select("seq"))
+        summed.where("not carried").select("seq", "key", "value", "total", (F.col("earlier") == 0).alias("restarted")).write.mode(
+            "overwrite").parquet(path)
+        last = F.max_by(F.struct("seq", "total"), "seq").alias("_v")
+        self.totals.write(self.spark.read.parquet(path).groupBy("key").agg(last).select(
+            "key", "_v.*", F.lit(now).cast("long").alias("written")), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/sums").drop("batch")
+
+
 class WordTotals:
     """Total count of every word.  A batch writes the totals of its own words only.
     ``tokens`` makes the token rows of a batch, each message once."""

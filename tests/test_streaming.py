@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.plans import measures, orders, routes, streams, timed, topic
 from eventide.sources import replay
 from eventide.streaming import operators
+from eventide.streaming.scans import UnwrittenSums
 from eventide.streaming.watermark import WatermarkedWindows, open_windows
 from tests.brute import INT, decode, messages, raw_tokens, lower_tokens
 from tests.compare import assert_same, spark_rows
@@ -109,6 +110,17 @@ def test_stream_ttl_sum_wall_clock(spark, tables):
             assert r["total"] == r["value"]
 
 
+def test_sums_expire_after_five_seconds_without_a_write(spark):
+    sums = UnwrittenSums(spark, tempfile.mkdtemp(prefix="unwritten-"))
+    batches = [(0, [(1, 7, 10), (2, 8, 1), (2, 8, 1), (3, 7, 5)]), (4_999_999, [(4, 7, 1), (5, 9, None)]), (9_000_000, [(6, 7, 2), (7, 8, 3)]),
+               (14_000_000, [(8, 7, 4), (9, 7, 4)])]
+    for batch_id, (now, rows) in enumerate(batches):
+        sums({"measurements": spark.createDataFrame(rows, "seq long, key long, value long")}, batch_id, now)
+    got = sums.result().orderBy("seq").select("seq", "total", "restarted").collect()
+    assert [tuple(r) for r in got] == [(1, 10, True), (2, 1, True), (3, 15, False), (4, 16, False), (6, 18, False), (7, 3, True),
+                                       (8, 4, True), (9, 8, False)]
+
+
 def test_copies_within_and_across_batches_count_once(spark):
     folder = tempfile.mkdtemp(prefix="copies-")
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
