@@ -5,6 +5,7 @@ neither shuffled nor sent to Python."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -14,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.common import saved
+
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -147,29 +150,33 @@ def _as_column(node, names: list[str], seen: Column) -> Column:
         _as_column(node.rightChild(), names, seen))
 
 
-def fit(docs: DataFrame, max_documents: int = 50_000, precision: float = 0.95, least: int = 20,
-        text_col: str = "text") -> Judge:
-    """Trees fitted on the candidates of about ``max_documents`` documents, chosen by a
-    hash of their text.  Strict matches that are valid are the examples of personal data,
-    all other candidates the counterexamples.
+#: Distinct candidates of one task while trees are fitted.
+ROWS_PER_TASK = 100_000
+
+
+def fit(docs: DataFrame, precision: float = 0.95, least: int = 20, text_col: str = "text") -> Judge:
+    """Trees fitted on the candidates of all documents.  Strict matches that are valid are
+    the examples of personal data, all other candidates the counterexamples.
 
     A third of the texts is held out.  There, of the candidates that score at least a
     kind's cutoff, ``precision`` are right, and there are at least ``least``; a kind for which no
     cutoff does that gets none, and only its strict matches count."""
-    n = docs.count()
-    key = F.pmod(F.xxhash64(text_col), F.lit(3_000_000))
-    found = (docs.where(key < 3_000_000 * min(1.0, max_documents / max(n, 1)))
-             .select((key % 3 == 0).alias("held_out"), F.explode(candidates(F.col(text_col))).alias("c")))
+    held_out = F.pmod(F.xxhash64(text_col), F.lit(3)) == 0
+    found = docs.select(held_out.alias("held_out"), F.explode(candidates(F.col(text_col))).alias("c"))
     names = list(features(F.col("c")))
     rows = found.select("held_out", F.col("c.kind").alias("of"), F.col("c.sure").cast("double").alias("label"),
                         *[v.alias(k) for k, v in features(F.col("c")).items()])
     # Few distinct rows, each with its count, hold all that the trees can learn.
-    rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")).coalesce(1).persist()
+    rows = saved(rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")), "candidates")
+    n = rows.count()
+    rows = rows.coalesce(1 + n // ROWS_PER_TASK).persist()
     try:
         learn = rows.where("not held_out")
         if learn.select("label").distinct().count() < 2:
             return Judge()
-        model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=1).fit(
+        # With so many bins, places to split are sought among all rows, not in a part of them.
+        bins = max(32, math.isqrt(n) + 1)
+        model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, maxBins=bins, seed=1).fit(
             VectorAssembler(inputCols=names, outputCol="features").transform(learn))
         trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 

@@ -75,3 +75,11 @@ def test_trees_accept_what_looks_like_strict_matches(spark, judge):
 def test_nothing_to_learn_from(spark):
     assert personal.fit(spark.createDataFrame([], "text string")).cutoffs == {}
     assert personal.fit(spark.createDataFrame([("plain",), (None,)], "text string")).cutoffs == {}
+
+
+def test_formats_that_few_documents_have_are_learnt(spark):
+    rng = random.Random(14)
+    rows = [f"tel +1 ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)} now" for _ in range(150)]
+    rows += [f"chapter {rng.randrange(10, 99)}.{rng.randrange(10, 99)} in {i}-{i + 11}" for i in range(400)]
+    plain = spark.range(400_000).select(F.concat(F.lit("plain "), F.col("id")).alias("text"))
+    assert "phone" in personal.fit(plain.unionByName(spark.createDataFrame([(t,) for t in rows], "text string"))).cutoffs
