@@ -78,6 +78,14 @@ def cell(terms: np.ndarray) -> np.ndarray:
     return (terms.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
 
 
+def distinct(cells: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Each of ``cells`` once, in no order.  ``place`` is any table of ``CELLS`` numbers, which
+    is written over; that takes less time than sorting."""
+    at = np.arange(len(cells), dtype=place.dtype)
+    place[cells] = at
+    return cells[place[cells] == at]
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Statistics of all documents: their number, their mean tokens, and in how many of them
@@ -97,7 +105,6 @@ class Corpus:
         cells = cell(terms_of(ids))
         if len(cells) > 256:  # an eighth of the terms, the same ones everywhere, draws as well
             cells = cells[cells & 7 == 0]
-        cells = np.unique(cells)
         n = self.in_documents[cells]
         cells, n = cells[n > 1], n[n > 1]
         if not len(cells):
@@ -112,10 +119,10 @@ class Corpus:
 def survey(tokens: DataFrame) -> Corpus:
     """Count documents, tokens and terms over all of ``tokens`` (doc_id, ids)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CELLS, np.int64)
+        seen, place = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int32)
         for b in batches:
             for x in b.column(1).to_pylist():
-                seen[np.unique(cell(terms_of(np.frombuffer(x, "<u2"))))] += 1
+                seen[distinct(cell(terms_of(np.frombuffer(x, "<u2"))), place)] += 1
         cells = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(seen[cells])], ["cell", "n"])
 
@@ -130,22 +137,31 @@ class Index:
     """BM25 over the terms of the documents of one shard, weighted as in the whole corpus."""
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus, k1: float = 1.2, b: float = 0.75):
-        pairs = [np.unique(terms_of(d), return_counts=True) for d in docs]
-        owner = np.repeat(np.arange(len(docs)), [len(p[0]) for p in pairs])
-        terms, term = np.unique(np.concatenate([p[0] for p in pairs]), return_inverse=True)
-        times = np.concatenate([p[1] for p in pairs]).astype(np.float64)
         size = np.array([len(d) for d in docs], np.float64)
-        in_docs = np.bincount(term, minlength=len(terms))
-        weight = corpus.idf(terms)[term] * times * (k1 + 1) / (times + k1 * (1 - b + b * size[owner] / corpus.mean_tokens))
-        order = np.argsort(term, kind="stable")
-        self.owner, self.weight = owner[order], weight[order]
-        self.start = np.concatenate([[0], np.cumsum(in_docs)])
+        # One sort by (term, document) finds all distinct pairs and how often each occurs.
+        pairs = np.concatenate([terms_of(d).astype(np.uint64) << np.uint64(32) | np.uint64(i) for i, d in enumerate(docs)])
+        pairs.sort()
+        at = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)])
+        times = np.diff(at, append=len(pairs)).astype(np.float64)
+        owner, terms = (pairs[at] & np.uint64(0xFFFFFFFF)).astype(np.int64), (pairs[at] >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])[:len(terms)])
+        in_docs = np.diff(first, append=len(terms))
+        weight = np.repeat(corpus.idf(terms[first]), in_docs) * times * (k1 + 1) / (
+            times + (k1 * (1 - b + b * size / corpus.mean_tokens))[owner])
+        self.owner, self.weight, self.start = owner, weight, np.append(first, len(terms))
         # Each document's query: its heaviest terms that other documents have too.
-        weight[in_docs[term] < 2] = 0
-        best = np.lexsort((-weight, owner))
-        rank = np.arange(len(best)) - np.searchsorted(owner[best], np.arange(len(docs)))[owner[best]]
-        best = best[(rank < QUERY_TERMS) & (weight[best] > 0)]
-        self.query, self.asks = term[best], np.searchsorted(owner[best], np.arange(len(docs) + 1))
+        shared = np.flatnonzero(np.repeat(in_docs > 1, in_docs) & (weight > 0))
+        shared = shared[np.argsort(owner[shared].astype(np.uint16 if len(docs) <= 1 << 16 else np.int64), kind="stable")]
+        ends = np.searchsorted(owner[shared], np.arange(len(docs) + 1))
+        best = [shared[:0]]
+        for own in (shared[a:z] for a, z in zip(ends[:-1], ends[1:], strict=True)):
+            if len(own) > QUERY_TERMS:
+                heavy = weight[own]
+                own = own[heavy >= np.partition(heavy, -QUERY_TERMS)[-QUERY_TERMS]]
+                own = own[np.argsort(-weight[own], kind="stable")[:QUERY_TERMS]]
+            best.append(own)
+        self.query = np.repeat(np.arange(len(first)), in_docs)[np.concatenate(best)]
+        self.asks = np.cumsum([len(x) for x in best])
 
     def neighbours(self, doc: int, used: np.ndarray) -> np.ndarray:
         """The unused documents that share terms with ``doc``, best first."""

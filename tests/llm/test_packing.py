@@ -40,3 +40,25 @@ def test_related_documents_meet_across_shards(spark, monkeypatch):
     assert (packed["sequence_id"] // (1 << 40)).nunique() > 10
     # By chance one neighbour in 60 has the same topic.
     assert (topic[1:] == topic[:-1])[inside].mean() > 0.6
+
+
+def test_queries_ask_for_the_heaviest_shared_terms():
+    rng = np.random.default_rng(7)
+    docs = [rng.integers(2, 9, size).astype("<u2") for size in (1, 2, 90, 300, 300, 40)]
+    place = np.zeros(packing.CELLS, np.int32)
+    seen = np.zeros(packing.CELLS, np.int64)
+    for d in docs:
+        cells = packing.cell(packing.terms_of(d))
+        assert sorted(packing.distinct(cells, place)) == sorted(set(cells.tolist()))
+        seen[np.unique(cells)] += 1
+    corpus = packing.Corpus(len(docs), float(np.mean([len(d) for d in docs])), seen)
+    index = packing.Index(docs, corpus)
+    terms = [packing.terms_of(d).tolist() for d in docs]
+    known = sorted({t for own in terms for t in own})
+    for i, own in enumerate(terms):
+        norm = 1.2 * (0.25 + 0.75 * len(docs[i]) / corpus.mean_tokens)
+        weight = {t: corpus.idf(np.array([t]))[0] * own.count(t) * 2.2 / (own.count(t) + norm)
+                  for t in set(own) if sum(t in other for other in terms) > 1}
+        best = sorted(weight, key=lambda t: (-weight[t], t))[:packing.QUERY_TERMS]
+        asked = [known[t] for t in index.query[index.asks[i]:index.asks[i + 1]]]
+        assert sorted(round(weight[t], 9) for t in asked) == sorted(round(weight[t], 9) for t in best)
