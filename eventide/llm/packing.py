@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -27,6 +29,9 @@ SHARD_BYTES = 8 << 20
 QUERY_TERMS = 32
 #: Terms are counted over the corpus in a table of this many cells, which they share by hash.
 CELLS = 1 << 18
+#: Between words, the last but one character of white space.  No token goes on after it.
+#: The separators 1C to 1F are white space in Python but not in the vocabulary's pattern.
+RUN_END = re.compile(r"[^\S\x1c-\x1f](?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -37,13 +42,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     file; its folder must exist on every executor.  The vocabulary's rank file
     beside it (``.tiktoken``) gives the same ids several times faster and is used
     where it exists."""
-    def encoder() -> Callable[[str], list[int]]:
+    def encoder() -> Callable[[str], bytes]:
         @cache
         def whole() -> Any:
             from tokenizers import Tokenizer
             return Tokenizer.from_file(tokenizer_file)
 
-        exact = lambda text: whole().encode(text, add_special_tokens=False).ids
+        exact = lambda text: np.array(whole().encode(text, add_special_tokens=False).ids, "<u2").tobytes()
         ranks_file = os.path.splitext(tokenizer_file)[0] + ".tiktoken"
         if not os.path.exists(ranks_file):
             return exact
@@ -52,16 +57,24 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
         import tiktoken
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-        fast = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         with open(tokenizer_file, encoding="utf-8") as f:
-            special = [t["content"] for t in json.load(f)["added_tokens"]]  # ranks don't know these
+            special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        # The vocabulary's own pattern also has \s+(?!\S), which makes matching much slower.  Texts
+        # cut at RUN_END don't need it.
+        pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+        ranked = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+        def fast(text: str) -> bytes:
+            cuts = [0, *(m.end() for m in RUN_END.finditer(text)), len(text)]
+            return b"".join(ranked.encode_to_numpy(text[a:z], disallowed_special=()).astype("<u2").tobytes()
+                            for a, z in pairwise(cuts))
+
         return lambda text: exact(text) if any(t in text for t in special) else fast(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder()
+        encode, end = encoder(), np.array([END_OF_DOCUMENT], "<u2").tobytes()
         for b in batches:
-            ids = [np.array([*encode(t.decode()), END_OF_DOCUMENT], "<u2").tobytes() for t in utf8(b.column(1))]
+            ids = [encode(t.decode()) + end for t in utf8(b.column(1))]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -28,6 +28,19 @@ def test_ids_are_those_of_the_tokenizer(spark):
             assert r["ids_crc32"] == zlib.crc32(part.tobytes())
 
 
+def test_runs_of_white_space_are_cut_like_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+    exact = Tokenizer.from_file(tokenizer_file())
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    rng = random.Random(8)
+    texts = [f"a{s}{s}b{s}{s}{s}'s{s} 7 {s}.{s}{s}" for s in spaces]
+    texts += ["".join(rng.choices([*" \n\t\r\u3000\xa0", "word", "12", "'ll", "?!", "é"], k=60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in packing.tokenize(docs, tokenizer_file()).collect():
+        ids = exact.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u2").tolist() == [*ids, 1], repr(texts[row["doc_id"]])
+
+
 def test_related_documents_meet_across_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
     rng = random.Random(6)
