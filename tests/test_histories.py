@@ -1,12 +1,14 @@
-"""Runs that the clock ends, and lateness quantiles from hourly summaries, against plain
-versions."""
+"""Runs that the clock ends, lateness quantiles from hourly summaries, and whole histories,
+against plain versions."""
 
 import bisect
 from collections import defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from eventide.operators.running import running_history
 from eventide.plans import streams, timed
 from tests.brute import INT
 
@@ -51,3 +53,16 @@ def test_quantiles_come_from_hourly_summaries(spark, tables):
             low, high = bisect.bisect_left(values, r[name]) + 1, bisect.bisect_right(values, r[name])
             slack = 0.01 * len(values) + 1
             assert low <= high and low - slack <= q * len(values) <= high + slack
+
+
+def test_tasks_share_the_histories_of_a_hot_key(spark):
+    values = {None: [], 7: []}
+    for seq in range(1, 9001):
+        values[None if seq % 9 == 0 else 7].append((seq, seq * seq % 1009))
+    df = spark.range(1, 9001).selectExpr("id as seq", "if(id % 9 = 0, null, 7L) as key", "id * id % 1009 as value")
+    got = running_history(df, ["key"], "value").select(
+        "*", F.size("history").alias("n"), F.spark_partition_id().alias("task")).where("n % 400 = 1 or seq > 8990").collect()
+    for key, rows in values.items():
+        want = {seq: [v for _, v in rows[:n]] for n, (seq, _) in enumerate(rows, 1) if n % 400 == 1 or seq > 8990}
+        assert {r["seq"]: r["history"] for r in got if r["key"] == key} == want
+    assert len({r["task"] for r in got if r["key"] == 7}) > 2
